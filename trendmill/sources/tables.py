@@ -25,11 +25,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table: every file under its path, in arrival order."""
+    """Streaming read of one table: every file under its path, in arrival order.
+
+    The path is given as a glob so that the table may be a single Parquet file
+    or a folder that new part files are added to.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(root, name) + "*")
 
 
 class Tables:
