@@ -271,8 +271,10 @@ def distinctive_terms_by_domain(trends: DataFrame, kind: str = "noun", k: int =
               .join(n_domains, "language")
               .withColumn("score", (F.col("n") / F.col("items"))
                           * F.log(F.col("D") / F.col("df"))))
+    # Scores equal in exact arithmetic can differ in the last bit (for example
+    # ln(D) and 2 * ln(D / 2) when D = 4), so ties are judged at 12 decimals.
     ranked = top_k_per_group(scored, ["root_domain", "language"],
-                             [F.col("score").desc(), F.col("stem").asc()], k,
+                             [F.round("score", 12).desc(), F.col("stem").asc()], k,
                              shard_cols=["stem"])
     return ranked.select("root_domain", "language", "rank", "stem", "score")
 

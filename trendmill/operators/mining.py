@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.functions.arrays import empty_strings
+
 from trendmill.config import SUPPORTED_LANGUAGES
 from trendmill.functions.language import is_supported
-from trendmill.operators.stems import EMPTY, category_stems, text_stems
+from trendmill.operators.stems import category_stems, text_stems
 from trendmill.schemas import TRENDS_COLUMNS
 
 
@@ -25,10 +27,10 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     prepared = tasks.select(
         "item_id", "feed_id", "language", "pub_date", "root_domain",
         F.when(supported, F.col("text")).otherwise(F.lit("")).alias("text"),
-        F.when(supported, F.col("categories")).otherwise(EMPTY).alias("categories"))
+        F.when(supported, F.col("categories")).otherwise(empty_strings()).alias("categories"))
     nouns = text_stems(prepared.select("item_id", "language", "text"), lexicon, stopwords)
     cats = category_stems(prepared.select("item_id", "language", "categories"), lexicon, stopwords)
     base = prepared.select("item_id", "feed_id", "language", "pub_date", "root_domain")
     return (base.join(nouns, "item_id", "left").join(cats, "item_id", "left")
-            .select(*[F.coalesce(c, EMPTY).alias(c) if c.endswith("_stems") else F.col(c)
+            .select(*[F.coalesce(c, empty_strings()).alias(c) if c.endswith("_stems") else F.col(c)
                       for c in TRENDS_COLUMNS]))

@@ -18,13 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.functions.arrays import empty_strings
+
 from trendmill.config import ADJECTIVE_POS, NOUN_POS, VERB_POS
 from trendmill.functions.markup import strip_html
 from trendmill.functions.text import unicode_trim
 from trendmill.operators.annotate import annotate_tokens, flag_stopwords, tokenize
 from trendmill.operators.sizing import broadcast_if_small
 
-EMPTY = F.array().cast("array<string>")
 
 
 def _stem_set(keep: Column, pos: Sequence[str]) -> Column:
@@ -89,4 +90,4 @@ def category_stems(items: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
                  .agg(F.array_sort(F.collect_list(F.struct("cpos", "phrase"))).alias("ps"))
                  .select(key, F.transform("ps", lambda x: x["phrase"]).alias("category_stems")))
     return (items.select(key).join(collected, key, "left")
-            .select(key, F.coalesce("category_stems", EMPTY).alias("category_stems")))
+            .select(key, F.coalesce("category_stems", empty_strings()).alias("category_stems")))

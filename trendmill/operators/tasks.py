@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.functions.arrays import empty_strings
+
 from trendmill.config import DESCRIPTION_TAG, SUPPORTED_LANGUAGES, TITLE_TAG
 from trendmill.functions.language import (is_supported, language_defaulted,
                                           resolved_language)
@@ -17,7 +19,6 @@ from trendmill.operators.domains import root_domains
 from trendmill.operators.feeds import compact_labels
 from trendmill.operators.sizing import broadcast_if_small
 
-EMPTY = F.array().cast("array<string>")
 
 
 def merge_categories_col(feed_labels, item_labels):
@@ -86,7 +87,7 @@ def with_reject_reason(tasks: DataFrame,
                    .when(F.col("url_invalid"), "invalid_url"))
     ok = tasks.filter(supported).withColumn("reject_reason", base_reason)
     other = tasks.filter(~supported)
-    labels_blank = ~F.exists(F.coalesce(strip_html_each(F.col("categories")), EMPTY),
+    labels_blank = ~F.exists(F.coalesce(strip_html_each(F.col("categories")), empty_strings()),
                              lambda x: F.coalesce(unicode_trim(x), F.lit("")) != "")
     all_blank = (F.col("text") == "") & labels_blank
     other = other.withColumn(

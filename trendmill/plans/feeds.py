@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendmill.config import DEFAULT_AS_OF, POLLING_INTERVAL_SECONDS
 from trendmill.operators import feeds as ops
 from trendmill.operators.items import dedupe_items
+from trendmill.plans.sql_text import AS_OF, DISTINCT_ITEMS, DUE_IDS, active
 from trendmill.sources import Tables
 
 
@@ -76,3 +77,55 @@ def feed_health_report(spark: SparkSession, root: str,
                     n_items.alias("n_items"), n_mined.alias("n_mined"),
                     (n_items - n_mined).alias("n_pending"),
                     "first_pub_date", "last_pub_date")
+
+
+ACTIVE_FEEDS_SQL = f"SELECT id, url FROM feeds f WHERE {active('f')}"
+
+DUE_FEEDS_SQL = DUE_IDS
+
+MOST_OVERDUE_FEEDS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY next_mining_at, id) AS INTEGER) AS rank, id, next_mining_at
+  FROM ({DUE_IDS})) WHERE rank <= 5
+"""
+
+ADVANCE_SCHEDULE_SQL = f"""
+WITH mined AS (SELECT id FROM ({DUE_IDS}) WHERE url IS NOT NULL)
+SELECT s.id,
+  CASE WHEN m.id IS NOT NULL THEN
+    CASE WHEN f.enabled AND f.mining THEN {AS_OF} + INTERVAL 600 SECOND END
+  ELSE s.next_mining_at END AS next_mining_at,
+  CASE WHEN m.id IS NOT NULL THEN NULL ELSE s.mining_locked_until END AS mining_locked_until,
+  CASE WHEN m.id IS NOT NULL THEN {AS_OF} ELSE s.updated_at END AS updated_at
+FROM feed_schedules s LEFT JOIN mined m ON m.id = s.id LEFT JOIN feeds f ON f.id = s.id
+"""
+
+SCHEDULE_STATE_REPORT_SQL = f"""
+SELECT id, state,
+  CASE WHEN state IN ('due', 'leased')
+       THEN CAST(floor((epoch_us({AS_OF}) - epoch_us(next_mining_at)) / 1000000) AS BIGINT) END
+       AS overdue_seconds
+FROM (
+  SELECT s.id, s.next_mining_at,
+    CASE WHEN f.id IS NULL THEN 'no_feed'
+         WHEN NOT coalesce({active('f')}, false) THEN 'inactive'
+         WHEN s.next_mining_at IS NULL THEN 'never'
+         WHEN s.next_mining_at > {AS_OF} THEN 'waiting'
+         WHEN s.mining_locked_until >= {AS_OF} THEN 'leased'
+         ELSE 'due' END AS state
+  FROM feed_schedules s LEFT JOIN feeds f ON f.id = s.id)
+"""
+
+FEED_HEALTH_REPORT_SQL = f"""
+WITH items AS ({DISTINCT_ITEMS}),
+per AS (
+  SELECT i.feed_id, count(*) AS n_items, count(t.item_id) AS n_mined,
+         min(i.pub_date) AS first_pub_date, max(i.pub_date) AS last_pub_date
+  FROM items i LEFT JOIN prior_trends t ON t.item_id = i.id GROUP BY i.feed_id)
+SELECT f.id AS feed_id, coalesce({active('f')}, false) AS active,
+  (d.id IS NOT NULL) AS due,
+  coalesce(p.n_items, 0) AS n_items, coalesce(p.n_mined, 0) AS n_mined,
+  coalesce(p.n_items, 0) - coalesce(p.n_mined, 0) AS n_pending,
+  p.first_pub_date, p.last_pub_date
+FROM feeds f LEFT JOIN ({DUE_IDS}) d ON d.id = f.id LEFT JOIN per p ON p.feed_id = f.id
+"""

@@ -16,16 +16,25 @@ from trendmill.operators.domains import root_domains as root_domain_op
 from trendmill.operators.feeds import compact_labels
 from trendmill.operators.sizing import broadcast_if_small
 from trendmill.operators.tasks import merge_categories_col
-from trendmill.plans.common import distinct_items, known_items
+from trendmill.plans.common import known_items
+from trendmill.plans.sql_text import DISTINCT_ITEMS, norm_language
+from trendmill.session import new_work_path
 from trendmill.sources import Tables
 
 
-def read_feed_items(spark: SparkSession, root: str) -> DataFrame:
+def read_feed_items(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Distinct items of existing feeds with compact categories and normalized tags.
 
-    Items naming no feed are set aside (see ``orphan_items``).
+    Items naming no feed are set aside: their ids, feed ids and publication
+    dates are written to ``quarantine`` (default: a new folder under the
+    checkpoint folder) for follow-up.
     """
-    return ops.conform_items(known_items(Tables(spark, root)))
+    t = Tables(spark, root)
+    target = quarantine or f"{new_work_path(spark, 'quarantine')}/feed_items"
+    items = ops.dedupe_items(t.feed_items)
+    (ops.orphan_items(items.select("id", "feed_id", "pub_date"), t.feeds)
+     .write.mode("append").parquet(target))
+    return ops.conform_items(ops.attributed_items(items, t.feeds))
 
 
 def dedupe_items(spark: SparkSession, root: str) -> DataFrame:
@@ -143,3 +152,70 @@ def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return labelled.groupBy("label").agg(F.countDistinct("id").alias("n_items"),
                                          F.countDistinct("feed_id").alias("n_feeds"),
                                          F.countDistinct("raw").alias("n_raw_forms"))
+
+
+ORPHAN_ITEMS_SQL = f"""
+SELECT id AS item_id, feed_id, pub_date FROM ({DISTINCT_ITEMS})
+WHERE feed_id NOT IN (SELECT id FROM feeds)
+"""
+
+ORPHAN_TRENDS_SQL = """
+SELECT item_id, feed_id, pub_date FROM prior_trends
+WHERE item_id NOT IN (SELECT id FROM feed_items)
+"""
+
+DEDUPE_ITEMS_SQL = """
+SELECT id, any_value(feed_id) AS feed_id, any_value(categories) AS categories,
+       any_value(language) AS language, any_value(pub_date) AS pub_date,
+       any_value(content) AS content, count(*) AS copies
+FROM feed_items GROUP BY id
+"""
+
+DAILY_ITEM_COUNTS_SQL = """
+SELECT feed_id, CAST(pub_date AS DATE) AS day, count(DISTINCT id) AS n_items
+FROM feed_items GROUP BY ALL
+"""
+
+NORMALIZE_LANGUAGE_SQL = f"""
+SELECT raw, {norm_language('raw')} AS normalized FROM (
+  SELECT language AS raw FROM feed_items UNION SELECT language AS raw FROM feeds)
+"""
+
+_KNOWN = f"""
+SELECT i.id, i.feed_id, i.language AS item_language, f.language AS feed_language,
+       i.categories AS item_categories, f.categories AS feed_categories
+FROM ({DISTINCT_ITEMS}) i JOIN feeds f ON f.id = i.feed_id
+"""
+
+RESOLVE_LANGUAGE_SQL = f"""
+SELECT id AS item_id, feed_id,
+  coalesce({norm_language('item_language')}, {norm_language('feed_language')}, 'en') AS language,
+  ({norm_language('item_language')} IS NULL AND {norm_language('feed_language')} IS NULL) AS defaulted
+FROM ({_KNOWN})
+"""
+
+MERGE_CATEGORIES_SQL = f"""
+SELECT id AS item_id,
+  list_sort(list_distinct(list_concat(coalesce(feed_categories, []), coalesce(item_categories, []))))
+    AS categories
+FROM ({_KNOWN})
+"""
+
+LANGUAGE_MIX_SQL = f"""
+SELECT language, count(*) AS n_items, count(*) FILTER (WHERE defaulted) AS n_defaulted,
+  count(DISTINCT feed_id) AS n_feeds,
+  language IN ('en', 'de', 'es', 'fr', 'it', 'pt', 'nl', 'pl', 'ru') AS supported
+FROM ({RESOLVE_LANGUAGE_SQL}) GROUP BY language
+"""
+
+FEED_LANGUAGE_CONSISTENCY_SQL = f"""
+SELECT feed_id, fl AS feed_language, count(*) AS n_items,
+  count(il) AS n_tagged,
+  count(*) FILTER (WHERE il IS NOT NULL AND fl IS NOT NULL AND il <> fl) AS n_disagree,
+  CASE WHEN count(il) > 0 THEN
+    (count(*) FILTER (WHERE il IS NOT NULL AND fl IS NOT NULL AND il <> fl)) / count(il) END
+    AS disagree_share
+FROM (SELECT feed_id, {norm_language('item_language')} AS il, {norm_language('feed_language')} AS fl
+      FROM ({_KNOWN}))
+GROUP BY feed_id, fl
+"""
