@@ -15,7 +15,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.operators.analytics import term_rows
@@ -27,6 +29,21 @@ def _noun_sets(trends: DataFrame, min_terms: int) -> DataFrame:
     return sets.filter(F.size("nouns") >= min_terms)
 
 
+@contextmanager
+def _adaptive_paused(spark: SparkSession):
+    """Pause AQE for loops of small fixed-shape plans over checkpointed tables.
+
+    Runtime re-planning only adds latency to each round there; the setting is
+    restored afterwards.
+    """
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
 def _jaccard(a: str, b: str):
     inter = F.size(F.array_intersect(F.col(a), F.col(b)))
     return inter / (F.size(F.col(a)) + F.size(F.col(b)) - inter)
@@ -112,24 +129,31 @@ def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item
     """Per node of ``edges``: ``node`` and ``component`` (the smallest node id in it).
 
     Each round every node takes the smallest label among itself and its
-    neighbours; the loop stops when no label changes. The label table is
-    checkpointed each round so the plan does not grow with the rounds.
+    neighbours, then jumps to its label's label (labels are node ids of the
+    same component, so this only shortcuts chains). With the jump a path of
+    length d settles in about log2(d) rounds instead of d. The label table is
+    checkpointed each round so the plan does not grow with the rounds; the loop
+    stops when no label changes.
     """
     both = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
             .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
-            .distinct().checkpoint(eager=True))
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        msgs = both.join(labels.withColumnRenamed("node", "u"), "u").select(
-            F.col("v").alias("node"), "label")
-        new = (labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-               .checkpoint(eager=True))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
+            .distinct().repartition("u").checkpoint(eager=True))
+    labels = (both.select(F.col("u").alias("node")).distinct()
+              .withColumn("label", F.col("node")).checkpoint(eager=True))
+    with _adaptive_paused(edges.sparkSession):
+        for _ in range(max_rounds):
+            msgs = both.join(labels.withColumnRenamed("node", "u"), "u").select(
+                F.col("v").alias("node"), "label")
+            hop = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
+            target = hop.select(F.col("node").alias("label"), F.col("label").alias("next"))
+            jumped = hop.join(target, "label", "left").select(
+                "node", F.least("label", F.coalesce("next", "label")).alias("label"))
+            new = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
+                   .withColumn("changed", F.col("label") != F.col("old")).drop("old")
+                   .checkpoint(eager=True))
+            labels = new.drop("changed")
+            if new.filter("changed").limit(1).count() == 0:
+                break
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -180,15 +204,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             .checkpoint(eager=True))
     teleport = base.select("language", "node", "teleport")
     ranks = base.select("language", "node", "rank")
-    spark = edges.sparkSession
-    aqe = spark.conf.get("spark.sql.adaptive.enabled")
-    # Each round is a small, fixed-shape plan over co-partitioned tables; runtime
-    # re-planning only adds latency there, so it is paused for the loop.
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with _adaptive_paused(edges.sparkSession):
         ranks = _iterate_ranks(trans, teleport, ranks, damping, tol, max_rounds, check_every)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", aqe)
     return ranks.select("language", F.col("node").alias("stem"), "rank")
 
 

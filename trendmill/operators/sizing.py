@@ -7,13 +7,35 @@ from pyspark.sql import functions as F
 
 from trendmill.config import BROADCAST_ROW_LIMIT
 
+# Results of earlier checks, keyed by application, plan and input files, so a
+# lookup table used by several joins of one job is counted once.
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _key(df: DataFrame, max_rows: int) -> tuple | None:
+    try:
+        return (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
+                tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    key = _key(df, max_rows)
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _CHECKED[key] = small
+    return small
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
 
-    Used for lookup tables (lexicon, stop words, suffix rules, feeds). Beyond the
-    limit the hint is withheld and Spark picks a shuffle join; AQE can still
-    switch to a broadcast at run time from the measured size.
+    Used for lookup tables (lexicon, stop words, suffix rules, feeds, label
+    phrases). Beyond the limit the hint is withheld and Spark picks a shuffle
+    join; AQE can still switch to a broadcast at run time from measured sizes.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -37,11 +37,16 @@ def write_trends(trends: DataFrame, path: str, mode: str = "append") -> bool:
 
     An empty batch writes nothing (no folder, no marker file); returns whether
     rows were written.
+
+    Rows are range-partitioned on (day, item id) first: each task then writes a
+    contiguous run of days, so the table gets few files per day, and a day
+    holding a large share of the rows is still split over several tasks.
     """
     if trends.isEmpty():
         return False
     (trends.select(*TRENDS_COLUMNS)
      .withColumn(PARTITION_COLUMN, F.to_date("pub_date"))
+     .repartitionByRange(PARTITION_COLUMN, "item_id")
      .write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path))
     return True
 
