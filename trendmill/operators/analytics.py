@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.operators.ranking import top_k_per_group
-from trendmill.operators.sizing import broadcast_if_small
+from trendmill.operators.sizing import small_lookup
 
 KINDS = {"noun": "noun_stems", "verb": "verb_stems", "adjective": "adjective_stems",
          "category": "category_stems"}
@@ -80,7 +80,7 @@ def term_timeline(trends: DataFrame, kind: str = "noun") -> DataFrame:
     bucketed = trends.withColumn("bucket", week_of(F.col("pub_date")))
     counts = (term_rows(bucketed, kind, ["bucket"])
               .groupBy("language", "stem", "bucket").agg(F.count(F.lit(1)).alias("n_items")))
-    totals = broadcast_if_small(_language_totals(bucketed, ["language", "bucket"]))
+    totals = small_lookup(_language_totals(bucketed, ["language", "bucket"]))
     return (counts.join(totals, ["language", "bucket"])
             .select("language", "stem", "bucket", "n_items",
                     (F.col("n_items") / F.col("total")).alias("share")))
@@ -103,7 +103,7 @@ def rising_terms(trends: DataFrame, kind: str = "noun", min_items: int = 3,
     previous = counts.select("language", "stem",
                              F.date_add("bucket", 7).alias("bucket"),
                              F.col("n_items").alias("prev_items"))
-    first = broadcast_if_small(trends.groupBy("language").agg(
+    first = small_lookup(trends.groupBy("language").agg(
         F.min(week_of(F.col("pub_date"))).alias("first_bucket")))
     scored = (counts.join(previous, ["language", "stem", "bucket"], "left")
               .withColumn("prev_items", F.coalesce("prev_items", F.lit(0)).cast("long"))
@@ -124,12 +124,12 @@ def compare_coverage(trends: DataFrame, kind: str = "noun",
     rows = term_rows(trends, kind, [by])
     per_group = rows.groupBy("language", by, "stem").agg(F.count(F.lit(1)).alias("n_items"))
     group_items = _language_totals(trends, ["language", by]).withColumnRenamed("total", "g_items")
-    lang_items = broadcast_if_small(_language_totals(trends, ["language"])
+    lang_items = small_lookup(_language_totals(trends, ["language"])
                                     .withColumnRenamed("total", "l_items"))
     term_items = (rows.groupBy("language", "stem").agg(F.count(F.lit(1)).alias("t_items")))
     share = F.col("n_items") / F.col("g_items")
     language_share = F.col("t_items") / F.col("l_items")
-    return (per_group.join(broadcast_if_small(group_items), ["language", by])
+    return (per_group.join(small_lookup(group_items), ["language", by])
             .join(term_items, ["language", "stem"])
             .join(lang_items, "language")
             .select("language", by, "stem", "n_items", share.alias("share"),
@@ -262,7 +262,7 @@ def distinctive_terms_by_domain(trends: DataFrame, kind: str = "noun", k: int =
     """Per (domain, language) the k terms with the highest tf * ln(D / df)."""
     t = trends.filter(F.col("root_domain") != "")
     items = _language_totals(t, ["language", "root_domain"]).withColumnRenamed("total", "items")
-    n_domains = broadcast_if_small(t.groupBy("language").agg(
+    n_domains = small_lookup(t.groupBy("language").agg(
         F.countDistinct("root_domain").alias("D")))
     per = (term_rows(t, kind, ["root_domain"])
            .groupBy("language", "root_domain", "stem").agg(F.count(F.lit(1)).alias("n")))
@@ -339,9 +339,8 @@ def source_similarity(trends: DataFrame, kind: str = "noun", k: int = 5) -> Data
     shared = (terms.join(other, ["language", "stem"])
               .filter(F.col("root_domain") != F.col("other_domain"))
               .groupBy("root_domain", "other_domain").agg(F.count(F.lit(1)).alias("n_shared")))
-    sa = broadcast_if_small(sizes)
-    sb = broadcast_if_small(sizes.select(F.col("root_domain").alias("other_domain"),
-                                         F.col("size").alias("other_size")))
+    sa = small_lookup(sizes)
+    sb = sa.select(F.col("root_domain").alias("other_domain"), F.col("size").alias("other_size"))
     scored = (shared.join(sa, "root_domain").join(sb, "other_domain")
               .withColumn("jaccard", F.col("n_shared")
                           / (F.col("size") + F.col("other_size") - F.col("n_shared"))))

@@ -52,14 +52,14 @@ def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
                           F.lower("form").alias("_lex_form"),
                           F.col("lemma").alias("_lex_lemma"), F.col("pos").alias("_lex_pos"))
            .dropDuplicates(["_lex_language", "_lex_form"]))
-    return broadcast_if_small(lex)
+    return broadcast_if_small(lex, bound=lexicon)
 
 
 def prepare_stopwords(stopwords: DataFrame) -> DataFrame:
     sw = (stopwords.select(F.lower("language").alias("_sw_language"),
                            F.lower("word").alias("_sw_word"))
           .distinct())
-    return broadcast_if_small(sw)
+    return broadcast_if_small(sw, bound=stopwords)
 
 
 def annotate_tokens(tokens: DataFrame, lexicon: DataFrame,

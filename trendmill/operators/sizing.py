@@ -1,4 +1,17 @@
-"""Broadcasting only tables whose size has been checked."""
+"""Broadcasting only tables whose size has been checked.
+
+Two kinds of lookup are broadcast:
+
+* Tables read from storage, or derived from one with at most one row per
+  input row (distinct feed ids, per-feed attributes). Their row count is taken
+  from the stored table, which Parquet answers from file footers.
+* Small aggregates over a fact table (totals per language and week, label
+  phrases). Counting them would compute the aggregate once for the check and
+  again for the join, so ``small_lookup`` writes at most ``max_rows + 1`` rows
+  of it to the job's work folder once, checks that copy, and broadcasts the
+  copy. Beyond the limit the caller's frame is returned unhinted and Spark
+  joins it with a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.config import BROADCAST_ROW_LIMIT
+from trendmill.session import new_work_path
 
 # Results of earlier checks, keyed by application, plan and input files, so a
 # lookup table used by several joins of one job is counted once.
@@ -31,11 +45,30 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return small
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
 
-    Used for lookup tables (lexicon, stop words, suffix rules, feeds, label
-    phrases). Beyond the limit the hint is withheld and Spark picks a shuffle
-    join; AQE can still switch to a broadcast at run time from measured sizes.
+    ``bound`` is a table known to have at least as many rows as ``df`` (the
+    stored table ``df`` was derived from row by row); when given, it is
+    counted instead, so the derivation is not run for the check. Beyond the
+    limit the hint is withheld and Spark picks a shuffle join; AQE can still
+    switch to a broadcast at run time from measured sizes.
+    """
+    return F.broadcast(df) if is_small(df if bound is None else bound, max_rows) else df
+
+
+def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """A broadcastable stored copy of ``df`` if it has at most ``max_rows`` rows, else ``df``.
+
+    The copy is written once under the session's checkpoint folder (shared
+    storage on a cluster), so the aggregate behind ``df`` is computed once and
+    the lineage of the join that uses it starts at the copy.
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    spark = df.sparkSession
+    path = new_work_path(spark, "lookup")
+    df.limit(max_rows + 1).write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored)
+    return df

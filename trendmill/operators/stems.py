@@ -24,7 +24,7 @@ from trendmill.config import ADJECTIVE_POS, NOUN_POS, VERB_POS
 from trendmill.functions.markup import strip_html
 from trendmill.functions.text import unicode_trim
 from trendmill.operators.annotate import annotate_tokens, flag_stopwords, tokenize
-from trendmill.operators.sizing import broadcast_if_small
+from trendmill.operators.sizing import small_lookup
 
 
 
@@ -84,7 +84,7 @@ def category_stems(items: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     labelled = items.select(key, "language",
                             F.posexplode("categories").alias("cpos", "label"))
     phrases = label_phrases(labelled, lexicon, stopwords)
-    phrases = broadcast_if_small(phrases)
+    phrases = small_lookup(phrases)
     per_label = labelled.join(phrases, ["language", "label"], "inner")
     collected = (per_label.groupBy(key)
                  .agg(F.array_sort(F.collect_list(F.struct("cpos", "phrase"))).alias("ps"))

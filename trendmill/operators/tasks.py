@@ -44,7 +44,7 @@ def build_tasks(items: DataFrame, feeds: DataFrame, suffix_rules: DataFrame) ->
     and ``url_invalid``. The feed side is small and joined by broadcast, so a
     feed carrying a large share of all items causes no skew.
     """
-    attrs = broadcast_if_small(feed_attributes(feeds, suffix_rules))
+    attrs = broadcast_if_small(feed_attributes(feeds, suffix_rules), bound=feeds)
     joined = items.join(attrs, "feed_id", "inner")
     return joined.select(
         F.col("id").alias("item_id"), "feed_id",

@@ -14,7 +14,7 @@ from trendmill.functions.text import collapse_whitespace
 from trendmill.operators import items as ops
 from trendmill.operators.domains import root_domains as root_domain_op
 from trendmill.operators.feeds import compact_labels
-from trendmill.operators.sizing import broadcast_if_small
+from trendmill.operators.sizing import broadcast_if_small, small_lookup
 from trendmill.operators.tasks import merge_categories_col
 from trendmill.plans.common import known_items
 from trendmill.plans.sql_text import DISTINCT_ITEMS, norm_language
@@ -148,7 +148,7 @@ def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     raw = pairs.select("raw").distinct()
     cleaned = (raw.withColumn("label", F.lower(collapse_whitespace(strip_html(F.col("raw")))))
                .filter(F.col("label").isNotNull() & (F.col("label") != "")))
-    labelled = pairs.join(broadcast_if_small(cleaned), "raw", "inner")
+    labelled = pairs.join(small_lookup(cleaned), "raw", "inner")
     return labelled.groupBy("label").agg(F.countDistinct("id").alias("n_items"),
                                          F.countDistinct("feed_id").alias("n_feeds"),
                                          F.countDistinct("raw").alias("n_raw_forms"))
