@@ -104,3 +104,26 @@ def test_stream_equals_batch_across_restart_and_replay(spark, sf0001):
                 .join(t.prior_trends.select("item_id"), "item_id", "left_anti"))
     want = sorted(tuple(r) for r in expected.select(*TRENDS_COLUMNS).collect())
     assert got == want
+
+
+def test_replayed_micro_batch_keeps_counts_exact(spark, sf0001):
+    from trendmill.streaming.mining import (hourly_noun_counts, mine_micro_batch,
+                                            read_hourly_counts)
+    t = Tables(spark, sf0001)
+    store = tempfile.mkdtemp(prefix="replay-")
+    counts_path = f"{store}/counts"
+
+    def write_counts(mined, batch_id):
+        hourly_noun_counts(mined).write.mode("overwrite").parquet(
+            f"{counts_path}/batch_id={batch_id}")
+
+    batch = t.feed_items
+    mine_micro_batch(batch, t, store, write_counts, batch_id=0)
+    # The same batch delivered again after a failure (its trend rows are
+    # already written) must neither mine twice nor drop its counts.
+    mine_micro_batch(batch, t, store, write_counts, batch_id=0)
+    mined = read_trends(spark, f"{store}/trends")
+    assert mined.count() == mined.select("item_id").distinct().count()
+    got = sorted(tuple(r) for r in read_hourly_counts(spark, counts_path).collect())
+    want = sorted(tuple(r) for r in hourly_noun_counts(mined).collect())
+    assert got and got == want

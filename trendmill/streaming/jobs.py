@@ -26,10 +26,11 @@ def stream_mine_and_count(spark: SparkSession, root: str, store: str | None = No
     store = store or new_work_path(spark, "mine-and-count")
     counts_path = f"{store}/hourly_noun_counts"
 
-    def append_counts(mined: DataFrame) -> None:
-        hourly_noun_counts(mined).write.mode("append").parquet(counts_path)
+    def write_counts(mined: DataFrame, batch_id: int) -> None:
+        (hourly_noun_counts(mined).write.mode("overwrite")
+         .parquet(f"{counts_path}/batch_id={batch_id}"))
 
-    run_item_stream(read_table_stream(spark, root, "feed_items"), t, store, append_counts)
+    run_item_stream(read_table_stream(spark, root, "feed_items"), t, store, write_counts)
     return read_hourly_counts(spark, counts_path)
 
 

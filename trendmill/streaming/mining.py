@@ -34,8 +34,16 @@ def _ids_at(spark: SparkSession, path: str, reader: Callable[[str], DataFrame])
 
 
 def mine_micro_batch(batch: DataFrame, t: Tables, store: str,
-                     on_mined: Callable[[DataFrame], None] | None = None) -> None:
-    """Mine one micro-batch of raw items into ``store/trends`` and ``store/rejects``."""
+                     on_mined: Callable[[DataFrame, int], None] | None = None,
+                     batch_id: int = 0) -> None:
+    """Mine one micro-batch of raw items into ``store/trends`` and ``store/rejects``.
+
+    ``on_mined(rows, batch_id)`` runs before the trend rows are appended and
+    must overwrite whatever it wrote for the same ``batch_id`` earlier. A batch
+    replayed after a failure then either mines the same rows again (the append
+    had not happened) and rewrites the same output, or finds them already in
+    the trend table and mines nothing, leaving the earlier output in place.
+    """
     spark = batch.sparkSession
     items = dedupe_items(batch).join(
         active_feeds(t.feeds).select(F.col("id").alias("feed_id")), "feed_id", "left_semi")
@@ -52,12 +60,15 @@ def mine_micro_batch(batch: DataFrame, t: Tables, store: str,
         rejects.write.mode("append").parquet(f"{store}/rejects")
     mined = mine_tasks(decided.filter(F.col("reject_reason").isNull()), t.lexicon,
                        t.stopwords).checkpoint(eager=True)
-    if write_trends(mined, f"{store}/trends", mode="append") and on_mined is not None:
-        on_mined(mined)
+    if mined.isEmpty():
+        return
+    if on_mined is not None:
+        on_mined(mined, batch_id)
+    write_trends(mined, f"{store}/trends", mode="append")
 
 
 def run_item_stream(items_stream: DataFrame, t: Tables, store: str,
-                    on_mined: Callable[[DataFrame], None] | None = None,
+                    on_mined: Callable[[DataFrame, int], None] | None = None,
                     available_now: bool = True, processing_time: str | None = None):
     """Start (and, with ``available_now``, finish) the mining stream into ``store``.
 
@@ -65,7 +76,8 @@ def run_item_stream(items_stream: DataFrame, t: Tables, store: str,
     store resumes after the last committed micro-batch.
     """
     writer = (items_stream.writeStream
-              .foreachBatch(lambda df, _batch_id: mine_micro_batch(df, t, store, on_mined))
+              .foreachBatch(lambda df, batch_id: mine_micro_batch(df, t, store, on_mined,
+                                                                    batch_id))
               .option("checkpointLocation", f"{store}/_checkpoint"))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "1 minute"))
@@ -86,10 +98,11 @@ def hourly_noun_counts(mined: DataFrame) -> DataFrame:
 
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Current hourly counts: the sum of the partial counts appended by each batch.
+    """Current hourly counts: the sum of the partial counts written by each batch.
 
-    Every item is mined once, so partial counts of different batches never
-    overlap and summing them is exact. Compacting the partials is a rewrite of
+    Partials sit in one ``batch_id=N`` folder per micro-batch. Every item is
+    mined by exactly one batch, so partials never overlap and summing them is
+    exact. Compacting the partials is a rewrite of
     this same aggregate.
     """
     try:
