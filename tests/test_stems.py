@@ -92,6 +92,20 @@ def test_mine_tasks_gives_one_row_per_task(spark):
         assert (r.category_stems, r.noun_stems, r.verb_stems, r.adjective_stems) == ([], [], [], [])
 
 
+def test_mine_tasks_keeps_label_order_and_repeats(spark):
+    lex, sw = tables(spark)
+    tasks = spark.createDataFrame([
+        ("i1", "f1", "en", None, "", ["dogs", "Cats", "The", "The Cats", "apple"], "quick fox"),
+        ("i2", "f1", "en", None, "", ["zebra crossing", "Apple"], ""),
+    ], "item_id string, feed_id string, language string, pub_date timestamp, "
+       "root_domain string, categories array<string>, text string")
+    rows = {r.item_id: r for r in mine_tasks(tasks, lex, sw).collect()}
+    assert rows["i1"].category_stems == ["dog", "cat", "cat", "apple"]
+    assert (rows["i1"].noun_stems, rows["i1"].adjective_stems) == (["fox"], ["quick"])
+    assert rows["i2"].category_stems == ["zebra crossing", "apple"]
+    assert rows["i2"].noun_stems == []
+
+
 def test_collect_stems_reuses_item_partitioning(spark):
     lex, sw = tables(spark)
     texts = (spark.createDataFrame([("a", "en", "City")], "item_id string, language string, text string")

@@ -4,33 +4,114 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.config import ADJECTIVE_POS, NOUN_POS, SUPPORTED_LANGUAGES, VERB_POS
 from trendmill.functions.arrays import empty_strings
-
-from trendmill.config import SUPPORTED_LANGUAGES
 from trendmill.functions.language import is_supported
-from trendmill.operators.stems import category_stems, text_stems
+from trendmill.operators.annotate import TOKEN_PATTERN, prepare_lexicon, prepare_stopwords
+from trendmill.operators.sizing import stored_if_small
+from trendmill.operators.stems import category_stems, label_phrases
 from trendmill.schemas import TRENDS_COLUMNS
 
+_BASE = ["item_id", "feed_id", "language", "pub_date", "root_domain"]
+
+
+def _prepared(tasks: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Languages without an annotator get no text and no labels."""
+    supported = is_supported(F.col("language"), languages)
+    return tasks.select(
+        *_BASE,
+        F.when(supported, F.coalesce(F.col("text"), F.lit(""))).otherwise(F.lit(""))
+        .alias("text"),
+        F.when(supported, F.coalesce(F.col("categories"), empty_strings()))
+        .otherwise(empty_strings()).alias("categories"))
+
+
+def _labels_of(df: DataFrame, languages: Sequence[str]) -> DataFrame:
+    supported = is_supported(F.col("language"), languages)
+    return df.filter(supported).select(
+        "language", F.coalesce(F.col("categories"), empty_strings()).alias("categories"))
+
+
+def _stem_set(keep: Column, pos: Sequence[str]) -> Column:
+    return F.array_sort(F.collect_set(F.when(keep & F.col("pos").isin(list(pos)),
+                                             F.lower(F.col("lemma")))))
+
 
 def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
-               languages: Sequence[str] = SUPPORTED_LANGUAGES) -> DataFrame:
+               languages: Sequence[str] = SUPPORTED_LANGUAGES,
+               label_source: DataFrame | None = None) -> DataFrame:
     """Exactly one trend row per task.
 
     ``tasks`` carries item_id, feed_id, language, pub_date, root_domain,
-    categories and text. Languages without an annotator get empty arrays;
-    tasks with blank text and no labels still yield a row.
+    categories and text, one row per item. Languages without an annotator get
+    empty arrays; tasks with blank text and no labels still yield a row.
+
+    The text tokens and the category labels of an item are exploded together
+    into one frame, annotated by broadcast joins (lexicon and stop words for
+    tokens, the per-label phrases for labels) and folded back into the four
+    arrays by one aggregation on the item's columns. The tasks are read once,
+    and the aggregation's partial phase runs where the tokens are made, so the
+    shuffle before its final phase moves one partial row per item, not one row
+    per token. If the label phrases are too many to broadcast, category stems
+    are joined by a shuffle over the label rows alone instead.
+
+    ``label_source`` (``language`` and ``categories`` columns) may name a
+    cheaper frame holding at least the tasks' labels, such as the tasks before
+    text extraction and reject filtering; phrases are built from its labels.
     """
-    supported = is_supported(F.col("language"), languages)
-    prepared = tasks.select(
-        "item_id", "feed_id", "language", "pub_date", "root_domain",
-        F.when(supported, F.col("text")).otherwise(F.lit("")).alias("text"),
-        F.when(supported, F.col("categories")).otherwise(empty_strings()).alias("categories"))
-    nouns = text_stems(prepared.select("item_id", "language", "text"), lexicon, stopwords)
-    cats = category_stems(prepared.select("item_id", "language", "categories"), lexicon, stopwords)
-    base = prepared.select("item_id", "feed_id", "language", "pub_date", "root_domain")
-    return (base.join(nouns, "item_id", "left").join(cats, "item_id", "left")
-            .select(*[F.coalesce(c, empty_strings()).alias(c) if c.endswith("_stems") else F.col(c)
-                      for c in TRENDS_COLUMNS]))
+    prepared = _prepared(tasks, languages)
+    source = prepared if label_source is None else _labels_of(label_source, languages)
+    phrases = stored_if_small(label_phrases(
+        source.select("language", F.explode("categories").alias("label")), lexicon, stopwords))
+    with_labels = phrases is not None
+
+    tokens = F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0)
+    elements = F.transform(tokens, lambda x, i: F.struct(
+        F.lit(True).alias("is_text"), i.alias("position"), x.alias("value")))
+    if with_labels:
+        elements = F.concat(elements, F.transform("categories", lambda x, i: F.struct(
+            F.lit(False).alias("is_text"), i.alias("position"), x.alias("value"))))
+    rows = (prepared.select(*_BASE, F.explode_outer(elements).alias("e"))
+            .select(*_BASE, F.col("e.is_text").alias("is_text"), F.col("e.position").alias("position"),
+                    F.col("e.value").alias("value"))
+            .withColumn("_word", F.when(F.col("is_text"), F.lower(F.col("value")))))
+
+    lex = prepare_lexicon(lexicon)
+    stop = prepare_stopwords(stopwords).select(
+        F.col("_sw_language").alias("_t_lang"), F.col("_sw_word").alias("_t_word"),
+        F.lit(True).alias("_is_stop"))
+    annotated = (rows
+                 .join(lex, (F.col("language") == lex["_lex_language"])
+                       & (F.col("_word") == lex["_lex_form"]), "left")
+                 .join(stop, (F.col("language") == F.col("_t_lang"))
+                       & (F.col("_word") == F.col("_t_word")), "left"))
+    fallback_pos = F.when(F.col("value").rlike(r"\p{N}"), "NUM").otherwise("NOUN")
+    annotated = (annotated
+                 .withColumn("lemma", F.coalesce(F.col("_lex_lemma"), F.col("_word")))
+                 .withColumn("pos", F.coalesce(F.col("_lex_pos"), fallback_pos)))
+    keep = (F.coalesce(F.col("is_text"), F.lit(False)) & F.col("value").rlike(r"^\p{L}+$")
+            & F.col("_is_stop").isNull() & F.col("lemma").isNotNull() & (F.col("lemma") != ""))
+    stem_aggs = [_stem_set(keep, NOUN_POS).alias("noun_stems"),
+                 _stem_set(keep, VERB_POS).alias("verb_stems"),
+                 _stem_set(keep, ADJECTIVE_POS).alias("adjective_stems")]
+
+    if with_labels:
+        p = phrases.select(F.col("language").alias("_p_language"),
+                           F.col("label").alias("_p_label"), "phrase")
+        label = F.when(~F.col("is_text"), F.col("value"))
+        annotated = annotated.join(p, (F.col("language") == F.col("_p_language"))
+                                   & (label == F.col("_p_label")), "left")
+        ordered = F.array_sort(F.collect_list(F.when(F.col("phrase").isNotNull(),
+                                                     F.struct("position", "phrase"))))
+        out = annotated.groupBy(*_BASE).agg(
+            *stem_aggs, F.transform(ordered, lambda x: x["phrase"]).alias("category_stems"))
+    else:
+        stems = annotated.groupBy(*_BASE).agg(*stem_aggs)
+        cats = category_stems(prepared.select("item_id", "language", "categories"),
+                              lexicon, stopwords)
+        out = stems.join(cats, "item_id", "left")
+    return out.select(*[F.coalesce(c, empty_strings()).alias(c) if c.endswith("_stems")
+                        else F.col(c) for c in TRENDS_COLUMNS])

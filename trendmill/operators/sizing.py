@@ -58,8 +58,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     return F.broadcast(df) if is_small(df if bound is None else bound, max_rows) else df
 
 
-def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """A broadcastable stored copy of ``df`` if it has at most ``max_rows`` rows, else ``df``.
+def stored_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
+    """A broadcast-hinted stored copy of ``df`` if it has at most ``max_rows`` rows, else None.
 
     The copy is written once under the session's checkpoint folder (shared
     storage on a cluster), so the aggregate behind ``df`` is computed once and
@@ -69,6 +69,10 @@ def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFram
     path = new_work_path(spark, "lookup")
     df.limit(max_rows + 1).write.parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return df
+    return F.broadcast(stored) if stored.count() <= max_rows else None
+
+
+def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``stored_if_small(df)``, or ``df`` itself (for a shuffle join) beyond the limit."""
+    stored = stored_if_small(df, max_rows)
+    return df if stored is None else stored

@@ -79,21 +79,21 @@ def with_reject_reason(tasks: DataFrame,
                        languages: Sequence[str] = SUPPORTED_LANGUAGES) -> DataFrame:
     """Adds ``reject_reason``: 'missing_url', 'invalid_url', 'unsupported_language' or NULL.
 
-    The language check needs the markup-stripped categories; only the rows of
-    unsupported languages pay for that UDF.
+    The language check needs the markup-stripped categories; the UDF that
+    strips them receives NULL for rows of supported languages, so only the
+    others pay for parsing. One projection keeps the rows' partitioning.
     """
     supported = is_supported(F.col("language"), languages)
     base_reason = (F.when(F.col("feed_url").isNull(), "missing_url")
                    .when(F.col("url_invalid"), "invalid_url"))
-    ok = tasks.filter(supported).withColumn("reject_reason", base_reason)
-    other = tasks.filter(~supported)
-    labels_blank = ~F.exists(F.coalesce(strip_html_each(F.col("categories")), empty_strings()),
+    stripped = strip_html_each(F.when(~supported, F.col("categories")))
+    labels_blank = ~F.exists(F.coalesce(stripped, empty_strings()),
                              lambda x: F.coalesce(unicode_trim(x), F.lit("")) != "")
     all_blank = (F.col("text") == "") & labels_blank
-    other = other.withColumn(
+    return tasks.withColumn(
         "reject_reason",
-        F.coalesce(base_reason, F.when(~all_blank, F.lit("unsupported_language"))))
-    return ok.unionByName(other)
+        F.coalesce(base_reason,
+                   F.when(~supported & ~all_blank, F.lit("unsupported_language"))))
 
 
 def reject_rows(due: DataFrame, tasks_with_reasons: DataFrame) -> DataFrame:

@@ -80,9 +80,10 @@ def language_run_summary(spark: SparkSession, root: str,
 def mine_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Every minable item of an existing feed turned into exactly one trend row."""
     t = Tables(spark, root)
-    items = dedupe_items(t.feed_items)
-    tasks = with_reject_reason(with_text(build_op(items, t.feeds, t.suffix_rules), "content"))
-    return mine_op(tasks.filter(F.col("reject_reason").isNull()), t.lexicon, t.stopwords)
+    paired = build_op(dedupe_items(t.feed_items), t.feeds, t.suffix_rules)
+    tasks = with_reject_reason(with_text(paired, "content"))
+    return mine_op(tasks.filter(F.col("reject_reason").isNull()), t.lexicon, t.stopwords,
+                   label_source=paired)
 
 
 @dataclass
