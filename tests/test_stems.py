@@ -116,3 +116,18 @@ def test_collect_stems_reuses_item_partitioning(spark):
     assert plan.count("Exchange hashpartitioning(item_id") <= 1
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_mine_tasks_plan_broadcasts_lookups_and_runs_no_python(spark):
+    lex, sw = tables(spark)
+    tasks = spark.createDataFrame([
+        ("i1", "f1", "en", None, "example.com", ["<b>Cats</b>"], "The City walks"),
+        ("i2", "f2", "en", None, "", [], "quick fox"),
+    ], "item_id string, feed_id string, language string, pub_date timestamp, "
+       "root_domain string, categories array<string>, text string").repartition(4, "item_id")
+    plan = mine_tasks(tasks, lex, sw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 3
+    assert "SortMergeJoin" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    # Label phrases (the only markup work) are computed and stored beforehand.
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
