@@ -57,9 +57,8 @@ def normalize_value(v):
     if isinstance(v, int):
         return v
     if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(tz=None).replace(tzinfo=None) if False else v.replace(tzinfo=None) \
-                if v.utcoffset().total_seconds() == 0 else v
+        if v.tzinfo is not None and v.utcoffset().total_seconds() == 0:
+            v = v.replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, date):
         return v.isoformat()
