@@ -164,3 +164,20 @@ def test_category_suggestions_beat_the_most_common_label(spark, sf001):
               .orderBy(F.desc("count")).first()["label"])
     base = truth.filter(F.col("category") == common).count()
     assert hits >= base
+
+
+def test_topic_model_assigns_every_item_and_names_each_topic(spark):
+    from trendmill.operators import learning as learning_ops
+    trends, rows = built_trends(spark)
+    sets = trends.select("item_id", "language", F.array_distinct("noun_stems").alias("nouns"))
+    items, terms = learning_ops.topic_model(sets.filter(F.size("nouns") > 0), k=4, max_iter=10,
+                                            n_terms=3)
+    got = items.collect()
+    assert len(got) == sum(1 for r in rows if r[5])
+    assert all(0 <= r.topic < 4 and 0 < r.weight <= 1 for r in got)
+    named = terms.collect()
+    assert len(named) == 4 * 3
+    assert sorted((r.topic, r.rank) for r in named) == [(t, k) for t in range(4) for k in (1, 2, 3)]
+    # Terms are keyed by language, and every one comes from the data.
+    known = {f"{r[2]}:{n}" for r in rows for n in r[5]}
+    assert all(r.term in known for r in named)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.operators.analytics import term_rows
+from trendmill.operators.sizing import small_lookup
 
 
 def _noun_sets(trends: DataFrame, min_terms: int) -> DataFrame:
@@ -197,7 +198,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              .checkpoint(eager=True))
     nodes = out_w.select("language", F.col("src").alias("node"))
     counts = nodes.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
-    base = (nodes.join(F.broadcast(counts), "language")
+    base = (nodes.join(small_lookup(counts), "language")
             .select("language", "node", ((1 - damping) / F.col("n")).alias("teleport"),
                     (1.0 / F.col("n")).alias("rank"))
             .repartition("language", "node")

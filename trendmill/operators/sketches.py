@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.operators.analytics import term_rows
+from trendmill.operators.sizing import small_lookup
 
 HLL_LG_K = 12
 
@@ -50,7 +51,7 @@ def heavy_hitter_terms(trends: DataFrame, kind: str = "noun", phi: float = 0.005
     n = trends.groupBy("language").agg(F.count(F.lit(1)).alias("N"))
     counts = term_rows(trends, kind).groupBy("language", "stem").agg(
         F.count(F.lit(1)).alias("f"))
-    return (counts.join(F.broadcast(n), "language")
+    return (counts.join(small_lookup(n), "language")
             .filter(F.col("f") >= F.lit(phi) * F.col("N"))
             .select("language", "stem", F.col("f").cast("double").alias("n_items_est")))
 

@@ -96,6 +96,12 @@ def with_reject_reason(tasks: DataFrame,
                    F.when(~supported & ~all_blank, F.lit("unsupported_language"))))
 
 
+# Columns of decided tasks that mining and reject reporting read; runs keep
+# only these when they materialize the decided set, not the extracted fields.
+DECIDED_COLUMNS = ["item_id", "feed_id", "language", "pub_date", "root_domain", "categories",
+                   "text", "reject_reason"]
+
+
 def reject_rows(due: DataFrame, tasks_with_reasons: DataFrame) -> DataFrame:
     """Feed-level rejects of due feeds without url plus item-level rejects."""
     feed_level = (due.filter(F.col("url").isNull())

@@ -20,7 +20,8 @@ from trendmill.operators import feeds as feed_ops
 from trendmill.operators.items import dedupe_items, pending_items as pending_op
 from trendmill.operators.mining import mine_tasks as mine_op
 from trendmill.operators.tasks import build_tasks as build_op
-from trendmill.operators.tasks import reject_rows, with_reject_reason, with_text
+from trendmill.operators.tasks import (DECIDED_COLUMNS, reject_rows, with_reject_reason,
+                                       with_text)
 from trendmill.operators.trend_table import (read_trends, upsert_trends, write_trends)
 from trendmill.schemas import TRENDS_COLUMNS
 from trendmill.session import new_work_path
@@ -114,7 +115,7 @@ def run_mining_batch(spark: SparkSession, t: Tables, store: str,
     trends_path = f"{store}/trends"
     existing = read_trends(spark, trends_path)
     due, tasks = _tasks(t, existing, as_of)
-    decided = with_reject_reason(tasks).checkpoint(eager=True)
+    decided = with_reject_reason(tasks).select(*DECIDED_COLUMNS).checkpoint(eager=True)
     rejects = reject_rows(due, decided)
     mined = mine_op(decided.filter(F.col("reject_reason").isNull()), t.lexicon,
                     t.stopwords).checkpoint(eager=True)
@@ -143,9 +144,10 @@ def remine_all_items(spark: SparkSession, root: str) -> DataFrame:
     items = dedupe_items(t.feed_items).join(
         active.withColumnRenamed("id", "feed_id"), "feed_id", "left_semi")
     tasks = with_reject_reason(with_text(build_op(items, t.feeds, t.suffix_rules), "content"))
-    decided = tasks.checkpoint(eager=True)
+    decided = tasks.select(*DECIDED_COLUMNS).checkpoint(eager=True)
     store = new_work_path(spark, "remine")
-    reject_rows(feed_ops.active_feeds(t.feeds).select("id", "url"), decided).write.mode("overwrite").parquet(f"{store}/rejects")
+    (reject_rows(feed_ops.active_feeds(t.feeds).select("id", "url"), decided)
+     .write.mode("overwrite").parquet(f"{store}/rejects"))
     fresh = mine_op(decided.filter(F.col("reject_reason").isNull()), t.lexicon, t.stopwords)
     merged = upsert_trends(t.prior_trends, fresh)
     write_trends(merged, f"{store}/trends", mode="overwrite")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from trendmill.operators.feeds import active_feeds
 from trendmill.operators.items import dedupe_items
 from trendmill.operators.mining import mine_tasks
-from trendmill.operators.tasks import build_tasks, with_reject_reason, with_text
+from trendmill.operators.tasks import (DECIDED_COLUMNS, build_tasks, with_reject_reason,
+                                       with_text)
 from trendmill.operators.trend_table import read_trends, write_trends
 from trendmill.schemas import REJECTS
 from trendmill.sources import Tables
@@ -52,8 +53,9 @@ def mine_micro_batch(batch: DataFrame, t: Tables, store: str,
             .unionByName(_ids_at(spark, f"{store}/rejects",
                                  lambda p: spark.read.schema(REJECTS).parquet(p))))
     fresh = items.join(done.withColumnRenamed("item_id", "id"), "id", "left_anti")
-    decided = with_reject_reason(
-        with_text(build_tasks(fresh, t.feeds, t.suffix_rules), "content")).checkpoint(eager=True)
+    decided = (with_reject_reason(with_text(build_tasks(fresh, t.feeds, t.suffix_rules),
+                                            "content"))
+               .select(*DECIDED_COLUMNS).checkpoint(eager=True))
     rejects = (decided.filter(F.col("reject_reason").isNotNull())
                .select("feed_id", "item_id", F.col("reject_reason").alias("reason")))
     if not rejects.isEmpty():
