@@ -176,7 +176,7 @@ def cooccurrence_edges(trends: DataFrame, min_items: int = 2) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_rounds: int = 300, check_every: int = 10) -> DataFrame:
+              max_rounds: int = 300, check_every: int = 5) -> DataFrame:
     """PageRank per language on undirected weighted edges; ranks sum to 1 per language.
 
     Rank flows along each edge in proportion to its weight over the sender's
@@ -184,7 +184,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     table is hash-partitioned on (language, src) once and the rank table on
     (language, node), so each round's join reuses both partitionings and only
     the per-node sum shuffles. Iteration stops when no rank moves more than
-    ``tol`` between checks.
+    ``tol`` between checks. The rank table is checkpointed every
+    ``check_every`` rounds: planning cost grows faster than linearly with the
+    rounds chained in one plan, and five rounds per checkpoint measured fastest.
     """
     edges = edges.select("language", "a", "b", "w").checkpoint(eager=True)
     directed = (edges.select("language", F.col("a").alias("src"), F.col("b").alias("dst"), "w")
