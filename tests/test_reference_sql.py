@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.conftest import normalized_rows
-from trendmill.plans import analytics, feeds, items
+from trendmill.plans import analytics, feeds, items, mining, text
 
 TABLES = ["feeds", "feed_schedules", "feed_items", "prior_trends", "lexicon", "stopwords",
           "suffix_rules"]
@@ -25,6 +25,8 @@ CASES = [
     (analytics, "domain_coverage"), (analytics, "distinctive_terms_by_domain"),
     (analytics, "first_reporters"), (analytics, "emerging_terms"),
     (analytics, "term_burst_scores"), (analytics, "source_similarity"),
+    (mining, "pending_items"), (feeds, "read_feeds"), (text, "route_language"),
+    (items, "root_domains"), (items, "read_feed_items"), (mining, "write_trends_table"),
 ]
 
 
@@ -46,7 +48,7 @@ def test_matches_reference_sql(spark, data_dir, scale, module, name):
     df = getattr(module, name)(spark, folder)
     got = normalized_rows(df.collect())
     con = duck(folder)
-    rel = con.execute(getattr(module, name.upper() + "_SQL"))
+    rel = con.execute(getattr(module, name.removesuffix("_table").upper() + "_SQL"))
     cols = [d[0] for d in rel.description]
     want = normalized_rows(rel.fetchall())
     assert df.columns == cols

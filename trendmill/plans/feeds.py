@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendmill.config import DEFAULT_AS_OF, POLLING_INTERVAL_SECONDS
 from trendmill.operators import feeds as ops
 from trendmill.operators.items import dedupe_items
-from trendmill.plans.sql_text import AS_OF, DISTINCT_ITEMS, DUE_IDS, active
+from trendmill.plans.sql_text import AS_OF, DISTINCT_ITEMS, DUE_IDS, active, norm_language
 from trendmill.sources import Tables
 
 
@@ -129,3 +129,10 @@ SELECT f.id AS feed_id, coalesce({active('f')}, false) AS active,
   p.first_pub_date, p.last_pub_date
 FROM feeds f LEFT JOIN ({DUE_IDS}) d ON d.id = f.id LEFT JOIN per p ON p.feed_id = f.id
 """
+
+
+READ_FEEDS_SQL = f"""
+SELECT id, url, coalesce(list_filter(categories, lambda x: x IS NOT NULL), []::VARCHAR[]) AS categories,
+  {norm_language('language')} AS language, root_domain, enabled, mining, deleted_at
+FROM feeds
+"""

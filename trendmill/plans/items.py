@@ -219,3 +219,74 @@ FROM (SELECT feed_id, {norm_language('item_language')} AS il, {norm_language('fe
       FROM ({_KNOWN}))
 GROUP BY feed_id, fl
 """
+
+
+# Public-suffix reading of feed addresses: host as urllib.parse finds it, then
+# the longest matching rule, an exception rule winning, the last label by default.
+ROOT_DOMAINS_SQL = r"""
+WITH rules AS (
+  SELECT DISTINCT
+    CASE WHEN r LIKE '!%' THEN 'exception' WHEN r LIKE '*.%' THEN 'wildcard' ELSE 'plain' END
+      AS kind,
+    regexp_replace(r, '^!', '') AS text
+  FROM (SELECT lower(trim(rule)) AS r FROM suffix_rules) WHERE r <> ''),
+loc AS (
+  SELECT id AS feed_id, url, root_domain,
+    regexp_extract(CASE WHEN position('://' IN url) > 0 THEN url ELSE '//' || url END,
+                   '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)', 1) AS netloc
+  FROM feeds),
+hosts AS (
+  SELECT *,
+    coalesce((position('[' IN netloc) > 0) <> (position(']' IN netloc) > 0), false) AS invalid,
+    CASE WHEN url IS NULL THEN NULL
+         WHEN position('[' IN regexp_extract(netloc, '([^@]*)$', 1)) > 0
+           THEN lower(regexp_extract(regexp_extract(netloc, '([^@]*)$', 1), '\[([^\]]*)\]', 1))
+         ELSE lower(regexp_extract(regexp_extract(netloc, '([^@]*)$', 1), '^([^:]*)', 1)) END
+      AS host
+  FROM loc),
+flagged AS (
+  SELECT *,
+    regexp_matches(host, '^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}$')
+      OR regexp_matches(host, '^[0-9a-f]*:[0-9a-f:.]*(%.*)?$') AS is_ip,
+    root_domain IS NOT NULL AND root_domain <> '' AS pinned
+  FROM hosts),
+labelled AS (
+  SELECT DISTINCT host, string_split(host, '.') AS l FROM flagged
+  WHERE NOT pinned AND url IS NOT NULL AND NOT invalid AND host <> '' AND host <> 'localhost'
+    AND NOT is_ip),
+cand AS (
+  SELECT host, n, array_to_string(l[len(l) - n + 1:], '.') AS suffix,
+    CASE WHEN n >= 2 THEN '*.' || array_to_string(l[len(l) - n + 2:], '.') END AS wild
+  FROM labelled, generate_series(1, len(l)) AS g(n)),
+matched AS (
+  SELECT host, max(CASE WHEN kind = 'exception' THEN n - 1 END) AS exc_len,
+    max(CASE WHEN kind <> 'exception' THEN n END) AS rule_len
+  FROM (SELECT c.host, c.n, r.kind FROM cand c JOIN rules r
+          ON r.kind <> 'wildcard' AND c.suffix = r.text
+        UNION ALL
+        SELECT c.host, c.n, r.kind FROM cand c JOIN rules r
+          ON r.kind = 'wildcard' AND c.wild = r.text)
+  GROUP BY host),
+domains AS (
+  SELECT host, CASE WHEN len(l) > ps THEN array_to_string(l[len(l) - ps:], '.') ELSE host END
+    AS domain
+  FROM (SELECT lb.host, lb.l, coalesce(m.exc_len, m.rule_len, 1) AS ps
+        FROM labelled lb LEFT JOIN matched m USING (host)))
+SELECT f.feed_id,
+  CASE WHEN f.pinned THEN f.root_domain
+       WHEN f.url IS NULL OR f.invalid THEN NULL
+       WHEN f.host = '' THEN ''
+       WHEN f.host = 'localhost' OR f.is_ip THEN f.host
+       ELSE d.domain END AS root_domain,
+  f.pinned OR (f.url IS NOT NULL AND NOT f.invalid) AS valid
+FROM flagged f LEFT JOIN domains d USING (host)
+"""
+
+
+READ_FEED_ITEMS_SQL = f"""
+SELECT i.id, i.feed_id, coalesce(list_filter(i.categories, lambda x: x IS NOT NULL), []::VARCHAR[])
+    AS categories,
+  {norm_language('i.language')} AS language, i.pub_date, i.content
+FROM ({DISTINCT_ITEMS}) i
+WHERE i.feed_id IN (SELECT id FROM feeds)
+"""

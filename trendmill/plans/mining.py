@@ -23,6 +23,7 @@ from trendmill.operators.tasks import build_tasks as build_op
 from trendmill.operators.tasks import (DECIDED_COLUMNS, reject_rows, with_reject_reason,
                                        with_text)
 from trendmill.operators.trend_table import (read_trends, upsert_trends, write_trends)
+from trendmill.plans.sql_text import DISTINCT_ITEMS, DUE_IDS
 from trendmill.schemas import TRENDS_COLUMNS
 from trendmill.session import new_work_path
 from trendmill.sources import Tables
@@ -181,3 +182,17 @@ def write_trends_table(spark: SparkSession, root: str) -> DataFrame:
     if not write_trends(t.prior_trends, path, mode="error"):
         return spark.createDataFrame([], t.prior_trends.schema)
     return read_trends(spark, path)
+
+
+PENDING_ITEMS_SQL = f"""
+SELECT i.id, i.feed_id, i.pub_date
+FROM ({DISTINCT_ITEMS}) i
+WHERE i.feed_id IN (SELECT id FROM ({DUE_IDS}))
+  AND NOT EXISTS (SELECT 1 FROM prior_trends p WHERE p.item_id = i.id)
+"""
+
+
+# Written and read back, the trend batch is unchanged.
+WRITE_TRENDS_SQL = f"""
+SELECT {", ".join(TRENDS_COLUMNS)} FROM prior_trends
+"""

@@ -15,6 +15,7 @@ from trendmill.operators.items import dedupe_items
 from trendmill.operators.stems import category_stems, collect_stems as collect_op
 from trendmill.operators.tasks import with_text
 from trendmill.plans.common import item_tasks
+from trendmill.plans.items import RESOLVE_LANGUAGE_SQL
 from trendmill.sources import Tables
 
 
@@ -111,3 +112,11 @@ def stem_categories(spark: SparkSession, root: str) -> DataFrame:
     tasks = item_tasks(t).filter(is_supported(F.col("language")))
     return category_stems(tasks.select("item_id", "language", "categories"), t.lexicon,
                           t.stopwords)
+
+
+ROUTE_LANGUAGE_SQL = f"""
+SELECT item_id, language, lower(split_part(language, '-', 1)) AS code,
+  lower(split_part(language, '-', 1)) IN ('en', 'de', 'es', 'fr', 'it', 'pt', 'nl', 'pl', 'ru')
+    AS supported
+FROM ({RESOLVE_LANGUAGE_SQL})
+"""
