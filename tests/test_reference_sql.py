@@ -7,6 +7,7 @@ import pytest
 
 from tests.conftest import normalized_rows
 from trendmill.plans import analytics, feeds, items, mining, text
+from trendmill.streaming import jobs as streams
 
 TABLES = ["feeds", "feed_schedules", "feed_items", "prior_trends", "lexicon", "stopwords",
           "suffix_rules"]
@@ -27,6 +28,7 @@ CASES = [
     (analytics, "term_burst_scores"), (analytics, "source_similarity"),
     (mining, "pending_items"), (feeds, "read_feeds"), (text, "route_language"),
     (items, "root_domains"), (items, "read_feed_items"), (mining, "write_trends_table"),
+    (streams, "stream_hourly_feed_counts"), (streams, "stream_top_terms"),
 ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.operators.trend_table import read_trends
+from trendmill.plans.sql_text import NOUN_ROWS
 from trendmill.session import new_work_path
 from trendmill.sources import Tables, read_table_stream
 from trendmill.streaming import counts
@@ -50,3 +51,21 @@ def stream_top_terms(spark: SparkSession, root: str, store: str | None = None,
     counts.top_terms_live(read_table_stream(spark, root, "prior_trends"),
                           f"{store}/result", f"{store}/_checkpoint", k)
     return spark.read.parquet(f"{store}/result")
+
+
+# Once the input is consumed, the live reports equal these batch aggregates.
+STREAM_HOURLY_FEED_COUNTS_SQL = """
+SELECT feed_id, date_trunc('hour', pub_date) AS hour, count(DISTINCT id) AS n_items
+FROM feed_items GROUP BY ALL
+"""
+
+STREAM_TOP_TERMS_SQL = f"""
+SELECT * FROM (
+  SELECT language,
+    CAST(row_number() OVER (PARTITION BY language ORDER BY n_items DESC, stem) AS INTEGER) AS rank,
+    stem, n_items, n_sources
+  FROM (SELECT language, stem, count(DISTINCT item_id) AS n_items,
+          count(DISTINCT CASE WHEN root_domain <> '' THEN root_domain END) AS n_sources
+        FROM ({NOUN_ROWS}) GROUP BY language, stem))
+WHERE rank <= 10
+"""
