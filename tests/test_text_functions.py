@@ -131,3 +131,41 @@ def test_markup_udfs_match_the_helpers(spark):
     got = [tuple(r.f) for r in df.collect()]
     assert got == [("&lt;i&gt;A&lt;/i&gt; t", "d&nbsp;x", "<i>A</i> t", "d\xa0x"),
                    (None,) * 4, (None,) * 4]
+
+
+def _urllib_host(url: str) -> tuple[str | None, bool]:
+    """Host as urllib.parse reads an address (prefixed with '//' when it has no '://')."""
+    from urllib.parse import urlsplit
+    text = url if "://" in url else "//" + url
+    try:
+        return (urlsplit(text).hostname or ""), False
+    except ValueError:
+        return None, True
+
+
+def test_url_host_agrees_with_urllib_on_generated_addresses(spark):
+    # Made-up addresses. Brackets hold well-formed IPv6 literals, or are left
+    # unclosed: only an unclosed bracket makes an address invalid here, while
+    # urllib also rejects a closed bracket around something that is not IPv6.
+    import random
+    rng = random.Random(11)
+    label = lambda: "".join(rng.choice("abcXYZ019-") for _ in range(rng.randint(1, 6)))
+    hosts = [lambda: ".".join(label() for _ in range(rng.randint(1, 4))),
+             lambda: ".".join(str(rng.randint(0, 300)) for _ in range(4)),
+             lambda: "[" + rng.choice(["::1", "fd00::1", "2001:DB8::a0b", "fe80::1:2"]) + "]",
+             lambda: "[fd00::" + label(),
+             lambda: "localhost", lambda: ""]
+    urls = []
+    for _ in range(400):
+        url = rng.choice(["http://", "https://", "HTTP://", "feed://", "//", "", "x+y.z://"])
+        url += rng.choice(["", "user@", "a:b@", "@"]) + rng.choice(hosts)()
+        url += rng.choice(["", ":80", ":", ":8443"])
+        url += rng.choice(["", "/", "/rss.xml", "/a?b=c", "?q=http://other.org/x", "#f", "/p#x?y"])
+        urls.append(url)
+    rows = one_col(spark, urls).select("v", url_host(F.col("v")).alias("h"),
+                                       url_is_invalid(F.col("v")).alias("bad")).collect()
+    for r in rows:
+        host, invalid = _urllib_host(r.v)
+        assert r.bad == invalid, r.v
+        if not invalid:
+            assert r.h == host, r.v
