@@ -181,3 +181,38 @@ def test_topic_model_assigns_every_item_and_names_each_topic(spark):
     # Terms are keyed by language, and every one comes from the data.
     known = {f"{r[2]}:{n}" for r in rows for n in r[5]}
     assert all(r.term in known for r in named)
+
+
+def _union_find_components(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = {n for e in edges for n in e}
+    groups = {}
+    for n in nodes:
+        groups.setdefault(find(n), []).append(n)
+    return {n: min(members) for members in groups.values() for n in members}
+
+
+def test_connected_components_against_union_find(spark):
+    rng = random.Random(9)
+    ids = [f"n{i:04d}" for i in range(400)]
+    rng.shuffle(ids)
+    path = list(zip(ids[:150], ids[1:150]))            # a long chain with shuffled ids
+    star = [(ids[150], ids[j]) for j in range(151, 200)]  # one hub
+    ring = list(zip(ids[200:260], ids[201:260] + [ids[200]]))
+    noise = [tuple(rng.sample(ids[260:], 2)) for _ in range(80)]  # random small components
+    edges = path + star + ring + noise + [(ids[0], ids[1])]  # a repeated edge
+    df = spark.createDataFrame(edges, "item_a string, item_b string")
+    got = {r.node: r.component for r in graphs.connected_components(df).collect()}
+    assert got == _union_find_components(edges)

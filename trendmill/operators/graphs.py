@@ -129,12 +129,15 @@ def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item
                          max_rounds: int = 100) -> DataFrame:
     """Per node of ``edges``: ``node`` and ``component`` (the smallest node id in it).
 
+    Labels are node ids of the node's own component and only ever decrease.
     Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (labels are node ids of the
-    same component, so this only shortcuts chains). With the jump a path of
-    length d settles in about log2(d) rounds instead of d. The label table is
-    checkpointed each round so the plan does not grow with the rounds; the loop
-    stops when no label changes.
+    neighbours; every label that is in use then takes the smallest label any
+    of its holders found, so a whole tree of nodes sharing a label moves at
+    once (hooking, as in Shiloach-Vishkin); finally each node jumps to its
+    label's label, shortcutting chains. A fixed point has one label per
+    component, its smallest id. The label table is checkpointed each round so
+    the plan does not grow with the rounds; the loop stops when no label
+    changes.
     """
     both = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
             .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
@@ -145,9 +148,14 @@ def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item
         for _ in range(max_rounds):
             msgs = both.join(labels.withColumnRenamed("node", "u"), "u").select(
                 F.col("v").alias("node"), "label")
-            hop = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-            target = hop.select(F.col("node").alias("label"), F.col("label").alias("next"))
-            jumped = hop.join(target, "label", "left").select(
+            hop = (labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("found"))
+                   .join(labels, "node"))
+            hooks = hop.groupBy(F.col("label").alias("root")).agg(F.min("found").alias("hooked"))
+            moved = (hop.join(hooks, hop["label"] == hooks["root"], "left")
+                     .select("node", F.least("found", F.coalesce("hooked", "found"))
+                             .alias("label")))
+            target = moved.select(F.col("node").alias("label"), F.col("label").alias("next"))
+            jumped = moved.join(target, "label", "left").select(
                 "node", F.least("label", F.coalesce("next", "label")).alias("label"))
             new = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .withColumn("changed", F.col("label") != F.col("old")).drop("old")
