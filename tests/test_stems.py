@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from trendmill.operators.annotate import annotate_tokens, flag_stopwords, tokenize
 from trendmill.operators.mining import mine_tasks
