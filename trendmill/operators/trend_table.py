@@ -12,8 +12,12 @@ PARTITION_COLUMN = "pub_day"
 
 
 def checked_batch(updates: DataFrame) -> DataFrame:
-    """Identical rows collapse; two different rows for one item id raise at run time."""
-    distinct = updates.select(*TRENDS_COLUMNS).dropDuplicates()
+    """Identical rows collapse; two different rows for one item id raise at run time.
+
+    Rows are hash-partitioned on item id once; the duplicate removal (keyed on
+    all columns) and the per-id conflict count both run on that partitioning.
+    """
+    distinct = updates.select(*TRENDS_COLUMNS).repartition("item_id").dropDuplicates()
     n = F.count(F.lit(1)).over(Window.partitionBy("item_id"))
     return (distinct.withColumn("_n", n)
             .withColumn("_ok", F.when(F.col("_n") > 1, F.raise_error(
