@@ -17,9 +17,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmill.config import BROADCAST_ROW_LIMIT
 from trendmill.operators.feeds import active_feeds
 from trendmill.operators.items import dedupe_items
 from trendmill.operators.mining import mine_tasks
+from trendmill.operators.sizing import broadcast_if_small
 from trendmill.operators.tasks import (DECIDED_COLUMNS, build_tasks, with_reject_reason,
                                        with_text)
 from trendmill.operators.trend_table import read_trends, write_trends
@@ -46,16 +48,26 @@ def mine_micro_batch(batch: DataFrame, t: Tables, store: str,
     the trend table and mines nothing, leaving the earlier output in place.
     """
     spark = batch.sparkSession
-    items = dedupe_items(batch).join(
-        active_feeds(t.feeds).select(F.col("id").alias("feed_id")), "feed_id", "left_semi")
+    feed_ids = broadcast_if_small(active_feeds(t.feeds).select(F.col("id").alias("feed_id")),
+                                  bound=t.feeds)
+    items = dedupe_items(batch).join(feed_ids, "feed_id", "left_semi").persist()
+    # The ids already mined or rejected grow with the stream, while a
+    # micro-batch is small: broadcast the batch's ids and scan the history for
+    # them, instead of shuffling the whole history on every trigger.
+    batch_ids = items.select("id")
+    small = items.count() <= BROADCAST_ROW_LIMIT
+    if small:
+        batch_ids = F.broadcast(batch_ids)
     done = (t.prior_trends.select("item_id")
             .unionByName(_ids_at(spark, f"{store}/trends", lambda p: read_trends(spark, p)))
             .unionByName(_ids_at(spark, f"{store}/rejects",
                                  lambda p: spark.read.schema(REJECTS).parquet(p))))
-    fresh = items.join(done.withColumnRenamed("item_id", "id"), "id", "left_anti")
+    seen = done.withColumnRenamed("item_id", "id").join(batch_ids, "id", "left_semi")
+    fresh = items.join(F.broadcast(seen) if small else seen, "id", "left_anti")
     decided = (with_reject_reason(with_text(build_tasks(fresh, t.feeds, t.suffix_rules),
                                             "content"))
                .select(*DECIDED_COLUMNS).checkpoint(eager=True))
+    items.unpersist()
     rejects = (decided.filter(F.col("reject_reason").isNotNull())
                .select("feed_id", "item_id", F.col("reject_reason").alias("reason")))
     if not rejects.isEmpty():
