@@ -39,3 +39,15 @@ def test_mine_tasks_gives_the_same_rows_when_phrases_are_not_broadcast(spark, mo
     shuffled = sorted(tuple(r) for r in mining.mine_tasks(tasks, lex, sw).collect())
     assert broadcast == shuffled
     assert dict((r[0], r[4]) for r in broadcast)["i1"] == ["dog", "cat", "cat"]
+
+
+def test_scale_settings_follow_the_input_within_bounds():
+    from trendmill.session import scale_settings
+    small, mid, huge = (scale_settings(b) for b in (10**6, 10**12, 100 * 2**40))
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert mid["spark.sql.shuffle.partitions"] == str(-(-10**12 // (256 << 20)))
+    assert huge["spark.sql.shuffle.partitions"] == "50000"
+    for s in (small, mid, huge):
+        assert s["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == \
+            s["spark.sql.shuffle.partitions"]
+        assert int(s["spark.sql.files.maxPartitionBytes"]) == 256 << 20
