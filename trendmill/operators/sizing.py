@@ -76,3 +76,20 @@ def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFram
     """``stored_if_small(df)``, or ``df`` itself (for a shuffle join) beyond the limit."""
     stored = stored_if_small(df, max_rows)
     return df if stored is None else stored
+
+
+def spread_if_small(df: DataFrame, key: str, n_rows: int, max_rows: int = BROADCAST_ROW_LIMIT,
+                    rows_per_partition: int = 2_000) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` before CPU-heavy Python work when it is small.
+
+    ``n_rows`` is a known bound on the rows of ``df``. A large input already
+    has one scan split per file block, which spreads its work, and is returned
+    as read; moving it would only add a shuffle. A small input may sit in a
+    few splits and leave most cores idle, so it is spread over at least one
+    partition per core (and one per ``rows_per_partition`` rows); the bound
+    keeps that shuffle small.
+    """
+    if n_rows > max_rows:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, -(-n_rows // rows_per_partition)), key)

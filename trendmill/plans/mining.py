@@ -19,6 +19,7 @@ from trendmill.config import DEFAULT_AS_OF, POLLING_INTERVAL_SECONDS
 from trendmill.operators import feeds as feed_ops
 from trendmill.operators.items import dedupe_items, pending_items as pending_op
 from trendmill.operators.mining import mine_tasks as mine_op
+from trendmill.operators.sizing import spread_if_small, stored_if_small
 from trendmill.operators.tasks import build_tasks as build_op
 from trendmill.operators.tasks import (DECIDED_COLUMNS, reject_rows, with_reject_reason,
                                        with_text)
@@ -33,9 +34,27 @@ TASK_COLUMNS = ["item_id", "feed_id", "language", "language_defaulted", "categor
 
 
 def _pending(t: Tables, trends: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """Due feeds, and the pending items' keys (id, feed_id, pub_date), one row per id.
+
+    Only key columns are read and shuffled here; the content comes later.
+    """
     due = feed_ops.due_feeds(t.feeds, t.feed_schedules, as_of)
-    items = dedupe_items(t.feed_items)
-    return due, pending_op(items, trends, due)
+    keys = dedupe_items(t.feed_items.select("id", "feed_id", "pub_date"))
+    return due, pending_op(keys, trends, due)
+
+
+def _pending_rows(t: Tables, pending: DataFrame) -> DataFrame:
+    """Raw rows of the pending items, repeated deliveries included.
+
+    The pending ids are stored and broadcast when they pass the size check, so
+    the item content is fetched by a map-side semi join instead of being
+    shuffled; beyond the limit a shuffle semi join fetches it. Callers drop
+    repeated deliveries after text extraction, on narrow columns.
+    """
+    ids = stored_if_small(pending.select("id"))
+    if ids is None:
+        return t.feed_items.join(pending.select("id"), "id", "left_semi")
+    return spread_if_small(t.feed_items.join(ids, "id", "left_semi"), "id", ids.count())
 
 
 def pending_items(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -46,8 +65,9 @@ def pending_items(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_O
 
 
 def _tasks(t: Tables, trends: DataFrame, as_of: datetime):
+    """Due feeds and the pending items' tasks; repeated deliveries are still present."""
     due, pending = _pending(t, trends, as_of)
-    tasks = with_text(build_op(pending, t.feeds, t.suffix_rules), "content")
+    tasks = with_text(build_op(_pending_rows(t, pending), t.feeds, t.suffix_rules), "content")
     return due, tasks
 
 
@@ -55,14 +75,16 @@ def build_tasks(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF)
     """Pending items paired with their feed, ready for mining."""
     t = Tables(spark, root)
     _, tasks = _tasks(t, t.prior_trends, as_of)
-    return tasks.select(*TASK_COLUMNS)
+    return tasks.select(*TASK_COLUMNS).dropDuplicates(["item_id"])
 
 
 def mine_rejects(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Why due feeds or pending items cannot be mined, one reason each."""
     t = Tables(spark, root)
     due, tasks = _tasks(t, t.prior_trends, as_of)
-    return reject_rows(due, with_reject_reason(tasks))
+    decided = (with_reject_reason(tasks).select("feed_id", "item_id", "reject_reason")
+               .dropDuplicates(["item_id"]))
+    return reject_rows(due, decided)
 
 
 def language_run_summary(spark: SparkSession, root: str,
@@ -70,7 +92,9 @@ def language_run_summary(spark: SparkSession, root: str,
     """Per resolved language: pending, defaulted, rejected and mined item counts."""
     t = Tables(spark, root)
     _, tasks = _tasks(t, t.prior_trends, as_of)
-    reasons = with_reject_reason(tasks)
+    reasons = (with_reject_reason(tasks)
+               .select("item_id", "language", "language_defaulted", "reject_reason")
+               .dropDuplicates(["item_id"]))
     item_level = F.col("reject_reason").isin("invalid_url", "unsupported_language")
     return (reasons.groupBy("language")
             .agg(F.count(F.lit(1)).alias("n_pending"),
@@ -80,12 +104,20 @@ def language_run_summary(spark: SparkSession, root: str,
 
 
 def mine_tasks(spark: SparkSession, root: str) -> DataFrame:
-    """Every minable item of an existing feed turned into exactly one trend row."""
+    """Every minable item of an existing feed turned into exactly one trend row.
+
+    Text is extracted where the rows are read; repeated deliveries (identical
+    copies) are dropped afterwards on the narrow decided columns, so the raw
+    content is never shuffled, and the per-item aggregation reuses the
+    partitioning of that de-duplication.
+    """
     t = Tables(spark, root)
-    paired = build_op(dedupe_items(t.feed_items), t.feeds, t.suffix_rules)
-    tasks = with_reject_reason(with_text(paired, "content"))
-    return mine_op(tasks.filter(F.col("reject_reason").isNull()), t.lexicon, t.stopwords,
-                   label_source=paired)
+    items = spread_if_small(t.feed_items, "id", t.feed_items.count())
+    paired = build_op(items, t.feeds, t.suffix_rules)
+    decided = (with_reject_reason(with_text(paired, "content"))
+               .filter(F.col("reject_reason").isNull())
+               .select(*DECIDED_COLUMNS).dropDuplicates(["item_id"]))
+    return mine_op(decided, t.lexicon, t.stopwords, label_source=paired)
 
 
 @dataclass
@@ -116,7 +148,8 @@ def run_mining_batch(spark: SparkSession, t: Tables, store: str,
     trends_path = f"{store}/trends"
     existing = read_trends(spark, trends_path)
     due, tasks = _tasks(t, existing, as_of)
-    decided = with_reject_reason(tasks).select(*DECIDED_COLUMNS).checkpoint(eager=True)
+    decided = (with_reject_reason(tasks).select(*DECIDED_COLUMNS)
+               .dropDuplicates(["item_id"]).checkpoint(eager=True))
     rejects = reject_rows(due, decided)
     mined = mine_op(decided.filter(F.col("reject_reason").isNull()), t.lexicon,
                     t.stopwords).checkpoint(eager=True)
@@ -142,10 +175,12 @@ def remine_all_items(spark: SparkSession, root: str) -> DataFrame:
     """Re-mine every item of active feeds and merge into the trend table (new location)."""
     t = Tables(spark, root)
     active = feed_ops.active_feeds(t.feeds).select("id")
-    items = dedupe_items(t.feed_items).join(
-        active.withColumnRenamed("id", "feed_id"), "feed_id", "left_semi")
+    items = spread_if_small(
+        t.feed_items.join(active.withColumnRenamed("id", "feed_id"), "feed_id", "left_semi"),
+        "id", t.feed_items.count())
     tasks = with_reject_reason(with_text(build_op(items, t.feeds, t.suffix_rules), "content"))
-    decided = tasks.select(*DECIDED_COLUMNS).checkpoint(eager=True)
+    decided = (tasks.select(*DECIDED_COLUMNS).dropDuplicates(["item_id"])
+               .checkpoint(eager=True))
     store = new_work_path(spark, "remine")
     (reject_rows(feed_ops.active_feeds(t.feeds).select("id", "url"), decided)
      .write.mode("overwrite").parquet(f"{store}/rejects"))

@@ -21,7 +21,7 @@ from trendmill.config import BROADCAST_ROW_LIMIT
 from trendmill.operators.feeds import active_feeds
 from trendmill.operators.items import dedupe_items
 from trendmill.operators.mining import mine_tasks
-from trendmill.operators.sizing import broadcast_if_small
+from trendmill.operators.sizing import broadcast_if_small, spread_if_small
 from trendmill.operators.tasks import (DECIDED_COLUMNS, build_tasks, with_reject_reason,
                                        with_text)
 from trendmill.operators.trend_table import read_trends, write_trends
@@ -55,7 +55,8 @@ def mine_micro_batch(batch: DataFrame, t: Tables, store: str,
     # micro-batch is small: broadcast the batch's ids and scan the history for
     # them, instead of shuffling the whole history on every trigger.
     batch_ids = items.select("id")
-    small = items.count() <= BROADCAST_ROW_LIMIT
+    n_items = items.count()
+    small = n_items <= BROADCAST_ROW_LIMIT
     if small:
         batch_ids = F.broadcast(batch_ids)
     done = (t.prior_trends.select("item_id")
@@ -64,6 +65,7 @@ def mine_micro_batch(batch: DataFrame, t: Tables, store: str,
                                  lambda p: spark.read.schema(REJECTS).parquet(p))))
     seen = done.withColumnRenamed("item_id", "id").join(batch_ids, "id", "left_semi")
     fresh = items.join(F.broadcast(seen) if small else seen, "id", "left_anti")
+    fresh = spread_if_small(fresh, "id", n_items)
     decided = (with_reject_reason(with_text(build_tasks(fresh, t.feeds, t.suffix_rules),
                                             "content"))
                .select(*DECIDED_COLUMNS).checkpoint(eager=True))
