@@ -51,3 +51,12 @@ def test_scale_settings_follow_the_input_within_bounds():
         assert s["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == \
             s["spark.sql.shuffle.partitions"]
         assert int(s["spark.sql.files.maxPartitionBytes"]) == 256 << 20
+
+
+def test_spread_if_small_moves_only_small_inputs(spark):
+    from trendmill.operators.sizing import spread_if_small
+    df = spark.range(100).coalesce(1)
+    assert spread_if_small(df, "id", n_rows=10**9) is df
+    spread = spread_if_small(df, "id", n_rows=100)
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
