@@ -193,14 +193,14 @@ def item_frequent_terms(trends: DataFrame, kind: str, min_items: int,
     A pair of terms can only reach ``min_items`` joint items if both terms
     do, so pair counting starts from these pruned per-item sets.
     """
-    freq = _frequent_terms(trends, kind, min_items).select("language", "stem")
+    freq = small_lookup(_frequent_terms(trends, kind, min_items).select("language", "stem"))
     return (term_rows(trends, kind).join(freq, ["language", "stem"], "left_semi")
             .withColumnRenamed("stem", alias))
 
 
 def term_cooccurrence(trends: DataFrame, kind: str = "noun", min_items: int = 5) -> DataFrame:
     """Pairs of distinct terms a < b mentioned in at least ``min_items`` common items."""
-    freq = _frequent_terms(trends, kind, min_items)
+    freq = small_lookup(_frequent_terms(trends, kind, min_items))
     per_item = (term_rows(trends, kind).join(freq.select("language", "stem"),
                                              ["language", "stem"], "left_semi")
                 .groupBy("item_id", "language").agg(F.array_sort(F.collect_list("stem")).alias("s")))
@@ -231,11 +231,17 @@ def cross_kind_pairs(trends: DataFrame, left_kind: str, right_kind: str, left_na
 
 
 def category_term_profile(trends: DataFrame, k: int = 5) -> DataFrame:
-    """For each category phrase, the k nouns most often found in its items."""
-    cats = term_rows(trends, "category").withColumnRenamed("stem", "category")
-    nouns = term_rows(trends, "noun").withColumnRenamed("stem", "noun")
-    counts = (cats.join(nouns, ["item_id", "language"])
-              .groupBy("language", "category", "noun").agg(F.count(F.lit(1)).alias("n_items")))
+    """For each category phrase, the k nouns most often found in its items.
+
+    The (category, noun) pairs of an item are formed inside its row, so no
+    exploded frames are joined or shuffled before the count.
+    """
+    pairs = F.flatten(F.transform(stems_of("category"), lambda c: F.transform(
+        stems_of("noun"), lambda n: F.struct(c.alias("category"), n.alias("noun")))))
+    counts = (trends.select("language", F.explode(pairs).alias("p"))
+              .groupBy("language", F.col("p.category").alias("category"),
+                       F.col("p.noun").alias("noun"))
+              .agg(F.count(F.lit(1)).alias("n_items")))
     ranked = top_k_per_group(counts, ["language", "category"],
                              [F.col("n_items").desc(), F.col("noun").asc()], k,
                              shard_cols=["noun"])
