@@ -216,3 +216,28 @@ def test_connected_components_against_union_find(spark):
     df = spark.createDataFrame(edges, "item_a string, item_b string")
     got = {r.node: r.component for r in graphs.connected_components(df).collect()}
     assert got == _union_find_components(edges)
+
+
+def test_story_summary_against_python(spark):
+    trends, rows = built_trends(spark)
+    clusters = graphs.story_clusters(trends)
+    got = {r.cluster_id: r for r in graphs.story_summary(trends, clusters, k=3).collect()}
+    members = {}
+    for r in clusters.collect():
+        members.setdefault(r.cluster_id, []).append(r.item_id)
+    by_id = {r[0]: r for r in rows}
+    assert set(got) == set(members) and members
+    for cid, items in members.items():
+        rs = [by_id[i] for i in items]
+        counts = {}
+        for r in rs:
+            for n in set(r[5]):
+                counts[n] = counts.get(n, 0) + 1
+        top = sorted(counts, key=lambda n: (-counts[n], n))[:3]
+        g = got[cid]
+        assert (g.size, g.first_pub_date, g.last_pub_date) == (
+            len(items), min(r[3] for r in rs), max(r[3] for r in rs))
+        assert g.n_feeds == len({r[1] for r in rs})
+        assert g.n_publishers == len({r[8] for r in rs if r[8]})
+        assert g.languages == sorted({r[2] for r in rs})
+        assert g.top_nouns == ", ".join(top)

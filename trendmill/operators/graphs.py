@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.operators.analytics import term_rows
+from trendmill.operators.ranking import top_k_per_group
 from trendmill.operators.sizing import small_lookup
 
 
@@ -175,6 +176,35 @@ def story_clusters(trends: DataFrame, min_shared: int = 4, max_hours: int = 48)
                     "size"))
 
 
+def story_summary(trends: DataFrame, clusters: DataFrame, k: int = 5) -> DataFrame:
+    """Per story (``clusters``: item_id, cluster_id, size) what editors read about it.
+
+    cluster_id, size, first and last publication, distinct feeds and non-empty
+    publishers, its sorted languages, and its ``k`` heaviest nouns (most items,
+    ties by noun) joined by ', '. One aggregation per cluster plus a two-phase
+    top-k, so a very large story is never sorted in one task.
+    """
+    rows = trends.join(clusters.select("item_id", "cluster_id", "size"), "item_id")
+    base = rows.groupBy("cluster_id", "size").agg(
+        F.min("pub_date").alias("first_pub_date"), F.max("pub_date").alias("last_pub_date"),
+        F.countDistinct("feed_id").alias("n_feeds"),
+        F.countDistinct(F.when(F.col("root_domain") != "", F.col("root_domain")))
+        .alias("n_publishers"),
+        F.array_sort(F.collect_set("language")).alias("languages"))
+    nouns = (rows.select("cluster_id", F.explode(F.array_distinct("noun_stems")).alias("noun"))
+             .groupBy("cluster_id", "noun").agg(F.count(F.lit(1)).alias("n_items")))
+    top = (top_k_per_group(nouns, ["cluster_id"], [F.col("n_items").desc(), F.col("noun").asc()],
+                           k, shard_cols=["noun"])
+           .groupBy("cluster_id")
+           .agg(F.array_sort(F.collect_list(F.struct("rank", "noun"))).alias("ranked"))
+           .select("cluster_id", F.array_join(F.transform("ranked", lambda x: x["noun"]), ", ")
+                   .alias("top_nouns")))
+    return (base.join(top, "cluster_id", "left")
+            .select("cluster_id", "size", "first_pub_date", "last_pub_date", "n_feeds",
+                    "n_publishers", "languages",
+                    F.coalesce("top_nouns", F.lit("")).alias("top_nouns")))
+
+
 def cooccurrence_edges(trends: DataFrame, min_items: int = 2) -> DataFrame:
     """Undirected weighted edges (language, a, b, w) between nouns in >= ``min_items`` items."""
     from trendmill.operators.analytics import term_cooccurrence

@@ -20,6 +20,13 @@ def story_clusters(spark: SparkSession, root: str) -> DataFrame:
     return ops.story_clusters(Tables(spark, root).prior_trends)
 
 
+def story_summary(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per story: size, time span, feeds, publishers, languages and heaviest nouns."""
+    checkpoint_dir(spark)
+    trends = Tables(spark, root).prior_trends
+    return ops.story_summary(trends, ops.story_clusters(trends), k)
+
+
 def term_graph_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
     """PageRank of noun terms on the co-occurrence graph of each language."""
     checkpoint_dir(spark)
