@@ -21,26 +21,32 @@ from trendmill.sources import Tables
 
 def _item_text(t: Tables, title_tag: str = TITLE_TAG,
                description_tag: str = DESCRIPTION_TAG) -> DataFrame:
-    items = dedupe_items(t.feed_items.select("id", "feed_id", "pub_date", "content"))
-    return with_text(items.withColumnRenamed("id", "item_id"), "content", title_tag,
-                     description_tag)
+    """Extracted fields of every delivered item row, repeated deliveries included.
+
+    Extraction runs where the rows are read; callers drop the identical copies
+    of an item after selecting the columns they need, so the raw content is
+    never shuffled.
+    """
+    items = t.feed_items.select(F.col("id").alias("item_id"), "feed_id", "pub_date", "content")
+    return with_text(items, "content", title_tag, description_tag)
 
 
 def extract_fields(spark: SparkSession, root: str, title_tag: str = TITLE_TAG,
                    description_tag: str = DESCRIPTION_TAG) -> DataFrame:
     """Original title and description of each item's XML, decoded once."""
-    return _item_text(Tables(spark, root), title_tag, description_tag).select(
-        "item_id", "title", "description")
+    return (_item_text(Tables(spark, root), title_tag, description_tag)
+            .select("item_id", "title", "description").dropDuplicates(["item_id"]))
 
 
 def strip_html(spark: SparkSession, root: str) -> DataFrame:
     """Extracted title and description with markup removed and entities decoded again."""
-    return _item_text(Tables(spark, root)).select("item_id", "title_text", "description_text")
+    return (_item_text(Tables(spark, root))
+            .select("item_id", "title_text", "description_text").dropDuplicates(["item_id"]))
 
 
 def compose_text(spark: SparkSession, root: str) -> DataFrame:
     """The one text each item is annotated from."""
-    return _item_text(Tables(spark, root)).select("item_id", "text")
+    return _item_text(Tables(spark, root)).select("item_id", "text").dropDuplicates(["item_id"])
 
 
 def unparsed_items(spark: SparkSession, root: str) -> DataFrame:
