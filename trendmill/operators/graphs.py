@@ -126,45 +126,35 @@ def story_edges(trends: DataFrame, min_shared: int = 4, max_hours: int = 48) ->
             .select("item_a", "item_b"))
 
 
-def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item_b",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item_b") -> DataFrame:
     """Per node of ``edges``: ``node`` and ``component`` (the smallest node id in it).
 
-    Labels are node ids of the node's own component and only ever decrease.
-    Each round every node takes the smallest label among itself and its
-    neighbours; every label that is in use then takes the smallest label any
-    of its holders found, so a whole tree of nodes sharing a label moves at
-    once (hooking, as in Shiloach-Vishkin); finally each node jumps to its
-    label's label, shortcutting chains. A fixed point has one label per
-    component, its smallest id. The label table is checkpointed each round so
-    the plan does not grow with the rounds; the loop stops when no label
-    changes.
+    Links are rewired in alternating star steps: first every node hands its larger
+    neighbours to the smallest node it knows, then every node and its smaller
+    neighbours are tied to the smallest of them. Both keep what is connected connected
+    and never add links; the fixed point ties each node directly to the smallest id of
+    its component. The loop runs until a round changes nothing, about log(n) rounds.
+    A node holding most links is one row on the aggregated side of each join, so its
+    links can be split over tasks (AQE skew join).
     """
-    both = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-            .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
-            .distinct().repartition("u").checkpoint(eager=True))
-    labels = (both.select(F.col("u").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint(eager=True))
-    with _adaptive_paused(edges.sparkSession):
-        for _ in range(max_rounds):
-            msgs = both.join(labels.withColumnRenamed("node", "u"), "u").select(
-                F.col("v").alias("node"), "label")
-            hop = (labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("found"))
-                   .join(labels, "node"))
-            hooks = hop.groupBy(F.col("label").alias("root")).agg(F.min("found").alias("hooked"))
-            moved = (hop.join(hooks, hop["label"] == hooks["root"], "left")
-                     .select("node", F.least("found", F.coalesce("hooked", "found"))
-                             .alias("label")))
-            target = moved.select(F.col("node").alias("label"), F.col("label").alias("next"))
-            jumped = moved.join(target, "label", "left").select(
-                "node", F.least("label", F.coalesce("next", "label")).alias("label"))
-            new = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .withColumn("changed", F.col("label") != F.col("old")).drop("old")
-                   .checkpoint(eager=True))
-            labels = new.drop("changed")
-            if new.filter("changed").limit(1).count() == 0:
-                break
-    return labels.select("node", F.col("label").alias("component"))
+    links = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+             .where("u != v").distinct().checkpoint())
+    seen = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(nearest, "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(lowest, "u").where("v != m")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        links = small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == seen:
+            break
+        seen = state
+    roots = links.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
 def story_clusters(trends: DataFrame, min_shared: int = 4, max_hours: int = 48) -> DataFrame:
