@@ -5,14 +5,15 @@ from __future__ import annotations
 
 from trendmill.operators.annotate import annotate_tokens, flag_stopwords, tokenize
 from trendmill.operators.mining import mine_tasks
+from trendmill.operators.sizing import small_lookup
 from trendmill.operators.stems import category_stems, collect_stems, text_stems
 
 LEXICON = [
-    ("en", "city", "city", "NOUN"), ("en", "walk", "walk", "VERB"),
-    ("en", "people", "people", "PROPN"), ("en", "ignored", "ignored", "ADJ"),
-    ("en", "banana", "banana", "NOUN"), ("en", "apple", "apple", "PROPN"),
-    ("en", "carrot", "carrot", "NOUN"), ("en", "run", "run", "VERB"),
-    ("en", "jog", "jog", "VERB"), ("en", "the", "the", "DET"), ("en", "is", "be", "AUX"),
+    ("en", "city", "city", "NOUN"), ("en", "sails", "sail", "VERB"),
+    ("en", "harbour", "harbour", "PROPN"), ("en", "foggy", "foggy", "ADJ"),
+    ("en", "boats", "boat", "NOUN"), ("en", "anchor", "anchor", "PROPN"),
+    ("en", "tide", "tide", "NOUN"), ("en", "rises", "rise", "VERB"),
+    ("en", "fell", "fall", "VERB"), ("en", "the", "the", "DET"), ("en", "is", "be", "AUX"),
     ("en", "cats", "cat", "NOUN"), ("en", "dogs", "dog", "NOUN"),
     ("en", "fox", "fox", "NOUN"), ("en", "jumps", "jump", "VERB"),
     ("en", "quick", "quick", "ADJ"), ("en", "over", "over", "ADP"),
@@ -22,9 +23,10 @@ STOPWORDS = [("en", "the"), ("en", "over"), ("en", "is"), ("de", "die"), ("de",
 
 
 def tables(spark):
+    """The two lookups as stored tables, whose size Spark knows."""
     lex = spark.createDataFrame(LEXICON, "language string, form string, lemma string, pos string")
     sw = spark.createDataFrame(STOPWORDS, "language string, word string")
-    return lex, sw
+    return small_lookup(lex), small_lookup(sw)
 
 
 def stems_of(spark, rows):
@@ -52,13 +54,13 @@ def test_tokens_lemmas_and_fallbacks(spark):
 
 def test_pos_filter_order_and_dedupe(spark):
     got = stems_of(spark, [
-        ("a", "en", "City Walk People Ignored"),
-        ("b", "en", "Banana apple banana carrot Run run Jog"),
+        ("a", "en", "Foggy harbour city sails"),
+        ("b", "en", "Tide rises boats anchor Boats fell tide Rises"),
         ("c", "en", "The quick fox jumps over the dog is"),
         ("d", "en", "   "),
     ])
-    assert got["a"] == (["city", "people"], ["walk"], ["ignored"])
-    assert got["b"] == (["apple", "banana", "carrot"], ["jog", "run"], [])
+    assert got["a"] == (["city", "harbour"], ["sail"], ["foggy"])
+    assert got["b"] == (["anchor", "boat", "tide"], ["fall", "rise"], [])
     assert got["c"] == (["dog", "fox"], ["jump"], ["quick"])
     assert got["d"] == ([], [], [])
 
@@ -67,12 +69,12 @@ def test_category_phrases_keep_order_and_repeats(spark):
     lex, sw = tables(spark)
     items = spark.createDataFrame([
         ("a", "en", ["Cats", "The", "The Cats"]),
-        ("b", "en", ["cats dogs", "<b>The</b>", "  "]),
+        ("b", "en", ["dogs <i>over</i> cats", "<b>The</b>", " "]),
         ("c", "de", ["Die Autos"]),
         ("d", "en", []),
     ], "item_id string, language string, categories array<string>")
     got = {r.item_id: r.category_stems for r in category_stems(items, lex, sw).collect()}
-    assert got == {"a": ["cat", "cat"], "b": ["cat dog"], "c": ["auto"], "d": []}
+    assert got == {"a": ["cat", "cat"], "b": ["dog cat"], "c": ["auto"], "d": []}
 
 
 def test_mine_tasks_gives_one_row_per_task(spark):

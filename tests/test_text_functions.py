@@ -43,10 +43,10 @@ def test_unicode_trim_and_collapse(spark):
 
 
 @pytest.mark.parametrize("url,host,invalid", [
-    ("https://news.bbc.co.uk/articles", "news.bbc.co.uk", False),
-    ("WWW.Example.COM/path", "www.example.com", False),
-    ("http://127.0.0.1:8080", "127.0.0.1", False),
-    ("http://localhost:3000", "localhost", False),
+    ("https://wire.harbour-post.co.uk/latest", "wire.harbour-post.co.uk", False),
+    ("Feeds.Lantern.COM/all.xml", "feeds.lantern.com", False),
+    ("http://10.20.30.40:81/rss", "10.20.30.40", False),
+    ("ftp://LOCALHOST/feed", "localhost", False),
     ("https://reader:pw@Feeds.Example.org:8443/x?y=1", "feeds.example.org", False),
     ("//a.com/x", "", False),
     ("a.com/?u=http://b.com", "", False),
@@ -66,10 +66,10 @@ def test_root_domains_follow_suffix_rules(spark):
     rules = spark.createDataFrame([(r,) for r in ["com", "uk", "co.uk", "*.kawa", "!city.kawa",
                                                   "zeb.kawa", "org"]], "rule string")
     feeds = spark.createDataFrame([
-        ("a", "https://news.bbc.co.uk/articles", None),
-        ("b", "WWW.Example.COM/path", None),
-        ("c", "http://127.0.0.1:8080", None),
-        ("d", "http://localhost:3000", None),
+        ("a", "https://wire.harbour-post.co.uk/latest", None),
+        ("b", "Feeds.Lantern.COM/all.xml", None),
+        ("c", "http://10.20.30.40:81/rss", None),
+        ("d", "ftp://LOCALHOST/feed", None),
         ("e", "https://feed", None),
         ("f", "https://feed", "feed.example"),
         ("g", None, None),
@@ -83,7 +83,7 @@ def test_root_domains_follow_suffix_rules(spark):
     ], "id string, url string, root_domain string")
     got = {r.feed_id: (r.root_domain, r.valid) for r in root_domains(feeds, rules).collect()}
     assert got == {
-        "a": ("bbc.co.uk", True), "b": ("example.com", True), "c": ("127.0.0.1", True),
+        "a": ("harbour-post.co.uk", True), "b": ("lantern.com", True), "c": ("10.20.30.40", True),
         "d": ("localhost", True), "e": ("feed", True), "f": ("feed.example", True),
         "g": (None, False), "h": ("", True), "i": (None, False),
         "j": ("city.kawa", True), "k": ("b.romaind.kawa", True), "l": ("co.uk", True),
@@ -96,12 +96,12 @@ TE, DE = "</orig:title_original>", "</orig:description_original>"
 
 
 @pytest.mark.parametrize("content,expected", [
-    (f"<item><title>x</title>{T}\n Boost Your Productivity \n{TE}{D}\nSimple Tips\n{DE}</item>",
-     ("Boost Your Productivity", "Simple Tips")),
-    ("<item><title>Only</title><description>plain</description></item>", (None, None)),
-    ("<item><title>Unclosed", (None, None)),
-    (f"<rss xmlns:media='x'><item><media:content url='u'/>{T}Extracted Title{TE}"
-     f"{D}Extracted Description{DE}</item></rss>", ("Extracted Title", "Extracted Description")),
+    (f"<item><title>x</title>{T}\n Ferry returns to service \n{TE}{D}\nRepairs took a week\n{DE}</item>",
+     ("Ferry returns to service", "Repairs took a week")),
+    ("<item><title>No original</title><link>u</link></item>", (None, None)),
+    ("<item><description>cut off", (None, None)),
+    (f"<rss xmlns:media='x'><item><media:content url='u'/>{T}Bridge reopens{TE}"
+     f"{D}Traffic was light{DE}</item></rss>", ("Bridge reopens", "Traffic was light")),
     (f"{T}a{TE}{T}b{TE}", ("b", None)),
     (f"{T}a{TE}{T}{TE}", (None, None)),
     (f"{T}a{D}b{DE}c{TE}", (None, "b")),
