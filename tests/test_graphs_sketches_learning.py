@@ -174,10 +174,12 @@ def test_topic_model_assigns_every_item_and_names_each_topic(spark):
                                             n_terms=3)
     got = items.collect()
     assert len(got) == sum(1 for r in rows if r[5])
-    assert all(0 <= r.topic < 4 and 0 < r.weight <= 1 for r in got)
+    languages = sorted({r[2] for r in rows if r[5]})
+    assert all(languages[r.topic // 4] == r.language and 0 < r.weight <= 1 for r in got)
     named = terms.collect()
-    assert len(named) == 4 * 3
-    assert sorted((r.topic, r.rank) for r in named) == [(t, k) for t in range(4) for k in (1, 2, 3)]
+    assert {r.topic for r in named} == set(range(4 * len(languages)))
+    # A topic speaks one language.
+    assert all(r.term.startswith(f"{languages[r.topic // 4]}:") for r in named)
     # Terms are keyed by language, and every one comes from the data.
     known = {f"{r[2]}:{n}" for r in rows for n in r[5]}
     assert all(r.term in known for r in named)

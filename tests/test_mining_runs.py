@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def test_write_trends_round_trip_and_empty_batch(spark):
 
 def test_batch_run_accounts_for_every_pending_item(spark, sf0001):
     t = Tables(spark, sf0001)
-    store = mining.prepare_store(spark, t.prior_trends, tempfile.mkdtemp(prefix="store-"))
+    store = tempfile.mkdtemp(prefix="store-")
     pending = mining.pending_items(spark, sf0001).select("id", "feed_id")
     run = mining.run_mining_batch(spark, t, store, DEFAULT_AS_OF)
     mined = run.trends.select("item_id").collect()
@@ -71,11 +71,41 @@ def test_batch_run_accounts_for_every_pending_item(spark, sf0001):
     for r in pending_rows:
         in_sets = (r.id in mined_ids) + (r.id in rejected_ids) + (r.feed_id in missing_url_feeds)
         assert in_sets == 1, r
-    # A second run at the same instant adds no trend rows.
+    rejects = sorted(map(str, run.rejects.collect()))
+    # A second run at the same instant adds no trend rows and rejects the same items.
     before = read_trends(spark, f"{store}/trends").count()
     again = mining.run_mining_batch(spark, t, store, DEFAULT_AS_OF)
     assert again.trends.count() == 0
     assert read_trends(spark, f"{store}/trends").count() == before
+    assert sorted(map(str, again.rejects.collect())) == rejects
+
+
+def test_runs_start_from_what_the_run_before_left(spark, sf0001):
+    t = Tables(spark, sf0001)
+    # No item has been mined yet, as on the first day of a deployment.
+    t.prior_trends = t.prior_trends.limit(0)
+    store = tempfile.mkdtemp(prefix="store-")
+    first = mining.run_mining_batch(spark, t, store, DEFAULT_AS_OF)
+    assert first.trends.count() > 0
+    soon = mining.run_mining_batch(spark, t, store, DEFAULT_AS_OF + timedelta(seconds=599))
+    later = mining.run_mining_batch(spark, t, store, DEFAULT_AS_OF + timedelta(seconds=600))
+    mined_feeds = {r.id for r in first.due.filter("url is not null").collect()}
+    assert not mined_feeds & {r.id for r in soon.due.collect()}
+    assert mined_feeds <= {r.id for r in later.due.collect()}
+    first_ids, later_ids = ({r.item_id for r in run.trends.collect()} for run in (first, later))
+    assert not first_ids & later_ids
+    assert {r.run_at for r in later.rejects.collect()} <= {"20260629T001000"}
+
+
+def test_successive_runs_report_every_due_feed(spark, sf0001):
+    rows = mining.successive_mining_runs(spark, sf0001).collect()
+    due = {r.id for r in mining.feed_ops.due_feeds(Tables(spark, sf0001).feeds, Tables(spark, sf0001).feed_schedules, DEFAULT_AS_OF).collect()}
+    runs = sorted({r.run_at for r in rows})
+    assert len(runs) == 3 and {r.feed_id for r in rows if r.run_at == runs[0]} == due
+    assert len({(r.run_at, r.feed_id) for r in rows}) == len(rows)
+    written = {r.feed_id for r in rows if r.run_at == runs[0] and r.n_written}
+    # A mined feed is due again in the next run, where only its rejected items are left.
+    assert written and all(r.n_written == 0 for r in rows if r.run_at == runs[1] and r.feed_id in written)
 
 
 def test_stream_equals_batch_across_restart_and_replay(spark, sf0001):

@@ -10,7 +10,7 @@ from trendmill.plans import analytics, feeds, items, mining, text
 from trendmill.streaming import jobs as streams
 
 TABLES = ["feeds", "feed_schedules", "feed_items", "prior_trends", "lexicon", "stopwords",
-          "suffix_rules"]
+          "suffix_rules", "item_arrivals", "prior_rejects"]
 
 CASES = [
     (feeds, "active_feeds"), (feeds, "due_feeds"), (feeds, "most_overdue_feeds"),
@@ -28,6 +28,7 @@ CASES = [
     (analytics, "term_burst_scores"), (analytics, "source_similarity"),
     (mining, "pending_items"), (feeds, "read_feeds"), (text, "route_language"),
     (items, "root_domains"), (items, "read_feed_items"), (mining, "write_trends_table"),
+    (analytics, "country_coverage"), (feeds, "feed_latency"), (mining, "rejects_report"),
     (streams, "stream_hourly_feed_counts"), (streams, "stream_top_terms"),
 ]
 

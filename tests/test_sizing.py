@@ -1,62 +1,28 @@
-"""Size-checked broadcasts and the shuffle path beyond the limit."""
+"""Small aggregates are stored once, and settings follow the input."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests.test_stems import tables
-from trendmill.operators import mining
 from trendmill.operators.sizing import small_lookup
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_small_lookup_broadcasts_a_stored_copy_only_within_the_limit(spark):
+def test_small_lookup_is_computed_once_and_joined_by_its_size(spark):
     facts = spark.range(1000).select((F.col("id") % 5).alias("k"), F.col("id").alias("v"))
     totals = facts.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    within = facts.join(small_lookup(totals, max_rows=5), "k")
-    beyond = facts.join(small_lookup(totals, max_rows=4), "k")
-    assert "BroadcastHashJoin" in _plan(within)
-    # The stored copy is read instead of recomputing the aggregate.
-    assert _plan(within).count("HashAggregate") == 0
-    assert _plan(beyond).count("HashAggregate") >= 1
-    assert sorted(within.collect()) == sorted(beyond.collect())
-
+    joined = facts.join(small_lookup(totals), "k")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "HashAggregate" not in plan
+    assert sorted(joined.collect()) == sorted(facts.join(totals, "k").collect())
 
-def test_mine_tasks_gives_the_same_rows_when_phrases_are_not_broadcast(spark, monkeypatch):
-    lex, sw = tables(spark)
-    tasks = spark.createDataFrame([
-        ("i1", "f1", "en", None, "", ["dogs", "Cats", "The", "The Cats"], "quick fox jumps"),
-        ("i2", "f1", "en", None, "", ["<b>apple</b>"], "The City walks"),
-        ("i3", "f2", "de", None, "", ["Die Autos"], ""),
-        ("i4", "f2", "zh", None, "", ["x"], "y"),
-    ], "item_id string, feed_id string, language string, pub_date timestamp, "
-       "root_domain string, categories array<string>, text string")
-    broadcast = sorted(tuple(r) for r in mining.mine_tasks(tasks, lex, sw).collect())
-    monkeypatch.setattr(mining, "stored_if_small", lambda df, max_rows=0: None)
-    shuffled = sorted(tuple(r) for r in mining.mine_tasks(tasks, lex, sw).collect())
-    assert broadcast == shuffled
-    assert dict((r[0], r[4]) for r in broadcast)["i1"] == ["dog", "cat", "cat"]
 
-
-def test_scale_settings_follow_the_input_within_bounds():
+def test_scale_settings_follow_the_input():
     from trendmill.session import scale_settings
     small, mid, huge = (scale_settings(b) for b in (10**6, 10**12, 100 * 2**40))
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert mid["spark.sql.shuffle.partitions"] == str(-(-10**12 // (256 << 20)))
-    assert huge["spark.sql.shuffle.partitions"] == "50000"
+    assert huge["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 << 20))
     for s in (small, mid, huge):
         assert s["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == \
             s["spark.sql.shuffle.partitions"]
         assert int(s["spark.sql.files.maxPartitionBytes"]) == 256 << 20
-
-
-def test_spread_if_small_moves_only_small_inputs(spark):
-    from trendmill.operators.sizing import spread_if_small
-    df = spark.range(100).coalesce(1)
-    assert spread_if_small(df, "id", n_rows=10**9) is df
-    spread = spread_if_small(df, "id", n_rows=100)
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(100))

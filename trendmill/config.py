@@ -26,6 +26,3 @@ DEFAULT_AS_OF = datetime(2026, 6, 29, 0, 0, 0, tzinfo=timezone.utc)
 NOUN_POS = ("NOUN", "PROPN")
 VERB_POS = ("VERB",)
 ADJECTIVE_POS = ("ADJ",)
-
-# Largest lookup table (rows) that joins may broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000

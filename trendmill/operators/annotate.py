@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from trendmill.config import SUPPORTED_LANGUAGES
 from trendmill.functions.language import is_supported, language_code
-from trendmill.operators.sizing import broadcast_if_small
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
@@ -52,14 +51,14 @@ def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
                           F.lower("form").alias("_lex_form"),
                           F.col("lemma").alias("_lex_lemma"), F.col("pos").alias("_lex_pos"))
            .dropDuplicates(["_lex_language", "_lex_form"]))
-    return broadcast_if_small(lex, bound=lexicon)
+    return lex
 
 
 def prepare_stopwords(stopwords: DataFrame) -> DataFrame:
     sw = (stopwords.select(F.lower("language").alias("_sw_language"),
                            F.lower("word").alias("_sw_word"))
           .distinct())
-    return broadcast_if_small(sw, bound=stopwords)
+    return sw
 
 
 def annotate_tokens(tokens: DataFrame, lexicon: DataFrame,

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.functions.urls import is_ip_literal, url_host, url_is_invalid
-from trendmill.operators.sizing import broadcast_if_small
 
 
 def _rules(suffix_rules: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def registrable_domains(hosts: DataFrame, suffix_rules: DataFrame) -> DataFrame:
                         F.lit("*."),
                         F.array_join(F.slice("labels", -(F.col("n") - 1), F.col("n") - 1), ".")))
                     .alias("wild")))
-    rules = broadcast_if_small(_rules(suffix_rules), bound=suffix_rules)
+    rules = _rules(suffix_rules)
     exact = cand.join(rules.filter(F.col("kind") != "wildcard"),
                       cand["suffix"] == rules["text"], "inner").select("host", "n", "kind")
     wild = cand.join(rules.filter(F.col("kind") == "wildcard"),
@@ -74,7 +73,7 @@ def root_domains(feeds: DataFrame, suffix_rules: DataFrame) -> DataFrame:
                    & (F.col("host") != "") & (F.col("host") != "localhost")
                    & ~is_ip_literal(F.col("host")))
     hosts = base.filter(needs_rules).select("host").distinct()
-    domains = broadcast_if_small(registrable_domains(hosts, suffix_rules), bound=feeds)
+    domains = registrable_domains(hosts, suffix_rules)
     joined = base.join(domains, "host", "left")
     valid = F.col("url").isNotNull() & ~F.col("invalid")
     domain = (F.when(pinned, F.col("root_domain"))

@@ -8,16 +8,16 @@
   share at least ``t`` terms share a term among the first ``|set| - t + 1`` of
   each, so only those prefix terms are joined, and only between items in the
   same or neighbouring time buckets. Every candidate is verified exactly.
-* Connected components: iterative minimum-label propagation, lineage cut by a
-  reliable checkpoint each round.
+* Connected components: links are rewired into stars until nothing changes, lineage
+  cut by a reliable checkpoint each round.
 * Term rank: PageRank by power iteration on a weighted co-occurrence graph.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.operators.analytics import term_rows
@@ -31,21 +31,6 @@ def _noun_sets(trends: DataFrame, min_terms: int) -> DataFrame:
     return sets.filter(F.size("nouns") >= min_terms)
 
 
-@contextmanager
-def _adaptive_paused(spark: SparkSession):
-    """Pause AQE for loops of small fixed-shape plans over checkpointed tables.
-
-    Runtime re-planning only adds latency to each round there; the setting is
-    restored afterwards.
-    """
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
-
-
 def _jaccard(a: str, b: str):
     inter = F.size(F.array_intersect(F.col(a), F.col(b)))
     return inter / (F.size(F.col(a)) + F.size(F.col(b)) - inter)
@@ -204,15 +189,15 @@ def cooccurrence_edges(trends: DataFrame, min_items: int = 2) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_rounds: int = 300, check_every: int = 5) -> DataFrame:
+              check_every: int = 5) -> DataFrame:
     """PageRank per language on undirected weighted edges; ranks sum to 1 per language.
 
     Rank flows along each edge in proportion to its weight over the sender's
     total weight; teleport is uniform over the language's nodes. The transition
     table is hash-partitioned on (language, src) once and the rank table on
     (language, node), so each round's join reuses both partitionings and only
-    the per-node sum shuffles. Iteration stops when no rank moves more than
-    ``tol`` between checks. The rank table is checkpointed every
+    the per-node sum shuffles. Iteration goes on until no rank moves more than
+    ``tol`` between checks; damping makes the steps shrink, so it ends. The rank table is checkpointed every
     ``check_every`` rounds: planning cost grows faster than linearly with the
     rounds chained in one plan, and five rounds per checkpoint measured fastest.
     """
@@ -235,14 +220,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             .checkpoint(eager=True))
     teleport = base.select("language", "node", "teleport")
     ranks = base.select("language", "node", "rank")
-    with _adaptive_paused(edges.sparkSession):
-        ranks = _iterate_ranks(trans, teleport, ranks, damping, tol, max_rounds, check_every)
+    ranks = _iterate_ranks(trans, teleport, ranks, damping, tol, check_every)
     return ranks.select("language", F.col("node").alias("stem"), "rank")
 
 
 def _iterate_ranks(trans: DataFrame, teleport: DataFrame, ranks: DataFrame, damping: float,
-                   tol: float, max_rounds: int, check_every: int) -> DataFrame:
-    for i in range(1, max_rounds + 1):
+                   tol: float, check_every: int) -> DataFrame:
+    for i in count(1):
         flow = (trans.join(ranks, ["language", "node"])
                 .groupBy("language", F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
@@ -250,13 +234,12 @@ def _iterate_ranks(trans: DataFrame, teleport: DataFrame, ranks: DataFrame, damp
                .select("language", "node",
                        (F.col("teleport") + damping * F.coalesce("inflow", F.lit(0.0)))
                        .alias("rank")))
-        if i % check_every == 0 or i == max_rounds:
+        if i % check_every == 0:
             new = new.checkpoint(eager=True)
             delta = (new.join(ranks.withColumnRenamed("rank", "old"), ["language", "node"])
                      .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
             ranks = new
             if delta is None or delta < tol:
-                break
+                return ranks
         else:
             ranks = new
-    return ranks

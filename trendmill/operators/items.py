@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trendmill.functions.language import normalize_language
 from trendmill.operators.feeds import compact_labels
-from trendmill.operators.sizing import broadcast_if_small
 
 ITEM_COLUMNS = ["id", "feed_id", "categories", "language", "pub_date", "content"]
 
@@ -37,15 +36,13 @@ def conform_items(items: DataFrame) -> DataFrame:
 
 def attributed_items(items: DataFrame, feeds: DataFrame) -> DataFrame:
     """Items whose feed exists (a semi join against the small feed table)."""
-    ids = broadcast_if_small(feeds.select(F.col("id").alias("feed_id")).distinct(),
-                             bound=feeds)
+    ids = feeds.select(F.col("id").alias("feed_id")).distinct()
     return items.join(ids, "feed_id", "left_semi")
 
 
 def orphan_items(items: DataFrame, feeds: DataFrame) -> DataFrame:
     """Items naming a feed that does not exist."""
-    ids = broadcast_if_small(feeds.select(F.col("id").alias("feed_id")).distinct(),
-                             bound=feeds)
+    ids = feeds.select(F.col("id").alias("feed_id")).distinct()
     return items.join(ids, "feed_id", "left_anti")
 
 
@@ -56,7 +53,6 @@ def pending_items(items: DataFrame, trends: DataFrame, feed_ids: DataFrame) -> D
     and publication dates play no part, so late items are pending too. The
     trend side contributes only its ``item_id`` column to the anti join.
     """
-    feeds_small = broadcast_if_small(feed_ids.select(F.col("id").alias("feed_id")).distinct(),
-                                     bound=feed_ids)
+    feeds_small = feed_ids.select(F.col("id").alias("feed_id")).distinct()
     of_feeds = items.join(feeds_small, "feed_id", "left_semi")
     return of_feeds.join(trends.select(F.col("item_id").alias("id")), "id", "left_anti")

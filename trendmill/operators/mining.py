@@ -11,7 +11,7 @@ from trendmill.config import ADJECTIVE_POS, NOUN_POS, SUPPORTED_LANGUAGES, VERB_
 from trendmill.functions.arrays import empty_strings
 from trendmill.functions.language import is_supported
 from trendmill.operators.annotate import TOKEN_PATTERN, prepare_lexicon, prepare_stopwords
-from trendmill.operators.sizing import stored_if_small
+from trendmill.operators.sizing import small_lookup
 from trendmill.operators.stems import category_stems, label_phrases
 from trendmill.schemas import TRENDS_COLUMNS
 
@@ -50,13 +50,12 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     empty arrays; tasks with blank text and no labels still yield a row.
 
     The text tokens and the category labels of an item are exploded together
-    into one frame, annotated by broadcast joins (lexicon and stop words for
-    tokens, the per-label phrases for labels) and folded back into the four
+    into one frame, annotated by joins (lexicon and stop words for tokens, the
+    stored per-label phrases for labels) and folded back into the four
     arrays by one aggregation on the item's columns. The tasks are read once,
     and the aggregation's partial phase runs where the tokens are made, so the
     shuffle before its final phase moves one partial row per item, not one row
-    per token. If the label phrases are too many to broadcast, category stems
-    are joined by a shuffle over the label rows alone instead.
+    per token.
 
     ``label_source`` (``language`` and ``categories`` columns) may name a
     cheaper frame holding at least the tasks' labels, such as the tasks before
@@ -64,15 +63,16 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     """
     prepared = _prepared(tasks, languages)
     source = prepared if label_source is None else _labels_of(label_source, languages)
-    phrases = stored_if_small(label_phrases(
+    phrases = small_lookup(label_phrases(
         source.select("language", F.explode("categories").alias("label")), lexicon, stopwords))
-    with_labels = phrases is not None
 
-    tokens = F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0)
-    elements = F.transform(tokens, lambda x, i: F.struct(
-        F.lit(True).alias("is_text"), i.alias("position"), x.alias("value")))
-    if with_labels:
-        elements = F.concat(elements, F.transform("categories", lambda x, i: F.struct(
+    # Stems are sets of words made of letters, so each such word is needed once.
+    tokens = F.filter(F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0)),
+                      lambda x: x.rlike(r"^\p{L}+$"))
+    elements = F.concat(
+        F.transform(tokens, lambda x, i: F.struct(
+            F.lit(True).alias("is_text"), i.alias("position"), x.alias("value"))),
+        F.transform("categories", lambda x, i: F.struct(
             F.lit(False).alias("is_text"), i.alias("position"), x.alias("value"))))
     rows = (prepared.select(*_BASE, F.explode_outer(elements).alias("e"))
             .select(*_BASE, F.col("e.is_text").alias("is_text"), F.col("e.position").alias("position"),
@@ -98,20 +98,14 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
                  _stem_set(keep, VERB_POS).alias("verb_stems"),
                  _stem_set(keep, ADJECTIVE_POS).alias("adjective_stems")]
 
-    if with_labels:
-        p = phrases.select(F.col("language").alias("_p_language"),
-                           F.col("label").alias("_p_label"), "phrase")
-        label = F.when(~F.col("is_text"), F.col("value"))
-        annotated = annotated.join(p, (F.col("language") == F.col("_p_language"))
-                                   & (label == F.col("_p_label")), "left")
-        ordered = F.array_sort(F.collect_list(F.when(F.col("phrase").isNotNull(),
-                                                     F.struct("position", "phrase"))))
-        out = annotated.groupBy(*_BASE).agg(
-            *stem_aggs, F.transform(ordered, lambda x: x["phrase"]).alias("category_stems"))
-    else:
-        stems = annotated.groupBy(*_BASE).agg(*stem_aggs)
-        cats = category_stems(prepared.select("item_id", "language", "categories"),
-                              lexicon, stopwords)
-        out = stems.join(cats, "item_id", "left")
+    p = phrases.select(F.col("language").alias("_p_language"),
+                       F.col("label").alias("_p_label"), "phrase")
+    label = F.when(~F.col("is_text"), F.col("value"))
+    annotated = annotated.join(p, (F.col("language") == F.col("_p_language"))
+                               & (label == F.col("_p_label")), "left")
+    ordered = F.array_sort(F.collect_list(F.when(F.col("phrase").isNotNull(),
+                                                 F.struct("position", "phrase"))))
+    out = annotated.groupBy(*_BASE).agg(
+        *stem_aggs, F.transform(ordered, lambda x: x["phrase"]).alias("category_stems"))
     return out.select(*[F.coalesce(c, empty_strings()).alias(c) if c.endswith("_stems")
                         else F.col(c) for c in TRENDS_COLUMNS])

@@ -1,95 +1,23 @@
-"""Broadcasting only tables whose size has been checked.
+"""Small aggregates, computed once and joined by their stored size.
 
-Two kinds of lookup are broadcast:
-
-* Tables read from storage, or derived from one with at most one row per
-  input row (distinct feed ids, per-feed attributes). Their row count is taken
-  from the stored table, which Parquet answers from file footers.
-* Small aggregates over a fact table (totals per language and week, label
-  phrases). Counting them would compute the aggregate once for the check and
-  again for the join, so ``small_lookup`` writes at most ``max_rows + 1`` rows
-  of it to the job's work folder once, checks that copy, and broadcasts the
-  copy. Beyond the limit the caller's frame is returned unhinted and Spark
-  joins it with a shuffle.
+Spark broadcasts a join side when it knows that the side is small enough
+(``spark.sql.autoBroadcastJoinThreshold``, in bytes). For a table read from storage
+it does; for an aggregate over a fact table it can only guess.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trendmill.config import BROADCAST_ROW_LIMIT
 from trendmill.session import new_work_path
 
-# Results of earlier checks, keyed by application, plan and input files, so a
-# lookup table used by several joins of one job is counted once.
-_CHECKED: dict[tuple, bool] = {}
-
-
-def _key(df: DataFrame, max_rows: int) -> tuple | None:
-    try:
-        return (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
-                tuple(sorted(df.inputFiles())), max_rows)
-    except Exception:
-        return None
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    key = _key(df, max_rows)
-    if key is not None and key in _CHECKED:
-        return _CHECKED[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _CHECKED[key] = small
-    return small
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                       bound: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
-
-    ``bound`` is a table known to have at least as many rows as ``df`` (the
-    stored table ``df`` was derived from row by row); when given, it is
-    counted instead, so the derivation is not run for the check. Beyond the
-    limit the hint is withheld and Spark picks a shuffle join; AQE can still
-    switch to a broadcast at run time from measured sizes.
-    """
-    return F.broadcast(df) if is_small(df if bound is None else bound, max_rows) else df
-
-
-def stored_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
-    """A broadcast-hinted stored copy of ``df`` if it has at most ``max_rows`` rows, else None.
-
-    The copy is written once under the session's checkpoint folder (shared
-    storage on a cluster), so the aggregate behind ``df`` is computed once and
-    the lineage of the join that uses it starts at the copy.
-    """
-    spark = df.sparkSession
-    path = new_work_path(spark, "lookup")
-    df.limit(max_rows + 1).write.parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    return F.broadcast(stored) if stored.count() <= max_rows else None
-
-
-def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``stored_if_small(df)``, or ``df`` itself (for a shuffle join) beyond the limit."""
-    stored = stored_if_small(df, max_rows)
-    return df if stored is None else stored
-
 
-def spread_if_small(df: DataFrame, key: str, n_rows: int, max_rows: int = BROADCAST_ROW_LIMIT,
-                    rows_per_partition: int = 2_000) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` before CPU-heavy Python work when it is small.
+def small_lookup(df: DataFrame) -> DataFrame:
+    """Write ``df`` once under the session's checkpoint folder and return the stored copy.
 
-    ``n_rows`` is a known bound on the rows of ``df``. A large input already
-    has one scan split per file block, which spreads its work, and is returned
-    as read; moving it would only add a shuffle. A small input may sit in a
-    few splits and leave most cores idle, so it is spread over at least one
-    partition per core (and one per ``rows_per_partition`` rows); the bound
-    keeps that shuffle small.
+    The aggregate behind ``df`` is computed once, and joins with the copy are planned
+    from its size: by broadcast if it is small, by a shuffle otherwise.
     """
-    if n_rows > max_rows:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(cores, -(-n_rows // rows_per_partition)), key)
+    path = new_work_path(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,7 +16,6 @@ from trendmill.functions.text import unicode_trim
 from trendmill.functions.urls import url_is_invalid
 from trendmill.operators.domains import root_domains
 from trendmill.operators.feeds import compact_labels
-from trendmill.operators.sizing import broadcast_if_small
 
 
 def merge_categories_col(feed_labels, item_labels):
@@ -42,7 +41,7 @@ def build_tasks(items: DataFrame, feeds: DataFrame, suffix_rules: DataFrame) ->
     and ``url_invalid``. The feed side is small and joined by broadcast, so a
     feed carrying a large share of all items causes no skew.
     """
-    attrs = broadcast_if_small(feed_attributes(feeds, suffix_rules), bound=feeds)
+    attrs = feed_attributes(feeds, suffix_rules)
     joined = items.join(attrs, "feed_id", "inner")
     return joined.select(
         F.col("id").alias("item_id"), "feed_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from trendmill.schemas import TRENDS, TRENDS_COLUMNS
+from trendmill.sources.tables import read_or_empty
 
 PARTITION_COLUMN = "pub_day"
 
@@ -59,5 +60,8 @@ STORED_TRENDS = StructType(TRENDS.fields + [StructField(PARTITION_COLUMN, DateTy
 
 
 def read_trends(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by ``write_trends``; filters on pub_day prune folders."""
-    return spark.read.schema(STORED_TRENDS).parquet(path).select(*TRENDS_COLUMNS)
+    """Read a table written by ``write_trends``; filters on pub_day prune folders.
+
+    A table that nothing has been written to yet is empty.
+    """
+    return read_or_empty(spark, STORED_TRENDS, path).select(*TRENDS_COLUMNS)

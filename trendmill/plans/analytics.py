@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmill.operators import analytics as ops
 from trendmill.plans.sql_text import NOUN_ROWS, WINDOW_END as WINDOW_END_SQL
@@ -41,6 +42,16 @@ def compare_coverage(spark: SparkSession, root: str, kind: str = "noun") -> Data
     return ops.compare_coverage(_trends(spark, root), kind, "root_domain")
 
 
+def country_coverage(spark: SparkSession, root: str, kind: str = "noun") -> DataFrame:
+    """Per term and country: share of the country's items and lift over the language.
+
+    A publisher's country is its two-letter top-level domain; publishers without one
+    form a group named ''.
+    """
+    country = F.regexp_extract(F.lower(F.coalesce("root_domain", F.lit(""))), r"(?:^|\.)([a-z]{2})$", 1)
+    return ops.compare_coverage(_trends(spark, root).withColumn("country", country), kind, "country")
+
+
 def blind_spots(spark: SparkSession, root: str, kind: str = "noun", my_domains=None,
                 min_sources: int = 3) -> DataFrame:
     """Terms many other publishers cover and the reader's domains do not."""
@@ -163,6 +174,18 @@ SELECT per.language, per.root_domain, per.stem, per.n_items,
 FROM per JOIN g USING (language, root_domain) JOIN t USING (language, stem) JOIN l USING (language)
 """
 
+COUNTRY_COVERAGE_SQL = f"""
+WITH p AS (SELECT *, regexp_extract(lower(root_domain), '(^|\\.)([a-z][a-z])$', 2) AS country FROM prior_trends),
+r AS (SELECT language, stem, item_id, country FROM ({NOUN_ROWS}) JOIN p USING (item_id, language)),
+per AS (SELECT language, country, stem, count(*) AS n_items FROM r GROUP BY ALL),
+g AS (SELECT language, country, count(*) AS g_items FROM p GROUP BY ALL),
+l AS (SELECT language, count(*) AS l_items FROM p GROUP BY ALL),
+t AS (SELECT language, stem, count(*) AS t_items FROM r GROUP BY ALL)
+SELECT per.language, per.country, per.stem, per.n_items, per.n_items / g.g_items AS share,
+       (per.n_items / g.g_items) / (t.t_items / l.l_items) AS lift
+FROM per JOIN g USING (language, country) JOIN t USING (language, stem) JOIN l USING (language)
+"""
+
 BLIND_SPOTS_SQL = f"""
 WITH mine AS (SELECT d FROM (SELECT lower(root_domain) AS d, count(*) AS n FROM prior_trends
                              WHERE root_domain <> '' GROUP BY 1 ORDER BY n DESC, d LIMIT 3)),

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from trendmill.config import DEFAULT_AS_OF, POLLING_INTERVAL_SECONDS
 from trendmill.operators import feeds as ops
 from trendmill.operators.items import dedupe_items
+from trendmill.operators.ranking import exact_quantiles
 from trendmill.plans.sql_text import AS_OF, DISTINCT_ITEMS, DUE_IDS, active, norm_language
+from trendmill.session import new_work_path
 from trendmill.sources import Tables
 
 
@@ -39,11 +41,38 @@ def most_overdue_feeds(spark: SparkSession, root: str, as_of: datetime = DEFAULT
 
 def advance_schedule(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
                      interval_seconds: int = POLLING_INTERVAL_SECONDS) -> DataFrame:
-    """The schedule table after mining every due feed that has an address."""
+    """Write the schedule table as it is after mining every due feed that has an address."""
     t = Tables(spark, root)
     due = ops.due_feeds(t.feeds, t.feed_schedules, as_of)
     mined = due.filter(F.col("url").isNotNull()).select("id")
-    return ops.advance_schedule(t.feed_schedules, t.feeds, mined, as_of, interval_seconds)
+    advanced = ops.advance_schedule(t.feed_schedules, t.feeds, mined, as_of, interval_seconds)
+    path = new_work_path(spark, "feed-schedules")
+    advanced.write.parquet(path)
+    return spark.read.schema(advanced.schema).parquet(path)
+
+
+def feed_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, median and 90th percentile of the seconds between publication and arrival.
+
+    An item arrives when it is first logged; items never logged are left out.
+    """
+    t = Tables(spark, root)
+    arrived = t.read("item_arrivals").groupBy(F.col("item_id").alias("id")).agg(F.min("arrived_at").alias("arrived_at"))
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("pub_date")) / 1_000_000
+    items = dedupe_items(t.feed_items.select("id", "feed_id", "pub_date")).join(arrived.where("arrived_at is not null"), "id")
+    known = items.join(t.feeds.select(F.col("id").alias("feed_id")), "feed_id", "left_semi")
+    return exact_quantiles(known.select("feed_id", delay.alias("delay")), "feed_id", "delay",
+                           {"median_delay_s": 0.5, "p90_delay_s": 0.9}, width=600)
+
+
+FEED_LATENCY_SQL = """
+WITH i AS (SELECT id, any_value(feed_id) AS feed_id, any_value(pub_date) AS pub_date FROM feed_items GROUP BY id),
+a AS (SELECT item_id AS id, min(arrived_at) AS arrived_at FROM item_arrivals GROUP BY 1 HAVING min(arrived_at) IS NOT NULL),
+d AS (SELECT feed_id, (epoch_us(arrived_at) - epoch_us(pub_date)) / 1000000 AS delay FROM i JOIN a USING (id)
+      WHERE feed_id IN (SELECT id FROM feeds))
+SELECT feed_id, count(*) AS n_items, quantile_disc(delay, 0.5) AS median_delay_s, quantile_disc(delay, 0.9) AS p90_delay_s
+FROM d GROUP BY feed_id
+"""
 
 
 def schedule_state_report(spark: SparkSession, root: str,

@@ -14,7 +14,7 @@ from trendmill.functions.text import collapse_whitespace
 from trendmill.operators import items as ops
 from trendmill.operators.domains import root_domains as root_domain_op
 from trendmill.operators.feeds import compact_labels
-from trendmill.operators.sizing import broadcast_if_small, small_lookup
+from trendmill.operators.sizing import small_lookup
 from trendmill.operators.tasks import merge_categories_col
 from trendmill.plans.common import known_items
 from trendmill.plans.sql_text import DISTINCT_ITEMS, norm_language
@@ -75,8 +75,8 @@ def normalize_language(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _items_with_feed(t: Tables, feed_cols: list[str]) -> DataFrame:
-    feeds = broadcast_if_small(t.feeds.select(F.col("id").alias("feed_id"),
-                                              *[F.col(c).alias(f"feed_{c}") for c in feed_cols]))
+    feeds = t.feeds.select(F.col("id").alias("feed_id"),
+                                              *[F.col(c).alias(f"feed_{c}") for c in feed_cols])
     return known_items(t).join(feeds, "feed_id", "inner")
 
 
@@ -119,9 +119,9 @@ def feed_language_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per feed with items: how often items declare another language than the feed."""
     t = Tables(spark, root)
     items = ops.dedupe_items(t.feed_items.select("id", "feed_id", "language"))
-    feeds = broadcast_if_small(t.feeds.select(F.col("id").alias("feed_id"),
+    feeds = t.feeds.select(F.col("id").alias("feed_id"),
                                               normalize_language_col(F.col("language"))
-                                              .alias("feed_language")))
+                                              .alias("feed_language"))
     j = items.join(feeds, "feed_id", "inner").withColumn(
         "item_language", normalize_language_col(F.col("language")))
     tagged = F.col("item_language").isNotNull()

@@ -11,9 +11,8 @@ from trendmill.functions.text import collapse_whitespace
 from trendmill.operators.annotate import (annotate_tokens as annotate_op,
                                           flag_stopwords as flag_op, route_language as route_op,
                                           tokenize)
-from trendmill.operators.items import dedupe_items
 from trendmill.operators.stems import category_stems, collect_stems as collect_op
-from trendmill.operators.tasks import with_text
+from trendmill.operators.tasks import build_tasks, with_text
 from trendmill.plans.common import item_tasks
 from trendmill.plans.items import RESOLVE_LANGUAGE_SQL
 from trendmill.sources import Tables
@@ -52,15 +51,13 @@ def compose_text(spark: SparkSession, root: str) -> DataFrame:
 def unparsed_items(spark: SparkSession, root: str) -> DataFrame:
     """Items whose content yields neither an original title nor a description."""
     t = Tables(spark, root)
-    items = dedupe_items(t.feed_items.select("id", "feed_id", "content"))
-    raw = items.select(F.col("id").alias("item_id"), "feed_id", "content",
-                       F.col("content").alias("_raw"))
-    parsed = with_text(raw, "content")
-    reason = (F.when(F.col("_raw").isNull(), "null_content")
-              .when(collapse_whitespace(F.col("_raw")) == "", "empty_content")
+    reason = (F.when(F.col("content").isNull(), "null_content")
+              .when(collapse_whitespace(F.col("content")) == "", "empty_content")
               .otherwise("no_fields"))
+    parsed = with_text(t.feed_items.select(F.col("id").alias("item_id"), "feed_id", "content",
+                                           reason.alias("reason")), "content")
     return (parsed.filter(F.col("title").isNull() & F.col("description").isNull())
-            .select("item_id", "feed_id", reason.alias("reason")))
+            .select("item_id", "feed_id", "reason").dropDuplicates(["item_id"]))
 
 
 def syndicated_stories(spark: SparkSession, root: str) -> DataFrame:
@@ -84,8 +81,9 @@ def route_language(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _supported_texts(t: Tables) -> DataFrame:
-    tasks = item_tasks(t).filter(is_supported(F.col("language")))
-    return with_text(tasks.select("item_id", "language", "content"), "content")
+    tasks = build_tasks(t.feed_items, t.feeds, t.suffix_rules).filter(is_supported(F.col("language")))
+    texts = with_text(tasks.select("item_id", "language", "content"), "content")
+    return texts.select("item_id", "language", "text").dropDuplicates(["item_id"])
 
 
 def annotate_tokens(spark: SparkSession, root: str) -> DataFrame:

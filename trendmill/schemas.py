@@ -55,6 +55,10 @@ REJECTS = StructType([
     StructField("feed_id", _S), StructField("item_id", _S), StructField("reason", _S),
 ])
 
+ITEM_ARRIVALS = StructType([StructField("item_id", _S), StructField("arrived_at", _TS)])
+
+PRIOR_REJECTS = StructType([StructField("run_at", _TS), *REJECTS.fields])
+
 TRENDS_COLUMNS = [f.name for f in TRENDS.fields]
 
 TABLE_SCHEMAS = {
@@ -65,4 +69,6 @@ TABLE_SCHEMAS = {
     "lexicon": LEXICON,
     "stopwords": STOPWORDS,
     "suffix_rules": SUFFIX_RULES,
+    "item_arrivals": ITEM_ARRIVALS,
+    "prior_rejects": PRIOR_REJECTS,
 }

@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join side is broadcast up to this stored size.
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -27,20 +29,16 @@ RECOMMENDED_CONF = {
 
 
 def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20,
-                   min_partitions: int = 200, max_partitions: int = 50_000) -> dict[str, str]:
+                   min_partitions: int = 200) -> dict[str, str]:
     """Scan and shuffle settings sized to the input a job reads.
 
     Scans split files into ``partition_bytes`` pieces. The initial shuffle
-    partition count is one per ``partition_bytes`` of input, between
-    ``min_partitions`` and ``max_partitions``; AQE then coalesces small
-    partitions towards ``partition_bytes`` at run time. The cap keeps the
-    blocks every map task writes and tracks (one per reduce partition) to a
-    number the shuffle service handles well. For 100 TB of input it applies:
-    50,000 partitions, about 2 GB of input each, of which a shuffle carries
-    only the projected columns. A shuffle partition four times the target,
+    partition count is one per ``partition_bytes`` of input, at least
+    ``min_partitions``; AQE then coalesces small partitions towards
+    ``partition_bytes`` at run time. A shuffle partition four times the target,
     and five times the median, counts as skewed and is split in joins.
     """
-    parts = min(max_partitions, max(min_partitions, -(-input_bytes // partition_bytes)))
+    parts = max(min_partitions, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(parts),

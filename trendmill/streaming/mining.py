@@ -13,27 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.config import BROADCAST_ROW_LIMIT
 from trendmill.operators.feeds import active_feeds
-from trendmill.operators.items import dedupe_items
 from trendmill.operators.mining import mine_tasks
-from trendmill.operators.sizing import broadcast_if_small, spread_if_small
+from trendmill.operators.sizing import small_lookup
 from trendmill.operators.tasks import (DECIDED_COLUMNS, build_tasks, with_reject_reason,
                                        with_text)
 from trendmill.operators.trend_table import read_trends, write_trends
 from trendmill.schemas import REJECTS
+from trendmill.session import checkpoint_dir
 from trendmill.sources import Tables
-
-
-def _ids_at(spark: SparkSession, path: str, reader: Callable[[str], DataFrame]) -> DataFrame:
-    try:
-        return reader(path).select("item_id")
-    except AnalysisException:
-        return spark.createDataFrame([], "item_id string")
+from trendmill.sources.tables import read_or_empty
 
 
 def mine_micro_batch(batch: DataFrame, t: Tables, store: str,
@@ -48,28 +40,19 @@ def mine_micro_batch(batch: DataFrame, t: Tables, store: str,
     the trend table and mines nothing, leaving the earlier output in place.
     """
     spark = batch.sparkSession
-    feed_ids = broadcast_if_small(active_feeds(t.feeds).select(F.col("id").alias("feed_id")),
-                                  bound=t.feeds)
-    items = dedupe_items(batch).join(feed_ids, "feed_id", "left_semi").persist()
-    # The ids already mined or rejected grow with the stream, while a
-    # micro-batch is small: broadcast the batch's ids and scan the history for
-    # them, instead of shuffling the whole history on every trigger.
-    batch_ids = items.select("id")
-    n_items = items.count()
-    small = n_items <= BROADCAST_ROW_LIMIT
-    if small:
-        batch_ids = F.broadcast(batch_ids)
+    checkpoint_dir(spark)
+    feed_ids = active_feeds(t.feeds).select(F.col("id").alias("feed_id"))
+    items = batch.join(feed_ids, "feed_id", "left_semi")
+    # The history grows with the stream, while a micro-batch is small. Its stored ids
+    # pick the few rows of the history that matter, and the new ids pick the content.
+    batch_ids = small_lookup(items.select("id").distinct())
     done = (t.prior_trends.select("item_id")
-            .unionByName(_ids_at(spark, f"{store}/trends", lambda p: read_trends(spark, p)))
-            .unionByName(_ids_at(spark, f"{store}/rejects",
-                                 lambda p: spark.read.schema(REJECTS).parquet(p))))
-    seen = done.withColumnRenamed("item_id", "id").join(batch_ids, "id", "left_semi")
-    fresh = items.join(F.broadcast(seen) if small else seen, "id", "left_anti")
-    fresh = spread_if_small(fresh, "id", n_items)
-    decided = (with_reject_reason(with_text(build_tasks(fresh, t.feeds, t.suffix_rules),
-                                            "content"))
-               .select(*DECIDED_COLUMNS).checkpoint(eager=True))
-    items.unpersist()
+            .unionByName(read_trends(spark, f"{store}/trends").select("item_id"))
+            .unionByName(read_or_empty(spark, REJECTS, f"{store}/rejects").select("item_id")))
+    seen = small_lookup(done.withColumnRenamed("item_id", "id").join(batch_ids, "id", "left_semi"))
+    fresh = items.join(small_lookup(batch_ids.join(seen, "id", "left_anti")), "id", "left_semi")
+    decided = (with_reject_reason(with_text(build_tasks(fresh, t.feeds, t.suffix_rules), "content"))
+               .select(*DECIDED_COLUMNS).dropDuplicates(["item_id"]).checkpoint())
     rejects = (decided.filter(F.col("reject_reason").isNotNull())
                .select("feed_id", "item_id", F.col("reject_reason").alias("reason")))
     if not rejects.isEmpty():
@@ -121,9 +104,6 @@ def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     exact. Compacting the partials is a rewrite of
     this same aggregate.
     """
-    try:
-        partials = spark.read.schema(HOURLY_COUNTS_SCHEMA).parquet(path)
-    except AnalysisException:
-        partials = spark.createDataFrame([], HOURLY_COUNTS_SCHEMA)
+    partials = read_or_empty(spark, HOURLY_COUNTS_SCHEMA, path)
     return (partials.groupBy("language", "hour", "stem")
             .agg(F.sum("n_items").cast("long").alias("n_items")))
