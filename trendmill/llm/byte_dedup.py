@@ -82,7 +82,7 @@ def excerpts(docs: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
     return with_places(docs, blocks).mapInArrow(cut, "anchor long, block long, n long, kinds long, content binary")
 
 
-def _sort_bucket(rows: list[tuple], width: int) -> pa.RecordBatch:
+def _sort_bucket(rows: list[tuple], width: int, anchor_blocks: int) -> pa.RecordBatch:
     """Repeated strings of each block (ranges), and what other buckets must know (others)."""
     lengths = np.array([len(row[4]) for row in rows])
     data = np.frombuffer(b"".join(row[4] for row in rows), dtype=np.uint8)
@@ -93,7 +93,7 @@ def _sort_bucket(rows: list[tuple], width: int) -> pa.RecordBatch:
     starts = (np.cumsum(lengths) - lengths)[owner] + offset
     groups, sizes = sort_suffixes(data, starts, width)
     repeated = (sizes > 1) | (np.array([row[2] for row in rows])[owner] > 1)
-    spread = np.array([row[3] > ANCHOR_BLOCKS for row in rows])
+    spread = np.array([row[3] > anchor_blocks for row in rows])
     found, others = [], []
     for n in range(len(rows)):
         own = slice(first[n], first[n] + windows[n])
@@ -117,25 +117,26 @@ def _leaders(groups: np.ndarray) -> np.ndarray:
     return members[np.unique(groups[members], return_index=True)[1]]
 
 
-def repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int = ANCHOR_BYTES) -> DataFrame:
+def repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int = ANCHOR_BYTES,
+                     anchor_blocks: int = ANCHOR_BLOCKS) -> DataFrame:
     """doc_id, text and the first bytes of repeated strings (ranges; null: none)."""
     def sort(batches):
         held, size, last = [], 0, None
         for batch in batches:
             for *row, bucket in zip(*(column.to_pylist() for column in batch.columns)):
                 if size >= SORTED_BYTES and (row[0], bucket) != last:
-                    yield _sort_bucket(held, width)
+                    yield _sort_bucket(held, width, anchor_blocks)
                     held, size = [], 0
                 held.append(tuple(row))
                 size, last = size + len(row[4]), (row[0], bucket)
         if held:
-            yield _sort_bucket(held, width)
+            yield _sort_bucket(held, width, anchor_blocks)
 
     shared = shared_blocks(docs, _bytes, width, gram)
     index = stored(block_index(shared), "suffix-blocks")
     whole = index.where(~F.col("open")).select(
         "anchor", "block", F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("windows") - 1).alias("last"))).alias("ranges"))
-    bucket = F.pmod("block", F.ceil(F.col("kinds") / ANCHOR_BLOCKS))
+    bucket = F.pmod("block", F.ceil(F.col("kinds") / anchor_blocks))
     dealt = (stored(excerpts(docs, index.where("open"), width), "suffixes").withColumn("bucket", bucket)
              .repartitionByRange("anchor", "bucket").sortWithinPartitions("anchor", "bucket"))
     ordered = stored(dealt.mapInArrow(sort, SORTED), "sorted-suffixes")
@@ -147,7 +148,8 @@ def repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int = ANC
     return with_repeats(docs, shared, whole.unionByName(inside).unionByName(across))
 
 
-def drop_repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int = ANCHOR_BYTES) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int = ANCHOR_BYTES,
+                          anchor_blocks: int = ANCHOR_BLOCKS) -> DataFrame:
     """Every document without the bytes of strings that also start anywhere else.
 
     One row comes back per input row: doc_id, content (the bytes left), n_bytes (before),
@@ -168,7 +170,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int
                 [ids, *(pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.binary(), *[pa.int64()] * 3)))],
                 ["doc_id", "content", "n_bytes", "n_removed", "n_spans"])
 
-    return repeated_strings(docs, width, gram).mapInArrow(
+    return repeated_strings(docs, width, gram, anchor_blocks).mapInArrow(
         remove, "doc_id long, content binary, n_bytes long, n_removed long, n_spans long")
 
 
