@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from trendmill.llm.rolling import mix, range_hashes
 from trendmill.llm.storage import read_corpus, stored
 
-# Letters of context of a model, and of the shared backoff.
-CONTEXT, BACKOFF_CONTEXT = 5, 3
+# Letters of context of a model (a whole word's beginning, mostly), and of the shared backoff.
+CONTEXT, BACKOFF_CONTEXT = 12, 4
 DISCOUNT = 0.75
 
 # Labelled documents the classifier learns from, at most. They are drawn by hash.
