@@ -24,6 +24,9 @@ from trendmill.llm.storage import read_corpus, stored
 CONTEXT, BACKOFF_CONTEXT = 12, 4
 DISCOUNT = 0.75
 
+# Texts that must hold a letter in context for the models to know it; rarer ones are left to the backoff.
+KNOWN_FROM = 2
+
 # Labelled documents the classifier learns from, at most. They are drawn by hash.
 TRAINING_DOCUMENTS = 50_000
 
@@ -108,10 +111,10 @@ def log_ratios(grams: DataFrame) -> DataFrame:
     after = grams.groupBy("backoff_context").agg(F.count("*").alias("kinds_after"))
     continued = grams.groupBy("backoff").agg(F.count("*").alias("kinds"))
     shared = (F.col("kinds") + 0.02) / (F.col("kinds_after") + 1)
-    by_gram = (grams.join(contexts, "context").join(after, "backoff_context").join(continued, "backoff")
+    by_gram = (grams.where(F.col("toxic") + F.col("ordinary") >= KNOWN_FROM).join(contexts, "context").join(after, "backoff_context").join(continued, "backoff")
                .withColumn("shared", shared)
                .select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("value")))
-    by_context = contexts.select(F.bitwise_not("context").alias("key"), F.log(backed_off("toxic") / backed_off("ordinary")).alias("value"))
+    by_context = contexts.where(F.col("toxic_all") + F.col("ordinary_all") >= KNOWN_FROM).select(F.bitwise_not("context").alias("key"), F.log(backed_off("toxic") / backed_off("ordinary")).alias("value"))
     return by_gram.unionByName(by_context)
 
 
