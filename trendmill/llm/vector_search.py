@@ -3,7 +3,8 @@
 Every vector's distance to a few dozen pivots is computed once. For a query, the
 triangle inequality turns these distances into a lower bound on its distance to any
 vector, and so into an upper bound on their inner product. Candidates are evaluated in
-the order of that bound, until it shows that no other can enter the result.
+the order of that bound, for several queries at once, until it shows that no other can
+enter a result.
 
 Vectors are kept in blocks around their nearest pivot. A query first searches its own
 block, then only those blocks whose bound still reaches its k-th best score.
@@ -27,8 +28,11 @@ PIVOTS = 32
 # Vectors in a block. With more than MOST_BLOCKS blocks they grow instead, which bounds the summaries a task reads.
 BLOCK_VECTORS, MOST_BLOCKS = 10_000, 4_096
 
-# Candidates evaluated between two looks at the bound.
-STEP = 512
+# Candidates evaluated before the first look at the bounds; each further step is twice as long.
+FIRST_STEP = 256
+
+# Bounds held at once: queries are searched together as far as these allow.
+MOST_BOUNDS = 200_000
 
 FOUND = "query_id long, vec_id long, score long"
 
@@ -79,24 +83,32 @@ def search_block(queries: tuple, block: tuple, pivots: np.ndarray, top: int) ->
     """
     query_ids, query_vectors, floors = queries
     ids, vectors = block
-    table, away = distances(vectors, pivots), distances(query_vectors, pivots)
+    table, away = distances(vectors, pivots).T.copy(), distances(query_vectors, pivots)
     squares = (vectors ** 2).sum(axis=1)
+    together = max(1, MOST_BOUNDS // len(ids))
     found = []
-    for n, query in enumerate(query_vectors):
-        bound = _bound(query @ query, squares, np.abs(table - away[n]).max(axis=1))
-        order = np.argsort(-bound)
-        best_ids, best = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for start in range(0, len(order), STEP):
-            least = max(floors[n], best[-1] if len(best) == top else -np.inf)
-            if bound[order[start]] < least:
-                break
-            step = order[start:start + STEP]
-            step = step[ids[step] != query_ids[n]]
-            best_ids, best = np.concatenate([best_ids, ids[step]]), np.concatenate([best, vectors[step] @ query])
-            first = np.lexsort((best_ids, -best))[:top]
-            best_ids, best = best_ids[first], best[first]
-        reach = best >= floors[n]
-        found.append((np.full(int(reach.sum()), query_ids[n]), best_ids[reach], best[reach].astype(np.int64)))
+    for start in range(0, len(query_ids), together):
+        part = slice(start, start + together)
+        asked, own_ids, least = query_vectors[part], query_ids[part], floors[part].astype(np.float64)
+        gap = np.zeros((len(asked), len(ids)))
+        for to_pivot, own in zip(table, away[part].T):
+            np.maximum(gap, np.abs(to_pivot - own[:, None]), out=gap)
+        bound = _bound((asked ** 2).sum(axis=1)[:, None], squares, gap)
+        left, size = np.argsort(-bound.max(axis=0)), FIRST_STEP
+        query, best_ids, best = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+        while len(left := left[(bound[:, left] >= least[:, None]).any(axis=0)]):
+            step, left, size = left[:size], left[size:], 2 * size
+            scores = asked @ vectors[step].T
+            row, column = np.nonzero((scores >= least[:, None]) & (ids[step] != own_ids[:, None]))
+            query, best_ids = np.concatenate([query, row]), np.concatenate([best_ids, ids[step[column]]])
+            best = np.concatenate([best, scores[row, column]])
+            order = np.lexsort((best_ids, -best, query))
+            order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < top]
+            query, best_ids, best = query[order], best_ids[order], best[order]
+            last = np.searchsorted(query, np.arange(len(asked)), side="right") - 1
+            full = np.bincount(query, minlength=len(asked)) == top
+            least[full] = np.maximum(least[full], best[last[full]])
+        found.append((own_ids[query], best_ids, best.astype(np.int64)))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
