@@ -125,9 +125,8 @@ def near_copy_texts(seed):
     return texts + [" ".join(words(draw, 40)) for _ in range(20)] + [None, "", "  ", "two words", "two  words", (3, "again"), (3, "again")]
 
 
-def test_near_duplicate_classes_match_all_pairs(spark):
-    docs = documents(spark, near_copy_texts(8))
-    rows = docs.collect()
+def near_classes(rows):
+    """doc_id, keep_id and group_size of every row, from comparing all pairs; and the number of classes."""
     sets = [shingle_set(r.text) for r in rows]
     group = list(range(len(rows)))
 
@@ -144,10 +143,31 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     members = defaultdict(list)
     for n, row in enumerate(rows):
         members[root(n)].append(row.doc_id)
-    expected = Counter((doc_id, min(ids), len(ids)) for ids in members.values() for doc_id in ids)
+    return Counter((doc_id, min(ids), len(ids)) for ids in members.values() for doc_id in ids), len(members)
+
+
+def test_near_duplicate_classes_match_all_pairs(spark):
+    docs = documents(spark, near_copy_texts(8))
+    expected, classes = near_classes(docs.collect())
     found = near_duplicate_groups(with_clashing_columns(docs)).collect()
     assert Counter((r.doc_id, r.keep_id, r.group_size) for r in found) == expected
-    assert sum(r.kept for r in found) == len(members)
+    assert sum(r.kept for r in found) == classes
+
+
+def template_texts(seed, size=150):
+    """Made-up texts of one template, none a near copy of another except the last two."""
+    draw = random.Random(seed)
+    template = words(draw, 260)
+    texts = [template + words(draw, 36) for _ in range(size)]
+    return [" ".join(text) for text in [*texts, texts[-1][:264] + words(draw, 26)]]
+
+
+def test_near_copies_among_texts_of_one_template_are_found(spark):
+    docs = documents(spark, template_texts(14))
+    expected, classes = near_classes(docs.collect())
+    assert classes == docs.count() - 1
+    found = near_duplicate_groups(docs).collect()
+    assert Counter((r.doc_id, r.keep_id, r.group_size) for r in found) == expected
 
 
 def test_dropping_near_copies_keeps_columns(spark):

@@ -9,14 +9,17 @@ times its shingles. Documents that agree in a whole band of coordinates are cand
 Links are checked exactly on the texts. A group of thousands of copies would need
 millions of pairs, so in each band every member is compared with one leader only: the
 member that shares most bands with others, which is the text the copies come from. Bands
-whose members are not yet in one class get further leaders until no link is found.
+whose members are not yet in one class get further leaders until no link is found. What
+is left are documents that resemble each other without being copies, as those made from
+one template, and perhaps a few copies among them. Similar sets share one of their rarest
+shingles, so every pair left that does is compared, and no other can be similar enough.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,6 +154,50 @@ def jaccard(left, right):
     return pd.Series(out)
 
 
+def pairs_left(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Every pair of nodes in different classes that can reach ``similarity``: node, leader.
+
+    ``nodes`` has node and class. Sets are ordered by how many nodes hold a shingle, those
+    held within one class first. If two sets are similar enough, the first shingles of the
+    smaller one (leader) and of the larger one (node) have one in common.
+    """
+    def cut(batches):
+        for batch in batches:
+            sets = [shingles(text).astype(np.int64) for text in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                ["node", "class", "size", "shingles"])
+
+    held = (nodes.join(texts, "node").select("node", "class", "text")
+            .mapInArrow(cut, "node binary, class binary, size long, shingles array<long>")
+            .select("node", "class", "size", F.explode("shingles").alias("shingle")))
+    across = (held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+              .where("low != high").select("shingle", "n"))
+
+    def first(share: float) -> Column:
+        return F.floor(share * F.col("size") + 1e-6) + 1 - (F.col("size") - F.size("common"))
+
+    ordered = (held.join(across, "shingle").groupBy("node", "class", "size")
+               .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+               .withColumn("leading", first((1 - similarity) / (1 + similarity)))
+               .withColumn("common", F.slice("common", F.lit(1), F.greatest(first(1 - similarity), F.lit(0)).cast("int"))))
+    rare = stored(ordered.select("node", "class", "size", "leading", F.posexplode("common").alias("at", "of"))
+                  .select("node", "class", "size", F.col("of.shingle").alias("shingle"), (F.col("at") < F.col("leading")).alias("leads")),
+                  "near-rare")
+    # One of two classes is not the shingle's largest, so members of that one never meet each other.
+    largest = (rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+               .agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes")).where("classes > 1")
+               .select("shingle", F.col("top.class").alias("largest")))
+    rare = rare.join(largest, "shingle").withColumn("main", F.col("class") == F.col("largest"))
+    leaders = rare.where("leads").select("shingle", "main", F.col("node").alias("leader"), F.col("class").alias("lead_class"),
+                                         F.col("size").alias("lead_size"))
+    facing = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    return (rare.select("shingle", "node", "class", "size", F.explode(facing).alias("main")).join(leaders, ["shingle", "main"])
+            .where((F.col("class") != F.col("lead_class")) & (F.col("lead_size") <= F.col("size"))
+                   & (F.col("lead_size") + 1e-6 >= similarity * F.col("size")))
+            .select("node", "leader").distinct())
+
+
 def near_duplicate_links(docs: DataFrame, signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class (smallest node) of every node that has a link: node, component."""
     nodes = signed.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "bands")).alias("first"))
@@ -167,6 +214,13 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame, similarity: float =
                    .select("node", "text").dropDuplicates(["node"]), "near-texts")
     classes = nodes.select("node", F.col("node").alias("component")).limit(0)
     links = led = None
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = (pairs.join(texts, "node")
+                    .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("lead_text")), "leader")
+                    .select("node", "leader", jaccard("text", "lead_text").alias("similarity")))
+        return stored(compared.where(F.col("similarity") >= similarity).select("node", "leader"), "near-links")
+
     while True:
         placed = (members.join(classes, "node", "left")
                   .withColumn("class", F.coalesce("component", "node")).drop("component"))
@@ -179,14 +233,16 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame, similarity: float =
         pairs = (running.join(leaders.withColumnRenamed("node", "leader"), "band").where("class != lead_class")
                  .select("node", "leader").distinct())
         led = leaders.select("band", "node") if led is None else led.unionByName(leaders.select("band", "node"))
-        compared = (pairs.join(texts, "node")
-                    .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("lead_text")), "leader")
-                    .select("node", "leader", jaccard("text", "lead_text").alias("similarity")))
-        new = stored(compared.where(F.col("similarity") >= similarity).select("node", "leader"), "near-links")
-        if new.isEmpty():
-            return classes
+        new = similar(pairs)
+        last = new.isEmpty()
+        if last:
+            new = similar(pairs_left(running.select("node", "class").distinct(), texts, similarity))
+            if new.isEmpty():
+                return classes
         links = new if links is None else links.unionByName(new)
         classes = stored(connected_components(links, "node", "leader"), "near-classes")
+        if last:
+            return classes
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
