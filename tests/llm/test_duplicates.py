@@ -95,6 +95,17 @@ def test_byte_strings_match_brute_force(spark, seed, width, gram):
     assert found == expected
 
 
+def test_lines_repeated_within_one_document_only_are_removed(spark):
+    """Lines as long as a window is wide without its anchor, so that each window holds its anchor once."""
+    draw = random.Random(12)
+    line = " ".join(words(draw, 24)) + "\n"
+    found = drop_repeated_passages(documents(spark, [line * 3, " ".join(words(draw, 90))])).collect()
+    assert {(r.doc_id, r.n_words, r.n_removed) for r in found} == {(0, 72, 72), (1, 90, 0)}
+    line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=136)) + "\n"
+    found = drop_repeated_strings(documents(spark, [line * 3, " ".join(words(draw, 90))])).collect()
+    assert {(r.doc_id, r.n_removed) for r in found} == {(0, 411), (1, 0)}
+
+
 def test_anchors_with_many_surroundings_are_compared_across_buckets(spark):
     """One phrase in many settings, some of which agree, dealt to buckets of a few blocks each."""
     draw = random.Random(7)

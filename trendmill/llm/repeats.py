@@ -31,8 +31,9 @@ RANGES = "array<struct<first:long,last:long>>"
 def anchored_blocks(values: np.ndarray, width: int, gram: int):
     """Start, number of windows, anchor, content hash and loop mark of each block.
 
-    A block is marked when its anchor gram occurs in one window twice: then windows
-    within the block may equal each other, as in text that repeats a short pattern.
+    A block is marked when its anchor gram occurs in it twice, be it in one window or in
+    different ones: then windows within the block may equal each other, as in text that
+    repeats a pattern.
     """
     for base in range(0, max(1, len(values) - width + 1), STRETCH):
         part = values[base:base + STRETCH + width - 1]
@@ -46,6 +47,7 @@ def anchored_blocks(values: np.ndarray, width: int, gram: int):
         last = sliding_min(high | (places ^ ((np.uint64(1) << POSITION_BITS) - np.uint64(1))), span)
         anchors = first >> POSITION_BITS
         twice = ((first ^ last) & ((np.uint64(1) << POSITION_BITS) - np.uint64(1))) != (np.uint64(1) << POSITION_BITS) - np.uint64(1)
+        twice[1:] |= (anchors[1:] == anchors[:-1]) & (first[1:] != first[:-1])
         starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
         ends = np.append(starts[1:], len(anchors))
         yield (starts + base, ends - starts, anchors[starts], range_hashes(part, starts, ends + width - 1),
