@@ -63,6 +63,19 @@ def test_pages_are_read_along_the_paths_of_their_host(spark):
     assert extract_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("opened, closed", [
+    ('<div class="content with-sidebar">', "</div>"), ('<div id="page" class="has-sidebar">', "</div>"),
+    ('<main class="no-ads">', "</main>"), ('<article class="post comments-open">', "</article>"),
+    ('<div class="layout right-sidebar">', "</div>")])
+def test_layout_classes_do_not_hide_the_article(spark, opened, closed):
+    """Made-up pages whose article stands in an element named after what is beside it."""
+    prose = "Some words of prose. " * 30
+    html = (f'<body><div class="site-nav"><p>Start</p></div>{opened}<h1>Title</h1><p>{prose}</p><div class="ad-slot"><p>Buy!</p></div>'
+            f'<div class="post-comments"><p>First!</p></div>{closed}<div class="left-sidebar"><p>More</p></div></body>')
+    table = spark.createDataFrame([(1, "https://news.example/1", html)], "page_id long, url string, html string")
+    assert extract_text(table).first().text == f"Title {prose.strip()}"
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").dropna().distinct()

@@ -28,7 +28,8 @@ INNER_SHARE = 0.7
 # Elements whose content is never text of the page.
 RAW = "script style noscript template iframe object svg textarea select button title".split()
 
-# Elements beside the article, and words in class, id or role that mark such parts.
+# Elements beside the article, and words in class, id or role that mark such parts. Longer
+# names that begin or end with one may also say what a layout has: has-sidebar is no sidebar.
 BESIDE = set("nav footer aside form menu dialog head".split())
 BESIDE_WORDS = set("""
 ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
@@ -36,6 +37,12 @@ form login masthead menu modal nav navbar navigation newsletter notice notificat
 replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget complementary
 contentinfo
 """.split())
+LAYOUT_WORDS = set("has have with no not without is".split())
+
+# A part with such a longer name is kept if it holds more than this share of the page's
+# prose, and one of these elements if the page has any. Long comments do not.
+MAIN_SHARE = 0.5
+MAIN_PARTS = ("article", "main", "h1")
 
 CONTAINERS = set("html body main article section div center table tbody tr td".split())
 BLOCKS = CONTAINERS | BESIDE | set("""
@@ -61,10 +68,10 @@ NAME_WORDS = re.compile(r"[a-z]+")
 class Element:
     """A block element: its generalised path, text pieces in page order and prose."""
 
-    __slots__ = ("tag", "path", "beside", "inner", "parts", "prose")
+    __slots__ = ("tag", "path", "beside", "doubtful", "inner", "parts", "prose")
 
-    def __init__(self, tag: str, path: str, beside: bool):
-        self.tag, self.path, self.beside = tag, path, beside
+    def __init__(self, tag: str, path: str, beside: bool, doubtful: bool = False):
+        self.tag, self.path, self.beside, self.doubtful = tag, path, beside, doubtful
         self.inner: list[Element] = []
         self.parts: list[str | Element] = []
         self.prose = 0
@@ -72,19 +79,37 @@ class Element:
 
 def _open(tag: str, attributes: str, parent: Element) -> Element:
     named = {key.lower(): value.strip("\"'").lower() for key, value in ATTRIBUTE.findall(attributes)}
-    words = {word for value in named.values() for word in NAME_WORDS.findall(value)}
+    names = [words for value in named.values() for name in value.split() if (words := NAME_WORDS.findall(name))]
     # A header inside an article holds its title; any other one is the page's.
-    page_header = (tag == "header" or "header" in words) and "/article" not in parent.path
-    beside = tag in BESIDE or tag not in ("html", "body", "article") and (page_header or bool(words & BESIDE_WORDS))
-    beside = beside or tag == "article" and bool(words & BESIDE_WORDS)
+    marks = BESIDE_WORDS if "/article" in parent.path else BESIDE_WORDS | {"header"}
+    beside = tag in BESIDE or tag == "header" and "header" in marks
+    doubtful = False
+    if not beside and tag not in ("html", "body", "main"):
+        beside = any(len(words) == 1 and words[0] in (BESIDE_WORDS if tag == "article" else marks) for words in names)
+        doubtful = not beside and tag != "article" and any(
+            words[0] not in LAYOUT_WORDS and (words[0] in marks or words[-1] in marks) for words in names)
     classes = "".join(f".{re.sub('[0-9]+', '', name)}" for name in sorted(named.get("class", "").split()))
-    return Element(tag, f"{parent.path}/{tag}{classes}", beside)
+    return Element(tag, f"{parent.path}/{tag}{classes}", beside, doubtful)
+
+
+def _settle(elements: list[Element]) -> None:
+    """Decide which doubtful elements (outer ones first in the list) are beside the article."""
+    held: dict[int, tuple[int, int]] = {}
+    for one in reversed(elements):
+        inner = [] if one.beside else [held[id(e)] for e in one.inner]
+        held[id(one)] = (0, 0) if one.beside else (
+            one.prose + sum(chars for chars, _ in inner), (one.tag in MAIN_PARTS) + sum(parts for _, parts in inner))
+    all_chars, all_parts = held[id(elements[0])]
+    for one in elements:
+        if one.doubtful:
+            chars, parts = held[id(one)]
+            one.beside = chars <= MAIN_SHARE * all_chars or bool(all_parts and not parts)
 
 
 def parse(html: str) -> Element:
     """The page's block elements as a tree; broken markup is read as browsers would."""
     root = Element("", "", False)
-    stack, links = [root], 0
+    stack, links, elements = [root], 0, [root]
     for token in TOKEN.finditer(html):
         text, tag = token["text"], token["tag"]
         if text:
@@ -114,6 +139,9 @@ def parse(html: str) -> Element:
         stack[-1].inner.append(element)
         stack[-1].parts.append(element)
         stack.append(element)
+        elements.append(element)
+    if any(one.doubtful for one in elements):
+        _settle(elements)
     return root
 
 
