@@ -190,7 +190,9 @@ def _diagnosed(rows: DataFrame) -> DataFrame:
                                               "audit": pa.array([a for _, a in found], pa.string())})
 
     outlines = stored(outline(rows), "conversation-outlines")
-    edits = stored(outlines.select("shape").distinct().mapInArrow(parsed, "shape string, cost long, audit string"), "conversation-edits")
+    # Shapes are few bytes but much work, so they are dealt to as many tasks as a shuffle has.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edits = stored(outlines.select("shape").distinct().repartition(tasks).mapInArrow(parsed, "shape string, cost long, audit string"), "conversation-edits")
     return stored(outlines.join(edits, "shape").drop("shape"), "conversation-faults")
 
 
