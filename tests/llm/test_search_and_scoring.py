@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, with_clashing_columns
 from trendmill.llm.html_text import extract_text
 from trendmill.llm.language_id import document_languages, identify, learn_profiles
-from trendmill.llm.toxicity import drop_toxic, score_documents
+from trendmill.llm.toxicity import backoff_counts, count_grams, drop_toxic, log_ratios, packed, score_documents, word_scores
 from trendmill.llm.vector_search import nearest, quantized
 
 
@@ -77,15 +78,46 @@ def test_layout_classes_do_not_hide_the_article(spark, opened, closed):
 
 
 def test_toxicity_on_held_out_documents(spark, data_dir):
+    """Most toxic documents are found, and false alarms do not grow with the length of a text."""
     root = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").dropna().distinct()
-    rows = score_documents(spark, root).where("held_out").join(labels, "doc_id").collect()
+    docs = spark.read.parquet(f"{root}/documents.parquet").selectExpr("doc_id", "size(split(trim(text), '[ \\n]+')) as n_words")
+    rows = score_documents(spark, root).where("held_out").join(labels, "doc_id").join(docs, "doc_id").collect()
     toxic = [r.predicted for r in rows if r.toxic]
-    clean = [r.predicted for r in rows if not r.toxic]
-    assert len(toxic) > 20 and sum(toxic) / len(toxic) >= 0.8 and sum(clean) / len(clean) <= 0.05
+    assert len(toxic) > 20 and sum(toxic) / len(toxic) >= 0.9
+    for least, most in ((0, 50), (50, 200), (200, 1000), (1000, 10**9)):
+        clean = [r.predicted for r in rows if not r.toxic and least < r.n_words <= most]
+        assert len(clean) > 50 and sum(clean) / len(clean) <= 0.03
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_log_ratios_equal_kneser_ney_probabilities(spark):
+    """Both models computed letter by letter from counts in dictionaries."""
+    draw = random.Random(9)
+    texts = [(" ".join("".join(draw.choices("abc", k=draw.randrange(1, 7))) for _ in range(6)), n % 3 == 0) for n in range(30)]
+    counts, follows = (defaultdict(Counter), defaultdict(Counter)), defaultdict(Counter)
+    vocabulary = {word for text, _ in texts for word in text.split()}
+    for text, toxic in texts:
+        for word in set(text.split()):
+            for at, letter in enumerate(word + ".", 1):
+                counts[toxic]["^" + word[:at - 1]][letter] += 1
+    for word in vocabulary:
+        for at, letter in enumerate(word + ".", 1):
+            follows[("^" + word)[max(0, at - 4):at]][letter] += 1
+
+    def probability(toxic, context, letter):
+        seen, short = counts[toxic].get(context, Counter()), follows[context[-4:]]
+        shared = short[letter] / short.total()
+        return shared if not seen else max(seen[letter] - 0.75, 0) / seen.total() + 0.75 * len(seen) / seen.total() * shared
+
+    expected = {word: sum(np.log(probability(True, "^" + word[:at], letter) / probability(False, "^" + word[:at], letter))
+                          for at, letter in enumerate(word + ".")) for word in vocabulary}
+    docs = documents(spark, [text for text, _ in texts])
+    grams = count_grams(spark.createDataFrame(texts, "text string, toxic boolean"))
+    found = word_scores(sorted(vocabulary), packed(log_ratios(grams, backoff_counts(docs))))
+    assert found == pytest.approx([expected[word] for word in sorted(vocabulary)], abs=0.05)
+
+
 def test_toxicity_of_odd_rows(spark):
     """Made-up texts: a nonsense word stands for abuse."""
     draw = random.Random(5)

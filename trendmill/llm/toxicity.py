@@ -2,16 +2,21 @@
 
 Both models spell words letter by letter: one learns from texts labelled toxic, one from
 ordinary texts. What either has rarely or never seen is smoothed through backoff counts
-that they share, so it tells little about the class. A text is as toxic as its worst
-word, by how much likelier the toxic model finds it. Words are scored one at a time, so
-long texts do not dilute a slur and the length of a text does not add up.
+that they share, taken from the words of all documents, so it tells little about the class.
+
+Toxic writing is ordinary writing with a toxic word now and then. The log-likelihood of a
+text as toxic therefore lets each word come from either model, and is compared with its
+log-likelihood as ordinary. The difference is divided by the number of words: a long text
+scores no higher than a short one that is as toxic.
 """
 
 from __future__ import annotations
 
 from collections import Counter, namedtuple
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +29,8 @@ from trendmill.llm.storage import read_corpus, stored
 CONTEXT, BACKOFF_CONTEXT = 12, 4
 DISCOUNT = 0.75
 
-# Texts that must hold a letter in context for the models to know it; rarer ones are left to the backoff.
-KNOWN_FROM = 2
+# How often a toxic text is taken to use a word of the toxic model.
+TOXIC_WORDS = 0.003
 
 # Labelled documents the classifier learns from, at most. They are drawn by hash.
 TRAINING_DOCUMENTS = 50_000
@@ -34,10 +39,27 @@ TRAINING_DOCUMENTS = 50_000
 THRESHOLD = 0.7
 
 # Distinct words whose scores a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+
+# Characters of a text that are split into words at once.
+STRETCH = 1 << 20
+
+# A table entry is one number: the upper bits of a key, and below them its value in steps.
+VALUE_BITS, VALUE_STEPS = 16, 256
 
 Grams = namedtuple("Grams", "word gram context backoff backoff_context")
-Model = namedtuple("Model", "keys values slope middle")
+Model = namedtuple("Model", "table slope middle")
+
+
+def words_of(text: str | None):
+    """Lists of lower-cased words that make up a text."""
+    start, text = 0, text or ""
+    while start < len(text):
+        end = start + STRETCH
+        while end < len(text) and not text[end].isspace():
+            end += 1
+        yield text[start:end].lower().split()
+        start = end
 
 
 def spell(words: list[str]) -> Grams:
@@ -64,7 +86,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             counts: tuple[Counter, Counter] = Counter(), Counter()
             for text, toxic in zip(*(column.to_pylist() for column in batch.columns)):
-                counts[toxic].update(set(text.lower().split()))
+                counts[toxic].update({word for words in words_of(text) for word in words})
             words = list(counts[0].keys() | counts[1].keys())
             yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()),
                                               "ordinary": pa.array([counts[0][w] for w in words], pa.int64()),
@@ -89,7 +111,30 @@ def count_grams(labelled: DataFrame) -> DataFrame:
             .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
 
-def log_ratios(grams: DataFrame) -> DataFrame:
+def backoff_counts(docs: DataFrame) -> DataFrame:
+    """In how many places of distinct words each letter follows a short context: backoff, backoff_context, kinds.
+
+    The words are those of all documents, labelled or not.
+    """
+    def distinct_words(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"word": pa.array(
+                list({word for text in batch.column(0).to_pylist() for words in words_of(text) for word in words}), pa.string())})
+
+    def count(batches):
+        for batch in batches:
+            if batch.num_rows:
+                grams = spell(batch.column(0).to_pylist())
+                backoff, first, kinds = np.unique(grams.backoff, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"backoff": pa.array(backoff.astype(np.int64)), "kinds": pa.array(kinds),
+                                                  "backoff_context": pa.array(grams.backoff_context[first].astype(np.int64))})
+
+    words = docs.select(F.col("text").cast("string")).mapInArrow(distinct_words, "word string").distinct()
+    return (words.mapInArrow(count, "backoff long, kinds long, backoff_context long")
+            .groupBy("backoff", "backoff_context").agg(F.sum("kinds").alias("kinds")))
+
+
+def log_ratios(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
     """What each letter in context says for the toxic model: key, value.
 
     The value is the difference of the two models' log-probabilities. A context also has
@@ -108,88 +153,102 @@ def log_ratios(grams: DataFrame) -> DataFrame:
         return seen + backed_off(label) * F.col("shared")
 
     contexts = grams.groupBy("context").agg(*known("toxic"), *known("ordinary"))
-    after = grams.groupBy("backoff_context").agg(F.count("*").alias("kinds_after"))
-    continued = grams.groupBy("backoff").agg(F.count("*").alias("kinds"))
-    shared = (F.col("kinds") + 0.02) / (F.col("kinds_after") + 1)
-    by_gram = (grams.where(F.col("toxic") + F.col("ordinary") >= KNOWN_FROM).join(contexts, "context").join(after, "backoff_context").join(continued, "backoff")
-               .withColumn("shared", shared)
+    after = backoffs.groupBy("backoff_context").agg(F.sum("kinds").alias("kinds_after"))
+    shared = backoffs.join(after, "backoff_context").select("backoff", (F.col("kinds") / F.col("kinds_after")).alias("shared"))
+    by_gram = (grams.join(contexts, "context").join(shared, "backoff")
                .select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("value")))
-    by_context = contexts.where(F.col("toxic_all") + F.col("ordinary_all") >= KNOWN_FROM).select(F.bitwise_not("context").alias("key"), F.log(backed_off("toxic") / backed_off("ordinary")).alias("value"))
+    by_context = contexts.select(F.bitwise_not("context").alias("key"), F.log(backed_off("toxic") / backed_off("ordinary")).alias("value"))
     return by_gram.unionByName(by_context)
 
 
-def word_scores(words: list[str], keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+def packed(ratios: DataFrame) -> np.ndarray:
+    """The table of log ratios as sorted numbers, 8 bytes for each entry."""
+    low = (1 << VALUE_BITS) - 1
+    steps = F.round(F.greatest(F.least(F.col("value"), F.lit(100.0)), F.lit(-100.0)) * VALUE_STEPS).cast("long")
+    entries = ratios.select(F.col("key").bitwiseAND(~low).bitwiseOR(steps.bitwiseAND(low)).alias("entry")).toArrow()
+    table = entries["entry"].to_numpy().view(np.uint64) if entries.num_rows else np.zeros(1, dtype=np.uint64)
+    return np.sort(table)
+
+
+def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
     """How much likelier the toxic model finds each word, as a log ratio."""
     grams = spell(words)
+    high = np.uint64((1 << 64) - (1 << VALUE_BITS))
 
     def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return keys[at] == wanted, values[at]
+        wanted = wanted & high
+        found = table[np.minimum(np.searchsorted(table, wanted), len(table) - 1)]
+        return (found & high) == wanted, (found & ~high).astype(np.uint16).view(np.int16) / VALUE_STEPS
 
     known, score = look_up(grams.gram)
     unseen = ~known
     of_context, fallback = look_up(~grams.context[unseen])
-    score = score.astype(np.float64)
     score[unseen] = np.where(of_context, fallback, 0.0)
     return np.bincount(grams.word, score, len(words))
 
 
-def worst_word(model):
-    """A function of a text column: the highest word score of each text (without words: 0)."""
-    @F.pandas_udf(T.DoubleType())
-    def score(texts):
-        import pandas as pd
-
-        known = WordMemory(model.value)
-        return pd.Series([known.worst(text) for text in texts], dtype="float64")
+class TextScorer:
+    """Scores texts by one table and remembers what their words say."""
 
-    return score
+    def __init__(self, table: np.ndarray):
+        self.table, self.known = table, {}
 
+    def score(self, text: str | None) -> float:
+        """Log of the mean gain in log-likelihood per word; more is more toxic.
 
-class WordMemory:
-    """Word scores of one model, each computed once while it is remembered."""
-
-    def __init__(self, model: Model):
-        self.model, self.known = model, {}
-
-    def worst(self, text: str | None) -> float:
-        words = set((text or "").lower().split())
-        if not words:
-            return 0.0
-        new = [word for word in words if word not in self.known]
-        if new:
-            if len(self.known) > REMEMBERED_WORDS:
+        The gain is counted from what a word adds that only the ordinary model knows.
+        """
+        total, n = 0.0, 0
+        for words in words_of(text):
+            new = set(words) - self.known.keys()
+            if new and len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = list(words)
-            self.known.update(zip(new, word_scores(new, self.model.keys, self.model.values).tolist()))
-        return max(map(self.known.__getitem__, words))
+                new = set(words)
+            if new:
+                new = list(new)
+                odds = np.exp(np.clip(word_scores(new, self.table), -50, 50))
+                self.known.update(zip(new, np.log1p(odds * TOXIC_WORDS / (1 - TOXIC_WORDS)).tolist()))
+            total += sum(map(self.known.__getitem__, words))
+            n += len(words)
+        return float(np.log(total / max(n, 1) + 1e-3))
+
+
+def text_scores(model):
+    """A function of a text column: the score of each text, before calibration."""
+    @F.pandas_udf(T.DoubleType())
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = TextScorer(model.value.table)
+        for texts in batches:
+            yield pd.Series([scorer.score(text) for text in texts], dtype="float64")
+
+    return score
 
 
 def calibrate(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve from word scores to probabilities.
+    """Slope and middle of a logistic curve that reaches the threshold where the classes part.
 
-    Weighs both classes alike and damps the slope, so it is finite when a score parts
-    the classes cleanly. Without both classes the curve is flat below any threshold.
+    That is the cut with the best recall less twice the false positives, as most documents are
+    clean; of equal cuts, the middle one.
+    Without both classes the curve is flat below any threshold.
     """
     if toxic.all() or not toxic.any():
         return 0.0, 0.0
-    weight = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(toxic)
-    centre = (np.median(scores[toxic]) + np.median(scores[~toxic])) / 2
-    inputs = np.stack([scores - centre, np.ones(len(scores))])
-    line = np.zeros(2)
-    for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(line @ inputs, -30, 30)))
-        slope = inputs @ (weight * (toxic - chance)) - 1e-4 * line
-        bend = (inputs * weight * chance * (1 - chance)) @ inputs.T + 1e-4 * np.eye(2)
-        line = line + np.linalg.solve(bend, slope)
-    return float(line[0]), float(centre - line[1] / line[0]) if line[0] else 0.0
+    order = np.argsort(scores)
+    scores, toxic = scores[order], toxic[order]
+    # What lies above each gap between neighbouring scores.
+    caught, alarms = (np.cumsum(kind[::-1])[::-1][1:] / kind.sum() for kind in (toxic, ~toxic))
+    gain = np.where(scores[1:] > scores[:-1], caught - 2 * alarms, -2.0)
+    best = np.flatnonzero(gain >= gain.max() - 1e-9)
+    cut = (scores[best[0]] + scores[best[-1] + 1]) / 2
+    slope = 4 / max(np.median(scores[toxic]) - np.median(scores[~toxic]), 0.1)
+    return float(slope), float(cut - np.log(THRESHOLD / (1 - THRESHOLD)) / slope)
 
 
 def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS):
     """Learn to score texts from ``labels`` (doc_id, toxic): a broadcast Model.
 
     At most ``training_documents`` labelled documents are used, drawn by a hash of their
-    id; the rest of the corpus is not read for training. Rows with a null id or label are
+    id; the shared backoff is counted over all documents. Rows with a null id or label are
     ignored. Copies of one text count once. A fifth of the sample only calibrates.
     """
     spark = docs.sparkSession
@@ -200,13 +259,9 @@ def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_D
              .dropDuplicates(["text"]).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5))))
     texts = stored(texts, "toxicity-sample")
     grams = stored(count_grams(texts.where("part > 0")), "toxicity-grams")
-    table = log_ratios(grams).toArrow()
-    keys, values = table["key"].to_numpy().astype(np.uint64), table["value"].to_numpy().astype(np.float32)
-    if not len(keys):
-        keys, values = np.zeros(1, dtype=np.uint64), np.zeros(1, dtype=np.float32)
-    order = np.argsort(keys)
-    model = Model(keys[order], values[order], 0.0, 0.0)
-    scored = texts.where("part = 0").select(worst_word(spark.sparkContext.broadcast(model))("text").alias("score"), "toxic").toPandas()
+    backoffs = stored(backoff_counts(docs), "toxicity-backoff")
+    model = Model(packed(log_ratios(grams, backoffs)), 0.0, 0.0)
+    scored = texts.where("part = 0").select(text_scores(spark.sparkContext.broadcast(model))("text").alias("score"), "toxic").toPandas()
     slope, middle = calibrate(scored["score"].to_numpy(float), scored["toxic"].to_numpy(bool))
     return spark.sparkContext.broadcast(model._replace(slope=slope, middle=middle))
 
@@ -214,7 +269,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_D
 def toxicity(text: Column, model) -> Column:
     """Score of a text between 0 and 1; null and empty texts score as texts without toxic words."""
     slope, middle = model.value.slope, model.value.middle
-    return 1 / (1 + F.exp(-F.lit(slope) * (worst_word(model)(text) - F.lit(middle))))
+    return 1 / (1 + F.exp(-F.lit(slope) * (text_scores(model)(text) - F.lit(middle))))
 
 
 def is_held_out(doc_id: Column) -> Column:
