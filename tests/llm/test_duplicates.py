@@ -114,10 +114,22 @@ def test_anchors_with_many_surroundings_are_compared_across_buckets(spark):
     texts = [f"{' '.join(words(draw, 8))} {phrase} {draw.choice(ends)} {' '.join(words(draw, 5))}" for _ in range(60)]
     seen = window_counts([t.encode() for t in texts], 50)
     expected = {n: bytes(uncovered(t.encode(), seen, 50)[0]) for n, t in enumerate(texts)}
-    found = {r.doc_id: bytes(r.content) for r in drop_repeated_strings(documents(spark, texts), 50, 20, anchor_blocks=3).collect()}
+    found = {r.doc_id: bytes(r.content) for r in drop_repeated_strings(documents(spark, texts), 50, 20, bucket_bytes=200).collect()}
     assert found == expected
 
 
+def test_very_long_texts_are_cut_and_compared_whole(spark):
+    """Longer than what is hashed or sorted at once: a loop, and a text that stands twice with one byte changed."""
+    draw = random.Random(15)
+    long = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=700_000))
+    at = 400_000
+    docs = documents(spark, ["xy " * 400_000, long, long[:at] + "#" + long[at + 1:], "short"])
+    found = {r.doc_id: (r.n_bytes, r.n_removed) for r in drop_repeated_strings(docs).collect()}
+    assert found == {0: (1_200_000, 1_200_000), 1: (700_000, 699_999), 2: (700_000, 699_999), 3: (5, 0)}
+    found = {r.doc_id: (r.n_words, r.n_words - r.n_removed) for r in drop_repeated_passages(docs).collect()}
+    assert found[0] == (400_000, 0) and found[1][0] == len(WORD.findall(long)) and 0 < found[1][1] + found[2][1] <= 4
+
+
 def shingle_set(text):
     units = WORD.findall(text or "")
     return frozenset(tuple(units[n:n + 5]) for n in range(max(1, len(units) - 4))) if units else frozenset()

@@ -5,8 +5,9 @@ two suffixes agree in their first 200 bytes, the string they begin with is repea
 Suffixes that lead with bytes seen nowhere else are set aside first. The others are
 dealt to buckets by sampled range splitters over a hash of the 64 bytes that anchor
 them, so strings that agree share a bucket. Each bucket sorts its suffixes by multikey
-quicksort and marks neighbours that agree. Anchors with very many surroundings are
-spread over several buckets, which are then compared with each other.
+quicksort and marks neighbours that agree. Anchors with very many or very long surroundings
+are spread over several buckets, which are then compared with each other. A bucket has a
+bounded number of bytes, and so has what a task sorts at once.
 """
 
 from __future__ import annotations
@@ -16,17 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.llm.repeats import RANGES, as_ranges, block_index, covered, shared_blocks, with_places, with_repeats
+from trendmill.llm.repeats import RANGES, as_ranges, block_index, covered, pieces_of_blocks, shared_blocks, with_places, with_repeats
 from trendmill.llm.rolling import BYTE_VALUES, range_hashes
 from trendmill.llm.storage import read_corpus, stored
 
 STRING_BYTES, ANCHOR_BYTES = 200, 64
 
-# Distinct blocks of one anchor that a bucket takes; more are dealt to further buckets.
-ANCHOR_BLOCKS = 4_000
+# Bytes around one anchor that a bucket takes; more are dealt to further buckets.
+BUCKET_BYTES = 256 << 10
 
-# Bytes whose suffixes are sorted together.
-SORTED_BYTES = 4 << 20
+# Bytes whose suffixes are sorted together. Sorting takes about 100 times as much memory.
+SORTED_BYTES = 512 << 10
 
 SORTED = f"anchor long, block long, ranges {RANGES}, others array<struct<window:long,offset:long,found:boolean>>"
 
@@ -66,45 +67,54 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.
 
 
 def excerpts(docs: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
-    """The bytes of each block: anchor, block, n, kinds, content."""
+    """The bytes of each piece of a block: anchor, block, n, span, offset, content."""
     def cut(batches):
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for text, places in zip(*(column.to_pylist() for column in batch.columns)):
                 data = (text or "").encode("utf-8", "surrogatepass")
-                rows += [(p["anchor"], p["block"], p["n"], p["kinds"], data[p["start"]:p["start"] + p["windows"] + width - 1])
-                         for p in places]
+                for p in places:
+                    content = data[p["start"]:p["start"] + p["windows"] + width - 1]
+                    rows.append((p["anchor"], p["block"], p["n"], p["span"], p["offset"], content))
+                    size += len(content)
+                    if size >= 4 * SORTED_BYTES:
+                        yield _record_batch(rows)
+                        rows, size = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*rows), (*[pa.int64()] * 4, pa.binary()))],
-                    ["anchor", "block", "n", "kinds", "content"])
+                yield _record_batch(rows)
+
+    return with_places(docs, blocks).mapInArrow(cut, "anchor long, block long, n long, span long, offset long, content binary")
+
 
-    return with_places(docs, blocks).mapInArrow(cut, "anchor long, block long, n long, kinds long, content binary")
+def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (*[pa.int64()] * 5, pa.binary()))],
+                                      ["anchor", "block", "n", "span", "offset", "content"])
 
 
-def _sort_bucket(rows: list[tuple], width: int, anchor_blocks: int) -> pa.RecordBatch:
-    """Repeated strings of each block (ranges), and what other buckets must know (others)."""
-    lengths = np.array([len(row[4]) for row in rows])
-    data = np.frombuffer(b"".join(row[4] for row in rows), dtype=np.uint8)
+def _sort_bucket(rows: list[tuple], width: int, bucket_bytes: int) -> pa.RecordBatch:
+    """Repeated strings of each piece of a block (ranges), and what other buckets must know (others)."""
+    _, _, n, span, begin, contents = zip(*rows)
+    lengths = np.array([len(content) for content in contents])
+    data = np.frombuffer(b"".join(contents), dtype=np.uint8)
     windows = lengths - width + 1
     first = np.cumsum(windows) - windows
     owner = np.repeat(np.arange(len(rows)), windows)
-    offset = np.arange(len(owner)) - first[owner]
-    starts = (np.cumsum(lengths) - lengths)[owner] + offset
+    starts = (np.cumsum(lengths) - lengths - first)[owner] + np.arange(len(owner))
     groups, sizes = sort_suffixes(data, starts, width)
-    repeated = (sizes > 1) | (np.array([row[2] for row in rows])[owner] > 1)
-    spread = np.array([row[3] > anchor_blocks for row in rows])
+    repeated = (sizes > 1) | (np.array(n)[owner] > 1)
+    # One suffix of each group speaks for all.
+    speaks = groups < 0
+    speaks[_leaders(groups)] = True
     found, others = [], []
-    for n in range(len(rows)):
-        own = slice(first[n], first[n] + windows[n])
-        found.append(as_ranges(np.flatnonzero(repeated[own])))
+    for row in range(len(rows)):
+        own = slice(first[row], first[row] + windows[row])
+        found.append(as_ranges(np.flatnonzero(repeated[own]) + begin[row]))
         others.append(None)
-        if spread[n]:
-            # One suffix of each group speaks for all.
-            group = groups[own]
-            speaks = np.flatnonzero((group < 0) | (np.isin(np.arange(own.start, own.stop), _leaders(groups))))
-            hashes = range_hashes(BYTE_VALUES[data], starts[own][speaks], starts[own][speaks] + width).astype(np.int64)
-            others[-1] = [{"window": int(h), "offset": int(o), "found": bool(r)} for h, o, r in zip(hashes, speaks, repeated[own][speaks])]
+        if span[row] > bucket_bytes:
+            offsets = np.flatnonzero(speaks[own])
+            at = starts[own][offsets]
+            hashes = range_hashes(BYTE_VALUES[data], at, at + width).astype(np.int64)
+            others[-1] = [{"window": int(h), "offset": int(o) + begin[row], "found": bool(r)} for h, o, r in zip(hashes, offsets, repeated[own][offsets])]
     columns = [pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.int64()),
                pa.array(found, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
                pa.array(others, pa.list_(pa.struct([("window", pa.int64()), ("offset", pa.int64()), ("found", pa.bool_())])))]
@@ -118,26 +128,27 @@ def _leaders(groups: np.ndarray) -> np.ndarray:
 
 
 def repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int = ANCHOR_BYTES,
-                     anchor_blocks: int = ANCHOR_BLOCKS) -> DataFrame:
+                     bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """doc_id, text and the first bytes of repeated strings (ranges; null: none)."""
     def sort(batches):
         held, size, last = [], 0, None
         for batch in batches:
             for *row, bucket in zip(*(column.to_pylist() for column in batch.columns)):
                 if size >= SORTED_BYTES and (row[0], bucket) != last:
-                    yield _sort_bucket(held, width, anchor_blocks)
+                    yield _sort_bucket(held, width, bucket_bytes)
                     held, size = [], 0
                 held.append(tuple(row))
-                size, last = size + len(row[4]), (row[0], bucket)
+                size, last = size + len(row[-1]), (row[0], bucket)
         if held:
-            yield _sort_bucket(held, width, anchor_blocks)
+            yield _sort_bucket(held, width, bucket_bytes)
 
     shared = shared_blocks(docs, _bytes, width, gram)
-    index = stored(block_index(shared), "suffix-blocks")
+    index = stored(block_index(shared, width), "suffix-blocks")
     whole = index.where(~F.col("open")).select(
         "anchor", "block", F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("windows") - 1).alias("last"))).alias("ranges"))
-    bucket = F.pmod("block", F.ceil(F.col("kinds") / anchor_blocks))
-    dealt = (stored(excerpts(docs, index.where("open"), width), "suffixes").withColumn("bucket", bucket)
+    bucket = F.pmod(F.xxhash64("block", "offset"), F.ceil(F.col("span") / bucket_bytes))
+    pieces = pieces_of_blocks(index.where("open"), max(1, bucket_bytes // 4))
+    dealt = (stored(excerpts(docs, pieces, width), "suffixes").withColumn("bucket", bucket)
              .repartitionByRange("anchor", "bucket").sortWithinPartitions("anchor", "bucket"))
     ordered = stored(dealt.mapInArrow(sort, SORTED), "sorted-suffixes")
     spread = ordered.select("anchor", "block", F.explode("others").alias("other")).select("anchor", "block", "other.*")
@@ -149,7 +160,7 @@ def repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int = ANC
 
 
 def drop_repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int = ANCHOR_BYTES,
-                          anchor_blocks: int = ANCHOR_BLOCKS) -> DataFrame:
+                          bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every document without the bytes of strings that also start anywhere else.
 
     One row comes back per input row: doc_id, content (the bytes left), n_bytes (before),
@@ -170,7 +181,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = STRING_BYTES, gram: int
                 [ids, *(pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.binary(), *[pa.int64()] * 3)))],
                 ["doc_id", "content", "n_bytes", "n_removed", "n_spans"])
 
-    return repeated_strings(docs, width, gram, anchor_blocks).mapInArrow(
+    return repeated_strings(docs, width, gram, bucket_bytes).mapInArrow(
         remove, "doc_id long, content binary, n_bytes long, n_removed long, n_spans long")
 
 

@@ -15,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.llm.repeats import block_index, covered, shared_blocks, with_places, with_repeats
+from trendmill.llm.repeats import block_index, covered, pieces_of_blocks, shared_blocks, with_places, with_repeats
 from trendmill.llm.rolling import window_hashes, word_hashes
 from trendmill.llm.storage import read_corpus, stored
 
 # A passage is repeated from this many words on. Anchors are grams of fewer words.
 PASSAGE_WORDS, ANCHOR_WORDS = 35, 12
 
+# Windows of a block that are compared as one batch.
+BATCH_WINDOWS = 1 << 16
+
 
 def _words(text: str) -> np.ndarray:
     return word_hashes(text.encode("utf-8", "surrogatepass"))
@@ -38,15 +41,15 @@ def boundary_windows(docs: DataFrame, blocks: DataFrame, width: int) -> DataFram
                     hashes = window_hashes(words[start:start + size + width - 1], width).astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [*(pa.array([place[name]] * size, pa.int64()) for name in ("anchor", "block", "n")),
-                         pa.array(np.arange(size)), pa.array(hashes)], ["anchor", "block", "n", "offset", "window"])
+                         pa.array(np.arange(size) + place["offset"]), pa.array(hashes)], ["anchor", "block", "n", "offset", "window"])
 
-    return with_places(docs, blocks).mapInArrow(cut, "anchor long, block long, n long, offset long, window long")
+    return with_places(docs, pieces_of_blocks(blocks, BATCH_WINDOWS)).mapInArrow(cut, "anchor long, block long, n long, offset long, window long")
 
 
 def repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS, gram: int = ANCHOR_WORDS) -> DataFrame:
     """doc_id, text and the first words of repeated windows (ranges; null: none)."""
     shared = shared_blocks(docs, _words, width, gram)
-    index = stored(block_index(shared), "reference-blocks")
+    index = stored(block_index(shared, width), "reference-blocks")
     whole = index.where(~F.col("open")).select(
         "anchor", "block", F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("windows") - 1).alias("last"))).alias("ranges"))
     windows = stored(boundary_windows(docs, index.where("open"), width), "boundary-windows")

@@ -19,7 +19,7 @@ from trendmill.llm.rolling import range_hashes, sliding_min, window_hashes
 from trendmill.llm.storage import stored
 
 # Units worked on at once; a longer text is cut into overlapping stretches.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 
 # The low bits of an anchor's hash make room for a position while the minimum is taken.
 POSITION_BITS = np.uint64(20)
@@ -90,24 +90,31 @@ def shared_blocks(docs: DataFrame, values, width: int, gram: int) -> DataFrame:
     return stored(blocks.join(again.select("anchor"), "anchor"), "shared-blocks")
 
 
-def block_index(shared: DataFrame) -> DataFrame:
-    """One row per distinct block: anchor, block, n occurrences, one of its places, kinds.
+def block_index(shared: DataFrame, width: int) -> DataFrame:
+    """One row per distinct block: anchor, block, n occurrences, one of its places, span, open.
 
-    ``kinds`` counts the distinct blocks of the anchor. With only one, and no loop, all
-    its windows are repeated. Otherwise windows must be compared one by one.
+    ``span`` counts the units of all distinct blocks of the anchor. With only one block, and
+    no loop, all its windows are repeated. Otherwise (open) they must be compared one by one.
     """
     place = F.min(F.struct("doc_id", "text_hash", "start", "windows")).alias("place")
     blocks = stored(shared.groupBy("anchor", "block").agg(F.count("*").alias("n"), F.bool_or("looped").alias("looped"), place),
                     "block-index")
-    kinds = blocks.groupBy("anchor").agg(F.count("*").alias("kinds"), F.bool_or("looped").alias("loops"))
+    kinds = blocks.groupBy("anchor").agg(F.count("*").alias("kinds"), F.bool_or("looped").alias("loops"),
+                                           F.sum(F.col("place.windows") + width - 1).alias("span"))
     return blocks.drop("looped").join(kinds, "anchor").select(
-        "anchor", "block", "n", "place.*", "kinds", ((F.col("kinds") > 1) | F.col("loops")).alias("open"))
+        "anchor", "block", "n", "place.*", "span", ((F.col("kinds") > 1) | F.col("loops")).alias("open"))
+
+
+def pieces_of_blocks(blocks: DataFrame, windows: int) -> DataFrame:
+    """Blocks cut into pieces of at most ``windows`` windows; ``offset`` counts those before a piece."""
+    cut = blocks.withColumn("offset", F.explode(F.sequence(F.lit(0).cast("long"), F.col("windows") - 1, F.lit(windows).cast("long"))))
+    return cut.withColumns({"start": F.col("start") + F.col("offset"), "windows": F.least(F.lit(windows), F.col("windows") - F.col("offset"))})
 
 
 def with_places(docs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Texts (doc_id, text_hash, text) with the blocks that name them as their place."""
+    """Texts with the pieces of blocks that name them as their place."""
     of = blocks.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash")).agg(
-        F.collect_list(F.struct("anchor", "block", "n", "kinds", "start", "windows")).alias("blocks"))
+        F.collect_list(F.struct("anchor", "block", "n", "span", "offset", "start", "windows")).alias("blocks"))
     texts = keyed(docs)
     return texts.join(of, texts["doc_id"].eqNullSafe(of["of_id"]) & (texts["text_hash"] == of["of_hash"])).select("text", "blocks")
 
