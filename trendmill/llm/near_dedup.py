@@ -159,7 +159,8 @@ def pairs_left(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFra
 
     ``nodes`` has node and class. Sets are ordered by how many nodes hold a shingle, those
     held within one class first. If two sets are similar enough, the first shingles of the
-    smaller one (leader) and of the larger one (node) have one in common.
+    smaller one (leader) and of the larger one (node) have one in common, and behind the
+    first one that they share either has enough left for the rest of the overlap.
     """
     def cut(batches):
         for batch in batches:
@@ -179,22 +180,23 @@ def pairs_left(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFra
 
     ordered = (held.join(across, "shingle").groupBy("node", "class", "size")
                .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
-               .withColumn("leading", first((1 - similarity) / (1 + similarity)))
+               .withColumns({"leading": first((1 - similarity) / (1 + similarity)), "own": F.col("size") - F.size("common")})
                .withColumn("common", F.slice("common", F.lit(1), F.greatest(first(1 - similarity), F.lit(0)).cast("int"))))
-    rare = stored(ordered.select("node", "class", "size", "leading", F.posexplode("common").alias("at", "of"))
-                  .select("node", "class", "size", F.col("of.shingle").alias("shingle"), (F.col("at") < F.col("leading")).alias("leads")),
-                  "near-rare")
+    rare = stored(ordered.select("node", "class", "size", "leading", "own", F.posexplode("common").alias("at", "of"))
+                  .select("node", "class", "size", F.col("of.shingle").alias("shingle"), (F.col("at") < F.col("leading")).alias("leads"),
+                          (F.col("size") - F.col("own") - F.col("at")).alias("rest")), "near-rare")
     # One of two classes is not the shingle's largest, so members of that one never meet each other.
     largest = (rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
                .agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes")).where("classes > 1")
                .select("shingle", F.col("top.class").alias("largest")))
     rare = rare.join(largest, "shingle").withColumn("main", F.col("class") == F.col("largest"))
     leaders = rare.where("leads").select("shingle", "main", F.col("node").alias("leader"), F.col("class").alias("lead_class"),
-                                         F.col("size").alias("lead_size"))
+                                         F.col("size").alias("lead_size"), F.col("rest").alias("lead_rest"))
     facing = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    return (rare.select("shingle", "node", "class", "size", F.explode(facing).alias("main")).join(leaders, ["shingle", "main"])
+    overlap = similarity / (1 + similarity) * (F.col("size") + F.col("lead_size"))
+    return (rare.select("shingle", "node", "class", "size", "rest", F.explode(facing).alias("main")).join(leaders, ["shingle", "main"])
             .where((F.col("class") != F.col("lead_class")) & (F.col("lead_size") <= F.col("size"))
-                   & (F.col("lead_size") + 1e-6 >= similarity * F.col("size")))
+                   & (F.col("lead_size") + 1e-6 >= similarity * F.col("size")) & (F.least("rest", "lead_rest") + 1e-6 >= overlap))
             .select("node", "leader").distinct())
 
 
