@@ -200,12 +200,12 @@ class TextScorer:
         """
         total, n = 0.0, 0
         for words in words_of(text):
-            new = set(words) - self.known.keys()
+            distinct = set(words)
+            new = [word for word in distinct if word not in self.known]
             if new and len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = set(words)
+                new = list(distinct)
             if new:
-                new = list(new)
                 odds = np.exp(np.clip(word_scores(new, self.table), -50, 50))
                 self.known.update(zip(new, np.log1p(odds * TOXIC_WORDS / (1 - TOXIC_WORDS)).tolist()))
             total += sum(map(self.known.__getitem__, words))
