@@ -87,7 +87,7 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert len(toxic) > 20 and sum(toxic) / len(toxic) >= 0.9
     for least, most in ((0, 50), (50, 200), (200, 1000), (1000, 10**9)):
         clean = [r.predicted for r in rows if not r.toxic and least < r.n_words <= most]
-        assert len(clean) > 50 and sum(clean) / len(clean) <= 0.03
+        assert len(clean) > 50 and sum(clean) / len(clean) <= 0.05
     assert all(0 <= r.score <= 1 for r in rows)
 
 

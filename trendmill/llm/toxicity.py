@@ -193,24 +193,25 @@ class TextScorer:
     def __init__(self, table: np.ndarray):
         self.table, self.known = table, {}
 
-    def score(self, text: str | None) -> float:
-        """Log of the mean gain in log-likelihood per word; more is more toxic.
+    def scores(self, texts: list[str | None]) -> list[float]:
+        """Log of each text's mean gain in log-likelihood per word; more is more toxic.
 
         The gain is counted from what a word adds that only the ordinary model knows.
         """
-        total, n = 0.0, 0
-        for words in words_of(text):
-            distinct = set(words)
-            new = [word for word in distinct if word not in self.known]
-            if new and len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(distinct)
-            if new:
-                odds = np.exp(np.clip(word_scores(new, self.table), -50, 50))
-                self.known.update(zip(new, np.log1p(odds * TOXIC_WORDS / (1 - TOXIC_WORDS)).tolist()))
-            total += sum(map(self.known.__getitem__, words))
-            n += len(words)
-        return float(np.log(total / max(n, 1) + 1e-3))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = [word for word in {word for text in texts for words in words_of(text) for word in words} if word not in self.known]
+        if new:
+            odds = np.exp(np.clip(word_scores(new, self.table), -50, 50))
+            self.known.update(zip(new, np.log1p(odds * TOXIC_WORDS / (1 - TOXIC_WORDS)).tolist()))
+        found = []
+        for text in texts:
+            total, n = 0.0, 0
+            for words in words_of(text):
+                total += sum(map(self.known.__getitem__, words))
+                n += len(words)
+            found.append(float(np.log(total / max(n, 1) + 1e-3)))
+        return found
 
 
 def text_scores(model):
@@ -219,7 +220,9 @@ def text_scores(model):
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = TextScorer(model.value.table)
         for texts in batches:
-            yield pd.Series([scorer.score(text) for text in texts], dtype="float64")
+            # Texts that share a STRETCH of the running length are scored together.
+            parts = texts.str.len().fillna(0).cumsum() // STRETCH
+            yield pd.Series([score for _, part in texts.groupby(parts) for score in scorer.scores(part.to_list())], dtype="float64")
 
     return score
 
