@@ -157,3 +157,16 @@ def test_replayed_micro_batch_keeps_counts_exact(spark, sf0001):
     got = sorted(tuple(r) for r in read_hourly_counts(spark, counts_path).collect())
     want = sorted(tuple(r) for r in hourly_noun_counts(mined).collect())
     assert got and got == want
+
+
+def test_batch_of_new_items_is_written_once_when_it_runs_again(spark, sf0001):
+    from trendmill.streaming.mining import mine_micro_batch
+    t = Tables(spark, sf0001)
+    store = tempfile.mkdtemp(prefix="replay-")
+    new = t.feed_items.join(t.prior_trends.select(F.col("item_id").alias("id")), "id", "left_anti").dropDuplicates(["id"])
+    for _ in range(2):
+        mine_micro_batch(new, t, store, batch_id=3, only_new=True)
+    mined = read_trends(spark, f"{store}/trends")
+    rejects = spark.read.parquet(f"{store}/rejects")
+    assert mined.count() == mined.select("item_id").distinct().count() > 0
+    assert rejects.count() == rejects.select("item_id").distinct().count()

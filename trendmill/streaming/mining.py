@@ -1,20 +1,25 @@
 """Mining feed items as they arrive, once each, across restarts.
 
-The trend table is the stream's state. Each micro-batch drops repeated ids,
-keeps items of active feeds, removes ids that already have a trend row or a
-reject (read back from the tables, ``item_id`` only), and mines the rest with
-the batch operators. Because the anti join runs against what is already
-written, a micro-batch replayed after a failure writes nothing twice. There is
-no watermark: late items are mined like any other. The schedule plays no part;
-items of a feed switched off while they arrived need a batch run once it is on.
+The stream keeps one state entry per item id. It starts with the ids of the trend table
+and lets only the first delivery of any other id through, so a micro-batch costs what it
+brings in, however long the history has grown. There is no watermark: late items are mined
+like any other. The schedule plays no part; items of a feed switched off while they arrived
+need a batch run once it is on.
+
+Spark may run the micro-batch during which a job failed once more. Every batch leaves a note
+before it writes; a batch that finds its own note compares its items with what is already in
+the tables, so nothing is written twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from trendmill.operators.feeds import active_feeds
 from trendmill.operators.mining import mine_tasks
@@ -28,29 +33,80 @@ from trendmill.sources import Tables
 from trendmill.sources.tables import read_or_empty
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class FirstDelivery(StatefulProcessor):
+    """Lets the first row of a key through, unless the key was known from the start."""
+
+    def init(self, handle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
+        new = not self.seen.exists()
+        for n, part in enumerate(rows):
+            if new and n == 0:
+                self.seen.update((True,))
+                yield part.head(1)
+
+    def handleInitialState(self, key, initial_state: pd.DataFrame, timer_values) -> None:
+        self.seen.update((True,))
+
+
+def first_deliveries(items_stream: DataFrame, mined_ids: DataFrame) -> DataFrame:
+    """The stream without items delivered before and without ``mined_ids`` (column id).
+
+    ``mined_ids`` is read when the stream starts for the first time; after that the state
+    in its checkpoint counts.
+    """
+    return items_stream.groupBy("id").transformWithStateInPandas(
+        FirstDelivery(), items_stream.schema, "Append", "None", initialState=mined_ids.groupBy("id"))
+
+
+@contextmanager
+def keyed_state(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, which keyed state needs."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def not_written(items: DataFrame, t: Tables, store: str) -> DataFrame:
+    """Items without a trend row or reject in the tables."""
+    spark = items.sparkSession
+    batch_ids = small_lookup(items.select("id").distinct())
+    done = (t.prior_trends.select("item_id")
+            .unionByName(read_trends(spark, f"{store}/trends").select("item_id"))
+            .unionByName(read_or_empty(spark, REJECTS, f"{store}/rejects").select("item_id")))
+    seen = small_lookup(done.withColumnRenamed("item_id", "id").join(batch_ids, "id", "left_semi"))
+    return items.join(small_lookup(batch_ids.join(seen, "id", "left_anti")), "id", "left_semi")
+
+
 def mine_micro_batch(batch: DataFrame, t: Tables, store: str,
                      on_mined: Callable[[DataFrame, int], None] | None = None,
-                     batch_id: int = 0) -> None:
+                     batch_id: int = 0, only_new: bool = False) -> None:
     """Mine one micro-batch of raw items into ``store/trends`` and ``store/rejects``.
 
-    ``on_mined(rows, batch_id)`` runs before the trend rows are appended and
-    must overwrite whatever it wrote for the same ``batch_id`` earlier. A batch
-    replayed after a failure then either mines the same rows again (the append
-    had not happened) and rewrites the same output, or finds them already in
-    the trend table and mines nothing, leaving the earlier output in place.
+    With ``only_new`` the items are known to be new, and the tables are read only if this
+    batch was begun before. ``on_mined(rows, batch_id)`` runs before the trend rows are
+    appended and must overwrite whatever it wrote for the same ``batch_id`` earlier. A batch
+    replayed after a failure then either mines the same rows again (the append had not
+    happened) and rewrites the same output, or finds them already in the trend table and
+    mines nothing, leaving the earlier output in place.
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
     feed_ids = active_feeds(t.feeds).select(F.col("id").alias("feed_id"))
     items = batch.join(feed_ids, "feed_id", "left_semi")
-    # The history grows with the stream, while a micro-batch is small. Its stored ids
-    # pick the few rows of the history that matter, and the new ids pick the content.
-    batch_ids = small_lookup(items.select("id").distinct())
-    done = (t.prior_trends.select("item_id")
-            .unionByName(read_trends(spark, f"{store}/trends").select("item_id"))
-            .unionByName(read_or_empty(spark, REJECTS, f"{store}/rejects").select("item_id")))
-    seen = small_lookup(done.withColumnRenamed("item_id", "id").join(batch_ids, "id", "left_semi"))
-    fresh = items.join(small_lookup(batch_ids.join(seen, "id", "left_anti")), "id", "left_semi")
+    note = f"{store}/_begun/batch_{batch_id}"
+    begun = only_new and not read_or_empty(spark, "id long", note).isEmpty()
+    fresh = items if only_new and not begun else not_written(items, t, store)
+    if only_new and not begun:
+        spark.range(1).write.parquet(note)
     decided = (with_reject_reason(with_text(build_tasks(fresh, t.feeds, t.suffix_rules), "content"))
                .select(*DECIDED_COLUMNS).dropDuplicates(["item_id"]).checkpoint())
     rejects = (decided.filter(F.col("reject_reason").isNotNull())
@@ -74,13 +130,25 @@ def run_item_stream(items_stream: DataFrame, t: Tables, store: str,
     The checkpoint lives in ``store/_checkpoint``; restarting with the same
     store resumes after the last committed micro-batch.
     """
-    writer = (items_stream.writeStream
-              .foreachBatch(lambda df, batch_id: mine_micro_batch(df, t, store, on_mined,
-                                                                    batch_id))
+    spark = items_stream.sparkSession
+    feed_ids = active_feeds(t.feeds).select(F.col("id").alias("feed_id"))
+    # Items of other feeds leave no state, so that they can be mined if they come again later.
+    arriving = first_deliveries(items_stream.join(feed_ids, "feed_id", "left_semi").select(items_stream.columns),
+                                t.prior_trends.select(F.col("item_id").alias("id")))
+
+    def mine(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # else each action would run the state again
+        try:
+            mine_micro_batch(batch, t, store, on_mined, batch_id, only_new=True)
+        finally:
+            batch.unpersist()
+
+    writer = (arriving.writeStream.foreachBatch(mine)
               .option("checkpointLocation", f"{store}/_checkpoint"))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "1 minute"))
-    query = writer.start()
+    with keyed_state(spark):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
