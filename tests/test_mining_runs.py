@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULT_AS_OF
-from trendmill.operators.trend_table import read_trends, upsert_trends, write_trends
+from trendmill.operators.trend_table import compact_trends, read_trends, upsert_trends, write_trends
 from trendmill.plans import mining
 from trendmill.schemas import TRENDS, TRENDS_COLUMNS
 from trendmill.sources import Tables
@@ -170,3 +170,23 @@ def test_batch_of_new_items_is_written_once_when_it_runs_again(spark, sf0001):
     rejects = spark.read.parquet(f"{store}/rejects")
     assert mined.count() == mined.select("item_id").distinct().count() > 0
     assert rejects.count() == rejects.select("item_id").distinct().count()
+
+
+def test_compaction_keeps_rows_and_bounds_files(spark, sf0001):
+    trends = spark.read.parquet(f"{sf0001}/prior_trends.parquet")
+    path = tempfile.mkdtemp(prefix="compact-")
+    for part in range(3):
+        write_trends(trends.where(F.pmod(F.xxhash64("item_id"), F.lit(3)) == part), f"{path}/scattered")
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select(*TRENDS_COLUMNS).collect())
+
+    def files(df):
+        return df.select("pub_date", F.input_file_name().alias("file")).distinct().groupBy(F.to_date("pub_date")).agg(F.countDistinct("file").alias("n"))
+
+    packed = compact_trends(spark, f"{path}/scattered", f"{path}/packed")
+    again = compact_trends(spark, f"{path}/packed", f"{path}/again", file_bytes=20_000)
+    assert rows(packed) == rows(again) == rows(trends) == rows(read_trends(spark, f"{path}/scattered"))
+    assert files(packed).agg(F.max("n")).first()[0] == 1 < files(read_trends(spark, f"{path}/scattered")).agg(F.max("n")).first()[0]
+    empty = compact_trends(spark, f"{path}/none", f"{path}/still-none")
+    assert empty.count() == 0 and not os.path.exists(f"{path}/still-none")

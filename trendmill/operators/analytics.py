@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.operators.ranking import top_k_per_group
@@ -162,6 +162,39 @@ def blind_spots(trends: DataFrame, kind: str = "noun", my_domains: Sequence[str]
             .select("language", "stem", "n_sources", "n_items"))
 
 
+def publisher_blind_spots(trends: DataFrame, kind: str = "noun", k: int = 10, min_sources: int = 3) -> DataFrame:
+    """For every publisher and language of its rows, the ``k`` most covered terms that it lacks.
+
+    The terms of a language that ``min_sources`` publishers cover stand in one list, most
+    covered first. A publisher's own terms cut this list into gaps, and the first ``k`` places
+    in its gaps are its blind spots. So each publisher costs as many rows as it has terms,
+    never as many as there are in the language.
+    """
+    trends = trends.withColumn("root_domain", F.lower("root_domain")).filter(F.col("root_domain") != "")
+    own = small_lookup(term_rows(trends, kind, ["root_domain"]).select("root_domain", "language", "stem").distinct())
+    covered = (own.groupBy("language", "stem").agg(F.count(F.lit(1)).alias("n_sources"))
+               .filter(F.col("n_sources") >= min_sources))
+    # Places are counted per number of sources, so that no language is sorted in one task.
+    level = covered.groupBy("language", "n_sources").agg(F.count(F.lit(1)).alias("n"))
+    above = F.sum("n").over(Window.partitionBy("language").orderBy(F.col("n_sources").desc())) - F.col("n")
+    within = F.row_number().over(Window.partitionBy("language", "n_sources").orderBy("stem"))
+    listed = small_lookup(covered.join(level.withColumn("above", above).drop("n"), ["language", "n_sources"])
+                          .select("language", "stem", "n_sources", (F.col("above") + within).alias("place")))
+    ends = listed.groupBy("language").agg(F.max("place").alias("last"))
+    # Place 0 stands for the start of the list.
+    starts = trends.select("root_domain", "language").distinct().withColumn("place", F.lit(0).cast("long"))
+    places = starts.unionByName(own.join(listed, ["language", "stem"]).select("root_domain", "language", "place"))
+    walk = Window.partitionBy("root_domain", "language").orderBy("place")
+    gaps = (places.withColumns({"lacking": F.col("place") - F.row_number().over(walk) + 1, "next": F.lead("place").over(walk)})
+            .filter(F.col("lacking") < k).join(ends, "language")
+            .withColumn("until", F.least(F.coalesce(F.col("next") - 1, F.col("last")), F.col("place") + k - F.col("lacking")))
+            .filter(F.col("until") > F.col("place")))
+    return (gaps.select("root_domain", "language", (F.col("lacking") - F.col("place")).alias("shift"),
+                        F.explode(F.sequence(F.col("place") + 1, F.col("until"))).alias("place"))
+            .join(listed, ["language", "place"])
+            .select("root_domain", "language", (F.col("place") + F.col("shift")).cast("int").alias("rank"), "stem", "n_sources"))
+
+
 def weekly_talking_points(trends: DataFrame, kind: str = "noun", k: int = 5) -> DataFrame:
     """Per language and week, the k terms in most items."""
     ranked = top_k_per_group(weekly_counts(trends, kind), ["language", "bucket"],
@@ -317,7 +350,6 @@ def term_burst_scores(trends: DataFrame, kind: str = "noun", start=date(2026, 3,
     are exact; the variance uses integer sums, so a flat history gives exactly 0
     (and a NULL score).
     """
-    from pyspark.sql import Window
     counts = (term_rows(in_range(trends, start, end), kind, ["pub_date"])
               .groupBy("language", "stem", F.to_date("pub_date").alias("day"))
               .agg(F.count(F.lit(1)).alias("n_items")))

@@ -13,7 +13,7 @@ aggregation that follows reuses it instead of shuffling tokens again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ from trendmill.functions.language import is_supported, language_code
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
+# Annotates the vocabulary of a corpus: takes distinct (language, word) rows, with words in
+# lower case, and returns lexicon rows (language, form, lemma, pos) for those it knows.
+Annotator = Callable[[DataFrame], DataFrame]
+
 
 def route_language(df: DataFrame, language_col: str = "language",
                    languages: Sequence[str] = SUPPORTED_LANGUAGES) -> DataFrame:
@@ -78,6 +82,12 @@ def annotate_tokens(tokens: DataFrame, lexicon: DataFrame,
             .drop("_lex_language", "_lex_form", "_lex_lemma", "_lex_pos"))
 
 
+def vocabulary(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Distinct (language, word) rows of a frame with language and text; words in lower case."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all(F.col(text_col), F.lit(TOKEN_PATTERN), 0), F.lower))
+    return texts.select("language", F.explode(words).alias("word")).distinct()
+
+
 def flag_stopwords(tokens: DataFrame, stopwords: DataFrame,
                    language_col: str = "language") -> DataFrame:
     """Adds ``is_stop`` (lower-cased token) and ``lemma_is_stop`` (lower-cased lemma)."""

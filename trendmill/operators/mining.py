@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendmill.config import ADJECTIVE_POS, NOUN_POS, SUPPORTED_LANGUAGES, VERB_POS
 from trendmill.functions.arrays import empty_strings
 from trendmill.functions.language import is_supported
-from trendmill.operators.annotate import TOKEN_PATTERN, prepare_lexicon, prepare_stopwords
+from trendmill.operators.annotate import Annotator, TOKEN_PATTERN, prepare_lexicon, prepare_stopwords, vocabulary
 from trendmill.operators.sizing import small_lookup
 from trendmill.operators.stems import category_stems, label_phrases
 from trendmill.schemas import TRENDS_COLUMNS
@@ -42,7 +42,7 @@ def _stem_set(keep: Column, pos: Sequence[str]) -> Column:
 
 def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
                languages: Sequence[str] = SUPPORTED_LANGUAGES,
-               label_source: DataFrame | None = None) -> DataFrame:
+               label_source: DataFrame | None = None, annotator: Annotator | None = None) -> DataFrame:
     """Exactly one trend row per task.
 
     ``tasks`` carries item_id, feed_id, language, pub_date, root_domain,
@@ -60,9 +60,15 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     ``label_source`` (``language`` and ``categories`` columns) may name a
     cheaper frame holding at least the tasks' labels, such as the tasks before
     text extraction and reject filtering; phrases are built from its labels.
+
+    An ``annotator`` takes the place of the lexicon. It gets every word of the tasks' texts
+    and labels once, so a model behind it never sees a word twice.
     """
     prepared = _prepared(tasks, languages)
     source = prepared if label_source is None else _labels_of(label_source, languages)
+    if annotator is not None:
+        labels = source.select("language", F.array_join("categories", " ").alias("text"))
+        lexicon = small_lookup(annotator(small_lookup(vocabulary(prepared.select("language", "text").unionByName(labels)))))
     phrases = small_lookup(label_phrases(
         source.select("language", F.explode("categories").alias("label")), lexicon, stopwords))
 

@@ -65,3 +65,28 @@ def read_trends(spark: SparkSession, path: str) -> DataFrame:
     A table that nothing has been written to yet is empty.
     """
     return read_or_empty(spark, STORED_TRENDS, path).select(*TRENDS_COLUMNS)
+
+
+# Data of a compacted table that one file holds, before compression.
+FILE_BYTES = 256 << 20
+
+
+def compact_trends(spark: SparkSession, path: str, target: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Write the trend table at ``path`` to ``target`` with few files per day; returns it.
+
+    Files hold neighbouring item ids, and their number follows from the size of the data: a
+    day has one file for every ``file_bytes`` begun, and at most one more. The table at
+    ``path`` stays as it is, so readers have a complete table until they are pointed to the
+    new one. A run that breaks off leaves a ``target`` to be ignored: it lacks ``_SUCCESS``.
+    An empty table writes nothing.
+    """
+    trends = read_trends(spark, path)
+    arrays = [F.array_join(c.name, " ") for c in TRENDS.fields if c.name.endswith("_stems")]
+    texts = F.octet_length(F.concat_ws(" ", "item_id", "feed_id", "language", "root_domain", *arrays))
+    size = trends.agg(F.sum(texts + 8)).first()[0]
+    if size:
+        (trends.withColumn(PARTITION_COLUMN, F.to_date("pub_date"))
+         .repartitionByRange(-(-size // file_bytes), PARTITION_COLUMN, "item_id")
+         .sortWithinPartitions(PARTITION_COLUMN, "item_id")
+         .write.mode("error").partitionBy(PARTITION_COLUMN).parquet(target))
+    return read_trends(spark, target)

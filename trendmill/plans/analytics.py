@@ -58,6 +58,11 @@ def blind_spots(spark: SparkSession, root: str, kind: str = "noun", my_domains=N
     return ops.blind_spots(_trends(spark, root), kind, my_domains, min_sources)
 
 
+def publisher_blind_spots(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """What every publisher misses: the most covered terms of its languages that it lacks."""
+    return ops.publisher_blind_spots(_trends(spark, root), "noun", k)
+
+
 def weekly_talking_points(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The top noun terms of each language and week."""
     return ops.weekly_talking_points(_trends(spark, root), "noun", k)
@@ -197,6 +202,17 @@ FROM r GROUP BY language, stem
 HAVING n_sources >= 3 AND count(*) FILTER (WHERE d IN (SELECT d FROM mine)) = 0
 """
 
+PUBLISHER_BLIND_SPOTS_SQL = f"""
+WITH r AS (SELECT DISTINCT lower(root_domain) AS root_domain, language, stem FROM ({NOUN_ROWS}) WHERE root_domain <> ''),
+terms AS (SELECT language, stem, count(*) AS n_sources FROM r GROUP BY ALL HAVING n_sources >= 3),
+readers AS (SELECT DISTINCT lower(root_domain) AS root_domain, language FROM prior_trends WHERE root_domain <> '')
+SELECT root_domain, language,
+  CAST(row_number() OVER (PARTITION BY root_domain, language ORDER BY n_sources DESC, stem) AS INTEGER) AS rank,
+  stem, n_sources
+FROM readers JOIN terms USING (language) ANTI JOIN r USING (root_domain, language, stem)
+QUALIFY rank <= 10
+"""
+
 WEEKLY_TALKING_POINTS_SQL = f"""
 SELECT * FROM (
   SELECT language, bucket,

@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from trendmill.config import DEFAULT_AS_OF, POLLING_INTERVAL_SECONDS
 from trendmill.operators import feeds as feed_ops
 from trendmill.operators.analytics import blind_spots, top_terms
+from trendmill.operators.annotate import Annotator
 from trendmill.operators.items import dedupe_items, pending_items as pending_op
 from trendmill.operators.mining import mine_tasks as mine_op
 from trendmill.operators.sizing import small_lookup
@@ -104,9 +105,12 @@ def language_run_summary(spark: SparkSession, root: str,
                  F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("n_mined")))
 
 
-def mine_tasks(spark: SparkSession, root: str) -> DataFrame:
+def mine_tasks(spark: SparkSession, root: str, annotator: Annotator | None = None) -> DataFrame:
     """Every minable item of an existing feed turned into exactly one trend row.
 
+    An ``annotator`` replaces the folder's lexicon, for instance
+    ``lambda words: extend_lexicon(lexicon, words)``, which guesses what the lexicon lacks.
+
     Text is extracted where the rows are read; repeated deliveries (identical
     copies) are dropped afterwards on the narrow decided columns, so the raw
     content is never shuffled, and the per-item aggregation reuses the
@@ -117,7 +121,7 @@ def mine_tasks(spark: SparkSession, root: str) -> DataFrame:
     decided = (with_reject_reason(with_text(paired, "content"))
                .filter(F.col("reject_reason").isNull())
                .select(*DECIDED_COLUMNS).dropDuplicates(["item_id"]))
-    return mine_op(decided, t.lexicon, t.stopwords, label_source=paired)
+    return mine_op(decided, t.lexicon, t.stopwords, label_source=paired, annotator=annotator)
 
 
 @dataclass

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from trendmill.config import DESCRIPTION_TAG, SUPPORTED_LANGUAGES, TITLE_TAG
 from trendmill.functions.language import is_supported
 from trendmill.functions.text import collapse_whitespace
-from trendmill.operators.annotate import (annotate_tokens as annotate_op,
+from trendmill.operators.annotate import (TOKEN_PATTERN, annotate_tokens as annotate_op,
                                           flag_stopwords as flag_op, route_language as route_op,
                                           tokenize)
+from trendmill.operators.sizing import small_lookup
 from trendmill.operators.stems import category_stems, collect_stems as collect_op
 from trendmill.operators.tasks import build_tasks, with_text
+from trendmill.operators.unknown_words import guess_words, learn_endings
 from trendmill.plans.common import item_tasks
 from trendmill.plans.items import RESOLVE_LANGUAGE_SQL
 from trendmill.sources import Tables
@@ -94,6 +96,18 @@ def annotate_tokens(spark: SparkSession, root: str) -> DataFrame:
                                                  "pos", "is_alpha")
 
 
+def unlisted_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the items that the lexicon lacks, with their items and a guessed lemma and part of speech."""
+    t = Tables(spark, root)
+    tokens = F.filter(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0), lambda x: x.rlike(r"^\p{L}+$"))
+    words = F.array_distinct(F.transform(tokens, F.lower))
+    known = t.lexicon.select(F.lower("language").alias("language"), F.lower("form").alias("word")).distinct()
+    counted = small_lookup(_supported_texts(t).select("language", F.explode(words).alias("word"))
+                           .groupBy("language", "word").agg(F.count("*").alias("n_items")).join(known, ["language", "word"], "left_anti"))
+    return (counted.join(guess_words(counted, learn_endings(t.lexicon)), ["language", "word"])
+            .select("language", "word", "n_items", "lemma", "pos"))
+
+
 def flag_stopwords(spark: SparkSession, root: str) -> DataFrame:
     """Stop-word flags of every token, tested on the token and on its lemma."""
     t = Tables(spark, root)
