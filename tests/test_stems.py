@@ -9,11 +9,10 @@ from trendmill.operators.sizing import small_lookup
 from trendmill.operators.stems import category_stems, collect_stems, text_stems
 
 LEXICON = [
-    ("en", "city", "city", "NOUN"), ("en", "sails", "sail", "VERB"),
-    ("en", "harbour", "harbour", "PROPN"), ("en", "foggy", "foggy", "ADJ"),
-    ("en", "boats", "boat", "NOUN"), ("en", "anchor", "anchor", "PROPN"),
-    ("en", "tide", "tide", "NOUN"), ("en", "rises", "rise", "VERB"),
-    ("en", "fell", "fall", "VERB"), ("en", "the", "the", "DET"), ("en", "is", "be", "AUX"),
+    ("en", "city", "city", "NOUN"), ("en", "lisbon", "Lisbon", "PROPN"),
+    ("en", "paints", "paint", "VERB"), ("en", "painted", "paint", "VERB"), ("en", "has", "have", "AUX"),
+    ("en", "riper", "ripe", "ADJ"), ("en", "slowly", "slowly", "ADV"), ("en", "overs", "over", "NOUN"),
+    ("en", "the", "the", "DET"), ("en", "is", "be", "AUX"),
     ("en", "cats", "cat", "NOUN"), ("en", "dogs", "dog", "NOUN"),
     ("en", "fox", "fox", "NOUN"), ("en", "jumps", "jump", "VERB"),
     ("en", "quick", "quick", "ADJ"), ("en", "over", "over", "ADP"),
@@ -52,17 +51,26 @@ def test_tokens_lemmas_and_fallbacks(spark):
                    (5, "42", "42", "NUM", False, False)]
 
 
-def test_pos_filter_order_and_dedupe(spark):
-    got = stems_of(spark, [
-        ("a", "en", "Foggy harbour city sails"),
-        ("b", "en", "Tide rises boats anchor Boats fell tide Rises"),
-        ("c", "en", "The quick fox jumps over the dog is"),
-        ("d", "en", "   "),
+def test_which_tokens_become_stems(spark):
+    """Each text shows one rule."""
+    found = stems_of(spark, [
+        ("names are nouns, sorted in lower case", "en", "Lisbon city LISBON"),
+        ("forms of one verb are one stem; auxiliaries are none", "en", "painted has paints"),
+        ("adverbs are left out", "en", "riper slowly"),
+        ("the token is tested for stop words, not its lemma", "en", "over overs the"),
+        ("tokens with digits are left out", "en", "city2 42"),
+        ("unlisted words are nouns", "en", "Wumple"),
+        ("blank text", "en", " \n"),
     ])
-    assert got["a"] == (["city", "harbour"], ["sail"], ["foggy"])
-    assert got["b"] == (["anchor", "boat", "tide"], ["fall", "rise"], [])
-    assert got["c"] == (["dog", "fox"], ["jump"], ["quick"])
-    assert got["d"] == ([], [], [])
+    assert found == {
+        "names are nouns, sorted in lower case": (["city", "lisbon"], [], []),
+        "forms of one verb are one stem; auxiliaries are none": ([], ["paint"], []),
+        "adverbs are left out": ([], [], ["ripe"]),
+        "the token is tested for stop words, not its lemma": (["over"], [], []),
+        "tokens with digits are left out": ([], [], []),
+        "unlisted words are nouns": (["wumple"], [], []),
+        "blank text": ([], [], []),
+    }
 
 
 def test_category_phrases_keep_order_and_repeats(spark):

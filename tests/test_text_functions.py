@@ -43,16 +43,23 @@ def test_unicode_trim_and_collapse(spark):
 
 
 @pytest.mark.parametrize("url,host,invalid", [
-    ("https://wire.harbour-post.co.uk/latest", "wire.harbour-post.co.uk", False),
-    ("Feeds.Lantern.COM/all.xml", "feeds.lantern.com", False),
-    ("http://10.20.30.40:81/rss", "10.20.30.40", False),
-    ("ftp://LOCALHOST/feed", "localhost", False),
-    ("https://reader:pw@Feeds.Example.org:8443/x?y=1", "feeds.example.org", False),
-    ("//a.com/x", "", False),
-    ("a.com/?u=http://b.com", "", False),
-    ("http://[::1]:80", "::1", False),
-    ("http://[fd00::215/rss", "", True),
+    # The host ends at a slash, a question mark or a number sign.
+    ("gopher+x://Mill.Example/a", "mill.example", False),
+    ("gopher+x://mill.example?a/b", "mill.example", False),
+    ("gopher+x://mill.example#a", "mill.example", False),
+    # User info, through the last at sign, and port go.
+    ("s://u@v:w@mill.example:1", "mill.example", False),
+    # Without '://' the text starts with the host, unless it brings slashes of its own.
+    ("mill.example:1/a", "mill.example", False),
+    ("//mill.example/a", "", False),
+    ("mill.example?u=s://other.example", "", False),
     ("", "", False),
+    # Brackets enclose an IPv6 literal; only an open one makes the address invalid.
+    ("s://[FE80::7]:1/a", "fe80::7", False),
+    ("s://[fe80::7/a", "", True),
+    ("s://mi]ll.example/a", "mi]ll.example", False),
+    ("s://]mill[/a", "", True),
+    ("s://mill.example/[a", "mill.example", False),
 ])
 def test_url_host(spark, url, host, invalid):
     r = one_col(spark, [url]).select(url_host(F.col("v")).alias("h"),
@@ -63,32 +70,20 @@ def test_url_host(spark, url, host, invalid):
 
 
 def test_root_domains_follow_suffix_rules(spark):
-    rules = spark.createDataFrame([(r,) for r in ["com", "uk", "co.uk", "*.kawa", "!city.kawa",
-                                                  "zeb.kawa", "org"]], "rule string")
-    feeds = spark.createDataFrame([
-        ("a", "https://wire.harbour-post.co.uk/latest", None),
-        ("b", "Feeds.Lantern.COM/all.xml", None),
-        ("c", "http://10.20.30.40:81/rss", None),
-        ("d", "ftp://LOCALHOST/feed", None),
-        ("e", "https://feed", None),
-        ("f", "https://feed", "feed.example"),
-        ("g", None, None),
-        ("h", "", None),
-        ("i", "http://[fd00::215/rss", None),
-        ("j", "https://x.bamund.city.kawa/rss", None),
-        ("k", "https://a.b.romaind.kawa/feed", None),
-        ("l", "https://co.uk/", None),
-        ("m", "https://x.y.unlisted/", ""),
-        ("n", None, "Pinned.Example"),
-    ], "id string, url string, root_domain string")
-    got = {r.feed_id: (r.root_domain, r.valid) for r in root_domains(feeds, rules).collect()}
-    assert got == {
-        "a": ("harbour-post.co.uk", True), "b": ("lantern.com", True), "c": ("10.20.30.40", True),
-        "d": ("localhost", True), "e": ("feed", True), "f": ("feed.example", True),
-        "g": (None, False), "h": ("", True), "i": (None, False),
-        "j": ("city.kawa", True), "k": ("b.romaind.kawa", True), "l": ("co.uk", True),
-        "m": ("y.unlisted", True), "n": ("Pinned.Example", True),
+    """One feed for each way to find a publisher, named after it."""
+    rules = spark.createDataFrame([("zz",), ("shop.zz",), ("*.isle",), ("!port.isle",)], "rule string")
+    cases = {
+        "pinned": ("s://a.b.zz", "Any.Thing", "Any.Thing"), "pinned without address": (None, "x", "x"),
+        "empty pin": ("s://a.b.zz", "", "b.zz"), "no address": (None, None, None), "empty address": ("", None, ""),
+        "no host": ("s:///a", None, ""), "open bracket": ("s://[1", None, None), "lone closing bracket": ("s://a]b.c.zz", None, "c.zz"),
+        "local": ("s://LocalHost:1", None, "localhost"), "IPv4": ("s://9.8.7.6", None, "9.8.7.6"), "IPv6": ("s://[9::8]", None, "9::8"),
+        "longest rule": ("s://a.b.shop.zz", None, "b.shop.zz"), "any label": ("s://a.b.c.isle", None, "b.c.isle"),
+        "exception": ("s://a.b.port.isle", None, "port.isle"), "no rule": ("s://a.b.qq", None, "b.qq"),
+        "a suffix itself": ("s://shop.zz", None, "shop.zz"), "one label": ("s://mill", None, "mill"),
     }
+    feeds = spark.createDataFrame([(name, url, pin) for name, (url, pin, _) in cases.items()], "id string, url string, root_domain string")
+    found = {r.feed_id: (r.root_domain, r.valid) for r in root_domains(feeds, rules).collect()}
+    assert found == {name: (domain, domain is not None) for name, (_, _, domain) in cases.items()}
 
 
 T, D = "<orig:title_original>", "<orig:description_original>"
@@ -96,12 +91,10 @@ TE, DE = "</orig:title_original>", "</orig:description_original>"
 
 
 @pytest.mark.parametrize("content,expected", [
-    (f"<item><title>x</title>{T}\n Ferry returns to service \n{TE}{D}\nRepairs took a week\n{DE}</item>",
-     ("Ferry returns to service", "Repairs took a week")),
-    ("<item><title>No original</title><link>u</link></item>", (None, None)),
-    ("<item><description>cut off", (None, None)),
-    (f"<rss xmlns:media='x'><item><media:content url='u'/>{T}Bridge reopens{TE}"
-     f"{D}Traffic was light{DE}</item></rss>", ("Bridge reopens", "Traffic was light")),
+    (f"{D}second{DE} between {T}first{TE}", ("first", "second")),
+    (f"{T}\u2003 in \xa0 side\x1f\n{TE}", ("in \xa0 side", None)),
+    (f"<title>plain</title>{D}<u>kept</u> <br/>text{DE}<description>plain</description>", (None, "kept text")),
+    (f"{D}recorded{DE}{D}never closed", (None, "recorded")),
     (f"{T}a{TE}{T}b{TE}", ("b", None)),
     (f"{T}a{TE}{T}{TE}", (None, None)),
     (f"{T}a{D}b{DE}c{TE}", (None, "b")),

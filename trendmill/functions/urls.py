@@ -22,9 +22,8 @@ def netloc(url: Column) -> Column:
 
 
 def url_is_invalid(url: Column) -> Column:
-    """True when the host part has an unbalanced IPv6 bracket."""
-    loc = netloc(url)
-    return F.coalesce(loc.contains("[") != loc.contains("]"), F.lit(False))
+    """True when a '[' of the host part has no ']' after it."""
+    return F.coalesce(netloc(url).rlike(r"\[[^\]]*$"), F.lit(False))
 
 
 def url_host(url: Column) -> Column:

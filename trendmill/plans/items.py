@@ -237,7 +237,7 @@ loc AS (
   FROM feeds),
 hosts AS (
   SELECT *,
-    coalesce((position('[' IN netloc) > 0) <> (position(']' IN netloc) > 0), false) AS invalid,
+    coalesce(regexp_matches(netloc, '\[[^\]]*$'), false) AS invalid,
     CASE WHEN url IS NULL THEN NULL
          WHEN position('[' IN regexp_extract(netloc, '([^@]*)$', 1)) > 0
            THEN lower(regexp_extract(regexp_extract(netloc, '([^@]*)$', 1), '\[([^\]]*)\]', 1))
