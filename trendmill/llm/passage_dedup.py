@@ -1,11 +1,9 @@
-"""Removal of passages that occur more than once, by relative Lempel-Ziv parsing.
-
-Every distinct block of text in the corpus is a reference block in an index. A document
-is parsed against the index into factors: stretches of consecutive blocks that the index
-knows from another place. Inside a factor nothing needs comparing. Where a factor begins
-or ends, a block agrees with another one only in part; there the windows are compared
-one by one, so factors reach exactly as far as the texts agree. Factors of at least a
-window's length are duplicate passages.
+"""Removal of passages that occur more than once, by comparing blocks of text.
+
+Texts are cut into blocks at anchors, in the same places wherever a passage stands. A block
+that the corpus knows from another place, and in one form only, is repeated as a whole.
+Where blocks with one anchor differ, their windows are compared one by one, so a passage
+is removed exactly as far as the texts agree.
 """
 
 from __future__ import annotations
