@@ -200,7 +200,11 @@ class TextScorer:
         """
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [word for word in {word for text in texts for words in words_of(text) for word in words} if word not in self.known]
+        distinct: set[str] = set()
+        for text in texts:
+            for words in words_of(text):
+                distinct.update(words)
+        new = [word for word in distinct if word not in self.known]
         if new:
             odds = np.exp(np.clip(word_scores(new, self.table), -50, 50))
             self.known.update(zip(new, np.log1p(odds * TOXIC_WORDS / (1 - TOXIC_WORDS)).tolist()))
