@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -147,23 +148,40 @@ def test_language_detector_held_out_accuracy(spark, sf001):
                                                      "pl", "ru"}
 
 
-def test_category_suggestions_beat_the_most_common_label(spark, sf001):
-    from trendmill.operators.learning import category_model, suggest_categories
+def test_held_out_items_are_filed_under_their_own_categories(spark, sf001):
+    assert learning.category_precision(spark, sf001) >= 0.7
+
+
+def test_every_item_with_text_and_no_category_gets_suggestions(spark, sf001):
+    from trendmill.operators.tasks import with_text
+    from trendmill.plans.common import item_tasks
     from trendmill.sources import Tables
-    labelled, _ = learning.category_training_data(Tables(spark, sf001))
-    items = labelled.select("item_id").distinct()
-    train_ids, test_ids = items.randomSplit([0.8, 0.2], seed=11)
-    train = labelled.join(train_ids, "item_id")
-    test = labelled.join(test_ids, "item_id")
-    top1 = suggest_categories(category_model(train), test.select("item_id", "language", "noun")
-                              .distinct(), 1)
-    truth = test.select("item_id", F.col("label").alias("category")).distinct()
-    hits = top1.join(truth, ["item_id", "category"]).count()
-    n_test = test_ids.count()
-    common = (train.select("item_id", "label").distinct().groupBy("label").count()
-              .orderBy(F.desc("count")).first()["label"])
-    base = truth.filter(F.col("category") == common).count()
-    assert hits >= base
+    suggested = {}
+    for row in learning.category_predictor(spark, sf001).collect():
+        suggested.setdefault(row.item_id, []).append((row.rank, row.category, row.score))
+    bare = re.compile(r"<[^>]*>|\s")
+    expected = {row.item_id for row in with_text(item_tasks(Tables(spark, sf001))).select("item_id", "categories", "text").collect()
+                if row.text and not any(bare.sub("", label) for label in row.categories)}
+    assert set(suggested) == expected
+    for ranked in suggested.values():
+        ranked.sort()
+        assert [rank for rank, _, _ in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) <= 3
+        assert [score for _, _, score in ranked] == sorted((score for _, _, score in ranked), reverse=True)
+
+
+def test_category_scores_are_those_of_naive_bayes(spark):
+    """Made-up items: two subjects, a word both share, an unknown word, and an item without words."""
+    from trendmill.operators.learning import category_model, suggest_categories
+    filed = [("a", "sport", "goal"), ("a", "sport", "team"), ("b", "sport", "goal"), ("c", "trade", "tariff"), ("c", "trade", "team")]
+    model = category_model(spark.createDataFrame(filed, "item_id string, label string, word string"))
+    asked = [("x", "goal"), ("x", "team"), ("x", "zebra"), ("y", None), ("z", "tariff")]
+    found = {(r.item_id, r.rank): (r.category, r.score)
+             for r in suggest_categories(model, spark.createDataFrame(asked, "item_id string, word string")).collect()}
+    log = np.log
+    expected = {("x", 1): ("sport", log(2 / 3) + log(3 / 6) + log(2 / 6)), ("x", 2): ("trade", log(1 / 3) + log(1 / 5) + log(2 / 5)),
+                ("y", 1): ("sport", log(2 / 3)), ("y", 2): ("trade", log(1 / 3)), ("z", 1): ("trade", log(1 / 3) + log(2 / 5))}
+    assert {key: label for key, (label, _) in found.items()} == {key: label for key, (label, _) in expected.items()}
+    assert all(found[key][1] == pytest.approx(score) for key, (_, score) in expected.items())
 
 
 def test_topic_model_assigns_every_item_and_names_each_topic(spark):

@@ -28,7 +28,8 @@ CASES = [
     (analytics, "term_burst_scores"), (analytics, "source_similarity"),
     (mining, "pending_items"), (feeds, "read_feeds"), (text, "route_language"),
     (items, "root_domains"), (items, "read_feed_items"), (mining, "write_trends_table"),
-    (analytics, "country_coverage"), (analytics, "publisher_blind_spots"), (feeds, "feed_latency"), (mining, "rejects_report"),
+    (analytics, "country_coverage"), (analytics, "publisher_blind_spots"), (feeds, "feed_latency"), (feeds, "silent_feeds"),
+    (analytics, "sources_to_add"), (mining, "rejects_report"),
     (streams, "stream_hourly_feed_counts"), (streams, "stream_top_terms"),
 ]
 

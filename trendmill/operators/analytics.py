@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -195,6 +196,34 @@ def publisher_blind_spots(trends: DataFrame, kind: str = "noun", k: int = 10, mi
             .select("root_domain", "language", (F.col("place") + F.col("shift")).cast("int").alias("rank"), "stem", "n_sources"))
 
 
+def sources_to_add(trends: DataFrame, kind: str = "noun", my_domains: Sequence[str] | None = None,
+                   min_sources: int = 3, k: int = 5) -> DataFrame:
+    """Per language, up to ``k`` publishers that together close most of a reader's blind spots.
+
+    Publishers are picked one after another, always the one that covers most of the terms
+    still missing (ties: the first by name). All languages pick at once, and every pick
+    leaves a smaller table of missing terms and their publishers to choose from.
+    """
+    missing = blind_spots(trends, kind, my_domains, min_sources).select("language", "stem")
+    named = trends.withColumn("root_domain", F.lower("root_domain")).filter(F.col("root_domain") != "")
+    left = small_lookup(term_rows(named, kind, ["root_domain"]).select("language", "stem", "root_domain").distinct()
+                        .join(missing, ["language", "stem"]))
+    totals = small_lookup(left.groupBy("language").agg(F.countDistinct("stem").alias("n_missing")))
+    picks = []
+    for rank in range(1, k + 1):
+        covered = left.groupBy("language", "root_domain").agg(F.count(F.lit(1)).alias("n_new"))
+        best = F.min(F.struct((-F.col("n_new")).alias("order"), "root_domain", "n_new")).alias("best")
+        pick = small_lookup(covered.groupBy("language").agg(best)
+                            .select("language", F.lit(rank).alias("rank"), "best.root_domain", "best.n_new"))
+        picks.append(pick)
+        if rank < k:
+            closed = left.join(pick, ["language", "root_domain"], "left_semi").select("language", "stem")
+            left = small_lookup(left.join(closed, ["language", "stem"], "left_anti"))
+    so_far = F.sum("n_new").over(Window.partitionBy("language").orderBy("rank"))
+    return (reduce(DataFrame.unionByName, picks).join(totals, "language")
+            .select("language", "rank", "root_domain", "n_new", (F.col("n_missing") - so_far).alias("n_left")))
+
+
 def weekly_talking_points(trends: DataFrame, kind: str = "noun", k: int = 5) -> DataFrame:
     """Per language and week, the k terms in most items."""
     ranked = top_k_per_group(weekly_counts(trends, kind), ["language", "bucket"],

@@ -110,3 +110,29 @@ def schedule_states(schedules: DataFrame, feeds: DataFrame, as_of: datetime) ->
             .select("id", "state",
                     F.when(F.col("state").isin("due", "leased"), overdue.cast("long"))
                     .alias("overdue_seconds")))
+
+
+def silent_feeds(feeds: DataFrame, items: DataFrame, arrivals: DataFrame, as_of: datetime) -> DataFrame:
+    """For every active feed, how long nothing has come and whether that is a record.
+
+    Every distinct instant at which one of its items arrived up to ``as_of`` is a delivery.
+    A feed is silent if it never delivered, or if the present silence is longer than any
+    between two deliveries. Gaps are first measured within each hour and then between the
+    hours, so that a feed with a large share of all deliveries is sorted in many tasks.
+    """
+    active = active_feeds(feeds).select(F.col("id").alias("feed_id")).distinct()
+    of_feeds = items.select(F.col("id").alias("item_id"), "feed_id").join(active, "feed_id", "left_semi").distinct()
+    deliveries = (arrivals.filter(F.col("arrived_at") <= _instant(as_of)).join(of_feeds, "item_id")
+                  .select("feed_id", F.unix_micros("arrived_at").alias("at")).distinct()
+                  .withColumn("hour", F.floor(F.col("at") / 3_600_000_000)))
+    in_hour = Window.partitionBy("feed_id", "hour").orderBy("at")
+    hours = (deliveries.withColumn("gap", F.col("at") - F.lag("at").over(in_hour))
+             .groupBy("feed_id", "hour").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max("gap").alias("gap")))
+    before = F.lag("last").over(Window.partitionBy("feed_id").orderBy("hour"))
+    history = (hours.withColumn("gap", F.greatest("gap", F.col("first") - before))
+               .groupBy("feed_id").agg(F.max("last").alias("last"), F.max("gap").alias("longest")))
+    silence = F.unix_micros(_instant(as_of)) - F.col("last")
+    return active.join(history, "feed_id", "left").select(
+        "feed_id", F.timestamp_micros("last").alias("last_arrived_at"), (silence / 1_000_000).alias("silence_s"),
+        (F.col("longest") / 1_000_000).alias("longest_gap_s"),
+        F.coalesce(F.col("last").isNull() | (silence > F.col("longest")), F.lit(False)).alias("silent"))

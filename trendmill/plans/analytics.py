@@ -63,6 +63,11 @@ def publisher_blind_spots(spark: SparkSession, root: str, k: int = 10) -> DataFr
     return ops.publisher_blind_spots(_trends(spark, root), "noun", k)
 
 
+def sources_to_add(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The few publishers that would close most of the reader's blind spots, per language."""
+    return ops.sources_to_add(_trends(spark, root), "noun", k=k)
+
+
 def weekly_talking_points(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The top noun terms of each language and week."""
     return ops.weekly_talking_points(_trends(spark, root), "noun", k)
@@ -202,6 +207,22 @@ FROM r GROUP BY language, stem
 HAVING n_sources >= 3 AND count(*) FILTER (WHERE d IN (SELECT d FROM mine)) = 0
 """
 
+# Each pick is the best of what the picks before it left.
+_PICKS = ",".join(f"""
+p{n} AS (SELECT language, root_domain, count(*) AS n_new FROM left{n - 1} GROUP BY language, root_domain
+         QUALIFY row_number() OVER (PARTITION BY language ORDER BY n_new DESC, root_domain) = 1),
+left{n} AS (SELECT * FROM left{n - 1} ANTI JOIN (SELECT language, stem FROM left{n - 1} SEMI JOIN p{n} USING (language, root_domain))
+            USING (language, stem))""" for n in range(1, 6))
+
+SOURCES_TO_ADD_SQL = f"""
+WITH missing AS (SELECT language, stem FROM ({BLIND_SPOTS_SQL})),
+left0 AS (SELECT DISTINCT language, stem, lower(root_domain) AS root_domain FROM ({NOUN_ROWS}) SEMI JOIN missing USING (language, stem)
+          WHERE root_domain <> ''),{_PICKS}
+{" UNION ALL ".join(f"""
+SELECT language, {n} AS rank, root_domain, n_new,
+  (SELECT count(DISTINCT stem) FROM left{n} l WHERE l.language = p{n}.language) AS n_left FROM p{n}""" for n in range(1, 6))}
+"""
+
 PUBLISHER_BLIND_SPOTS_SQL = f"""
 WITH r AS (SELECT DISTINCT lower(root_domain) AS root_domain, language, stem FROM ({NOUN_ROWS}) WHERE root_domain <> ''),
 terms AS (SELECT language, stem, count(*) AS n_sources FROM r GROUP BY ALL HAVING n_sources >= 3),

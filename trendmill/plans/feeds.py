@@ -75,6 +75,24 @@ FROM d GROUP BY feed_id
 """
 
 
+def silent_feeds(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Active feeds with their present and their longest silence, to spot dead ones."""
+    t = Tables(spark, root)
+    return ops.silent_feeds(t.feeds, t.feed_items, t.read("item_arrivals"), as_of)
+
+
+SILENT_FEEDS_SQL = f"""
+WITH d AS (SELECT DISTINCT i.feed_id, a.arrived_at FROM item_arrivals a JOIN feed_items i ON i.id = a.item_id
+           WHERE a.arrived_at <= {AS_OF}),
+g AS (SELECT *, epoch_us(arrived_at) - epoch_us(lag(arrived_at) OVER (PARTITION BY feed_id ORDER BY arrived_at)) AS gap FROM d),
+h AS (SELECT feed_id, max(arrived_at) AS last_arrived_at, max(gap) / 1000000 AS longest_gap_s FROM g GROUP BY 1),
+s AS (SELECT *, (epoch_us({AS_OF}) - epoch_us(last_arrived_at)) / 1000000 AS silence_s FROM h)
+SELECT f.id AS feed_id, last_arrived_at, silence_s, longest_gap_s,
+  last_arrived_at IS NULL OR coalesce(silence_s > longest_gap_s, false) AS silent
+FROM (SELECT DISTINCT id FROM feeds f WHERE {active('f')}) f LEFT JOIN s ON s.feed_id = f.id
+"""
+
+
 def schedule_state_report(spark: SparkSession, root: str,
                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each schedule row classified at ``as_of`` with its overdue seconds."""

@@ -65,6 +65,7 @@ TABLE_SCHEMAS = {
     "feeds": FEEDS,
     "feed_schedules": FEED_SCHEDULES,
     "feed_items": FEED_ITEMS,
+    "filed_items": FEED_ITEMS,
     "prior_trends": TRENDS,
     "lexicon": LEXICON,
     "stopwords": STOPWORDS,
