@@ -77,6 +77,18 @@ def test_layout_classes_do_not_hide_the_article(spark, opened, closed):
     assert extract_text(table).first().text == f"Title {prose.strip()}"
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<p>One <span class="ad">Buy <b>it</b> now</span> two <a class="share-link" href="/s">Share</a> three</p>', "One two three"),
+    ('<p>One <span class="ad">Buy<p>two</p>', "One two"),
+    ('<span class="sponsored"><div><h1>Never closed</h1><p>The article</p></div>', "Never closed The article"),
+    ('<p>The article</p><a class="ad" href="/x"><div>Buy</div></a><h1>End</h1>', "The article End"),
+    ("<div>" * 50_000 + "Deep" + "</b>" * 1000, "Deep")])
+def test_adverts_within_paragraphs_and_very_deep_pages(spark, html, text):
+    """Made-up pages; adverts in a line go, and an unclosed one does not take the article with it."""
+    table = spark.createDataFrame([(1, "https://news.example/1", html)], "page_id long, url string, html string")
+    assert extract_text(table).first().text == text
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     """Most toxic documents are found, and false alarms do not grow with the length of a text."""
     root = f"{data_dir}/sf0.1"

@@ -39,6 +39,9 @@ contentinfo
 """.split())
 LAYOUT_WORDS = set("has have with no not without is".split())
 
+# First words of names that mark a few words within a paragraph as an advert or a share link.
+INLINE_WORDS = set("ad ads advert advertisement advertising promo promoted promotion share sharing social sponsor sponsored subscribe".split())
+
 # A part with such a longer name is kept if it holds more than this share of the page's
 # prose, and one of these elements if the page has any. Long comments do not.
 MAIN_SHARE = 0.5
@@ -66,22 +69,32 @@ NAME_WORDS = re.compile(r"[a-z]+")
 
 
 class Element:
-    """A block element: its generalised path, text pieces in page order and prose."""
+    """An element with its text pieces in page order; ``step`` is its part of the generalised path.
+
+    ``prose`` counts its own characters outside links, ``held`` also those of the elements in
+    it, without the parts beside the article.
+    """
 
-    __slots__ = ("tag", "path", "beside", "doubtful", "inner", "parts", "prose")
+    __slots__ = ("tag", "step", "in_article", "beside", "doubtful", "inner", "parts", "prose", "held")
 
-    def __init__(self, tag: str, path: str, beside: bool, doubtful: bool = False):
-        self.tag, self.path, self.beside, self.doubtful = tag, path, beside, doubtful
+    def __init__(self, tag: str, step: str, in_article: bool = False, beside: bool = False, doubtful: bool = False):
+        self.tag, self.step, self.in_article, self.beside, self.doubtful = tag, step, in_article, beside, doubtful
         self.inner: list[Element] = []
         self.parts: list[str | Element] = []
-        self.prose = 0
+        self.prose = self.held = 0
 
 
-def _open(tag: str, attributes: str, parent: Element) -> Element:
+def _names(attributes: str) -> tuple[dict[str, str], list[list[str]]]:
+    """Class, id and role of an element, and the words of each name in them."""
     named = {key.lower(): value.strip("\"'").lower() for key, value in ATTRIBUTE.findall(attributes)}
-    names = [words for value in named.values() for name in value.split() if (words := NAME_WORDS.findall(name))]
+    return named, [words for value in named.values() for name in value.split() if (words := NAME_WORDS.findall(name))]
+
+
+def _open(tag: str, attributes: str, parent: Element) -> Element:
+    named, names = _names(attributes)
+    in_article = parent.in_article or parent.tag == "article"
     # A header inside an article holds its title; any other one is the page's.
-    marks = BESIDE_WORDS if "/article" in parent.path else BESIDE_WORDS | {"header"}
+    marks = BESIDE_WORDS if in_article else BESIDE_WORDS | {"header"}
     beside = tag in BESIDE or tag == "header" and "header" in marks
     doubtful = False
     if not beside and tag not in ("html", "body", "main"):
@@ -89,7 +102,14 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
         doubtful = not beside and tag != "article" and any(
             words[0] not in LAYOUT_WORDS and (words[0] in marks or words[-1] in marks) for words in names)
     classes = "".join(f".{re.sub('[0-9]+', '', name)}" for name in sorted(named.get("class", "").split()))
-    return Element(tag, f"{parent.path}/{tag}{classes}", beside, doubtful)
+    return Element(tag, f"/{tag}{classes}", in_article, beside, doubtful)
+
+
+def _open_inline(tag: str, attributes: str, parent: Element) -> Element | None:
+    """An element within a paragraph, if it is an advert or share link or stands in one."""
+    if parent.tag not in BLOCKS and parent.tag or any(words[0] in INLINE_WORDS for words in _names(attributes)[1]):
+        return Element(tag, f"/{tag}", parent.in_article or parent.tag == "article", beside=True)
+    return None
 
 
 def _settle(elements: list[Element]) -> None:
@@ -108,7 +128,7 @@ def _settle(elements: list[Element]) -> None:
 
 def parse(html: str) -> Element:
     """The page's block elements as a tree; broken markup is read as browsers would."""
-    root = Element("", "", False)
+    root = Element("", "")
     stack, links, elements = [root], 0, [root]
     for token in TOKEN.finditer(html):
         text, tag = token["text"], token["tag"]
@@ -124,49 +144,48 @@ def parse(html: str) -> Element:
             links = 0 if token["end"] else 1
         elif tag == "br":
             stack[-1].parts.append(" ")
-        if tag not in BLOCKS or tag in EMPTY:
+        if tag in EMPTY:
             continue
-        links = 0
+        if tag in BLOCKS:
+            links = 0
         if token["end"]:
-            at = next((n for n in range(len(stack) - 1, 0, -1) if stack[n].tag == tag), None)
-            if at:
+            # The end of an element within a paragraph says nothing about the blocks around it.
+            at = next((n for n in range(len(stack) - 1, 0, -1) if stack[n].tag == tag or tag not in BLOCKS and stack[n].tag in BLOCKS), 0)
+            if stack[at].tag == tag:
                 del stack[at:]
             continue
-        ended = ENDED_BY.get(tag, ())
-        if stack[-1].tag in ended or stack[-1].tag == "p":
-            stack.pop()
-        element = _open(tag, token["attributes"], stack[-1])
+        if tag in BLOCKS:
+            block = next(n for n in range(len(stack) - 1, -1, -1) if stack[n].tag in BLOCKS or not n)
+            if stack[block].tag in ENDED_BY.get(tag, ()) or stack[block].tag == "p":
+                del stack[block:]
+            # An advert around whole blocks may be one that was never closed, with the article in it.
+            for one in stack[block + 1:]:
+                one.beside, one.doubtful = False, True
+            element = _open(tag, token["attributes"], stack[-1])
+        elif not (element := _open_inline(tag, token["attributes"], stack[-1])):
+            continue
         stack[-1].inner.append(element)
         stack[-1].parts.append(element)
         stack.append(element)
         elements.append(element)
     if any(one.doubtful for one in elements):
         _settle(elements)
+    for one in reversed(elements):
+        one.held = 0 if one.beside else one.prose + sum(e.held for e in one.inner)
     return root
 
 
-def prose(element: Element) -> int:
-    """Characters outside links in an element, without the parts beside the article."""
-    total, todo = 0, [element]
-    while todo:
-        one = todo.pop()
-        if not one.beside:
-            total += one.prose
-            todo += one.inner
-    return total
-
-
-def best_container(root: Element) -> Element:
-    """The innermost container that still holds nearly all of the page's prose."""
-    best, held = root, prose(root)
-    while True:
-        inner = [(prose(e), n) for n, e in enumerate(best.inner) if not e.beside and e.tag in CONTAINERS]
-        most, at = max(inner, default=(0, 0), key=lambda x: (x[0], -x[1]))
-        if not most or most < INNER_SHARE * held:
-            return best
-        best, held = best.inner[at], most
-        if best.tag == "article":
-            return best
+def best_container(root: Element) -> tuple[Element, str]:
+    """The innermost container that still holds nearly all of the page's prose, and its path."""
+    best, steps = root, []
+    while best.tag != "article":
+        inner = [(e.held, -n) for n, e in enumerate(best.inner) if not e.beside and e.tag in CONTAINERS]
+        most, at = max(inner, default=(0, 0))
+        if not most or most < INNER_SHARE * best.held:
+            break
+        best = best.inner[-at]
+        steps.append(best.step)
+    return best, "".join(steps)
 
 
 def text_of(elements: list[Element]) -> str:
@@ -186,15 +205,16 @@ def text_of(elements: list[Element]) -> str:
 
 def outermost(root: Element, path: str) -> list[Element]:
     """Elements with a path, in page order."""
-    found, todo = [], [root]
+    found, todo = [], [(root, 0)]
     while todo:
-        one = todo.pop()
-        if one.beside:
+        one, at = todo.pop()
+        if one.beside or not path.startswith(one.step, at):
             continue
-        if one.path == path:
+        at += len(one.step)
+        if at == len(path):
             found.append(one)
-        elif path.startswith(one.path):
-            todo += reversed(one.inner)
+        else:
+            todo += [(e, at) for e in reversed(one.inner)]
     return found
 
 
@@ -209,7 +229,7 @@ def vote(pages):
     import pandas as pd
 
     found = (best_container(parse(html or "")) for html in pages)
-    return pd.Series([one.path if prose(one) else None for one in found], dtype="object")
+    return pd.Series([path if one.held else None for one, path in found], dtype="object")
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
@@ -236,7 +256,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             for html, known in zip(htmls.to_pylist(), paths.to_pylist()):
                 root = parse(html or "")
                 found = next((e for path in known or [] if (e := outermost(root, path))), None)
-                texts.append(text_of(found or [best_container(root)]))
+                texts.append(text_of(found or [best_container(root)[0]]))
             yield pa.RecordBatch.from_arrays([ids, urls, pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     # Written first, the table's size is known, so Spark can tell whether to ship it to the pages.
