@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,9 @@ REMEMBERED_WORDS = 200_000
 # Characters of a text that are split into words at once.
 STRETCH = 1 << 20
 
+# Distinct words that a task spells at once; its grams are counted before they are shuffled.
+SPELLED_WORDS = 100_000
+
 # A table entry is one number: the upper bits of a key, and below them its value in steps.
 VALUE_BITS, VALUE_STEPS = 16, 256
 
@@ -77,10 +80,24 @@ def spell(words: list[str]) -> Grams:
                  range_hashes(values, near, at), range_hashes(values, nearer, at + 1), range_hashes(values, nearer, at))
 
 
+def word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of all batches again, in groups of about ``SPELLED_WORDS``."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= SPELLED_WORDS:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
+
+
 def count_grams(labelled: DataFrame) -> DataFrame:
     """Per letter in context, the number of toxic and ordinary texts whose words hold it.
 
     A word counts once for each text (text, toxic), so repeated lines do not weigh more.
+    Rows are partitioned by their short context, and so are those of ``backoff_counts``.
     """
     def count_words(batches):
         for batch in batches:
@@ -93,10 +110,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
                                               "toxic": pa.array([counts[1][w] for w in words], pa.int64())})
 
     def spell_words(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            words, ordinary, toxic = batch.columns
+        for words, ordinary, toxic in (group.columns for group in word_groups(batches)):
             grams = spell(words.to_pylist())
             _, first, gram = np.unique(grams.gram, return_index=True, return_inverse=True)
             named = {name: pa.array(getattr(grams, name)[first].astype(np.int64)) for name in Grams._fields[1:]}
@@ -107,7 +121,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     words = (labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count_words, "word string, ordinary long, toxic long")
              .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
     return (words.mapInArrow(spell_words, "gram long, context long, backoff long, backoff_context long, ordinary long, toxic long")
-            .groupBy("gram", "context", "backoff", "backoff_context")
+            .repartition("backoff_context").groupBy("backoff_context", "backoff", "context", "gram")
             .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
 
@@ -122,16 +136,15 @@ def backoff_counts(docs: DataFrame) -> DataFrame:
                 list({word for text in batch.column(0).to_pylist() for words in words_of(text) for word in words}), pa.string())})
 
     def count(batches):
-        for batch in batches:
-            if batch.num_rows:
-                grams = spell(batch.column(0).to_pylist())
-                backoff, first, kinds = np.unique(grams.backoff, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"backoff": pa.array(backoff.astype(np.int64)), "kinds": pa.array(kinds),
-                                                  "backoff_context": pa.array(grams.backoff_context[first].astype(np.int64))})
+        for group in word_groups(batches):
+            grams = spell(group.column(0).to_pylist())
+            backoff, first, kinds = np.unique(grams.backoff, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"backoff": pa.array(backoff.astype(np.int64)), "kinds": pa.array(kinds),
+                                              "backoff_context": pa.array(grams.backoff_context[first].astype(np.int64))})
 
     words = docs.select(F.col("text").cast("string")).mapInArrow(distinct_words, "word string").distinct()
     return (words.mapInArrow(count, "backoff long, kinds long, backoff_context long")
-            .groupBy("backoff", "backoff_context").agg(F.sum("kinds").alias("kinds")))
+            .repartition("backoff_context").groupBy("backoff_context", "backoff").agg(F.sum("kinds").alias("kinds")))
 
 
 def log_ratios(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
@@ -141,9 +154,11 @@ def log_ratios(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
     a value of its own, for letters never seen after it: the shared backoff cancels out
     and what is left is how much weight either model gives it. Its key is inverted, as the
     letters of a context are also those of a letter in a shorter context.
+
+    A context ends with its short context, so all sums and the join find their rows in one
+    partition, and the counts are shuffled only once.
     """
-    def known(label: str) -> list[Column]:
-        return [F.sum(label).alias(f"{label}_all"), F.count_if(F.col(label) > 0).alias(f"{label}_kinds")]
+    in_context = Window.partitionBy("backoff_context", "context")
 
     def backed_off(label: str) -> Column:
         return F.when(F.col(f"{label}_all") > 0, DISCOUNT * F.col(f"{label}_kinds") / F.col(f"{label}_all")).otherwise(1.0)
@@ -152,13 +167,15 @@ def log_ratios(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
         seen = F.greatest(F.col(label) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{label}_all"), F.lit(1))
         return seen + backed_off(label) * F.col("shared")
 
-    contexts = grams.groupBy("context").agg(*known("toxic"), *known("ordinary"))
-    after = backoffs.groupBy("backoff_context").agg(F.sum("kinds").alias("kinds_after"))
-    shared = backoffs.join(after, "backoff_context").select("backoff", (F.col("kinds") / F.col("kinds_after")).alias("shared"))
-    by_gram = (grams.join(contexts, "context").join(shared, "backoff")
-               .select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("value")))
-    by_context = contexts.select(F.bitwise_not("context").alias("key"), F.log(backed_off("toxic") / backed_off("ordinary")).alias("value"))
-    return by_gram.unionByName(by_context)
+    shared = backoffs.select("backoff_context", "backoff", (
+        F.col("kinds") / F.sum("kinds").over(Window.partitionBy("backoff_context"))).alias("shared"))
+    known = grams.select("*", F.min("gram").over(in_context).alias("first"), *(
+        total for label in ("toxic", "ordinary") for total in (
+            F.sum(label).over(in_context).alias(f"{label}_all"), F.count_if(F.col(label) > 0).over(in_context).alias(f"{label}_kinds"))))
+    by_gram = F.struct(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("value"))
+    by_context = F.struct(F.bitwise_not("context").alias("key"), F.log(backed_off("toxic") / backed_off("ordinary")).alias("value"))
+    return known.join(shared, ["backoff_context", "backoff"]).select(F.inline(
+        F.when(F.col("gram") == F.col("first"), F.array(by_gram, by_context)).otherwise(F.array(by_gram))))
 
 
 def packed(ratios: DataFrame) -> np.ndarray:
@@ -265,9 +282,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_D
              .select(F.coalesce(docs["text"], F.lit("")).alias("text"), drawn["toxic"])
              .dropDuplicates(["text"]).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5))))
     texts = stored(texts, "toxicity-sample")
-    grams = stored(count_grams(texts.where("part > 0")), "toxicity-grams")
-    backoffs = stored(backoff_counts(docs), "toxicity-backoff")
-    model = Model(packed(log_ratios(grams, backoffs)), 0.0, 0.0)
+    model = Model(packed(log_ratios(count_grams(texts.where("part > 0")), backoff_counts(docs))), 0.0, 0.0)
     scored = texts.where("part = 0").select(text_scores(spark.sparkContext.broadcast(model))("text").alias("score"), "toxic").toPandas()
     slope, middle = calibrate(scored["score"].to_numpy(float), scored["toxic"].to_numpy(bool))
     return spark.sparkContext.broadcast(model._replace(slope=slope, middle=middle))
