@@ -82,6 +82,25 @@ def test_story_clusters_against_all_pairs(spark):
     assert got == components_by_brute_force([r[0] for r in nodes], edges)
 
 
+@pytest.mark.parametrize("vocabulary, length", [(14, (4, 6)), (60, (12, 18))])
+def test_busy_stories_are_chained_rather_than_paired(spark, vocabulary, length):
+    """Made-up items that share a few words all the time, and others of many words."""
+    rng = random.Random(3)
+    rows = [(f"i{i:04d}", "f", "en" if i % 4 else "de", T0 + timedelta(minutes=rng.randrange(0, 60 * 24 * 40)), [],
+             rng.sample([f"w{j}" for j in range(vocabulary)], rng.randint(*length)), [], [], "") for i in range(700)]
+    df = spark.createDataFrame(rows, TRENDS)
+    edges = [(a[0], b[0]) for a, b in itertools.combinations(rows, 2)
+             if a[2] == b[2] and abs(a[3] - b[3]) <= timedelta(hours=48) and len(set(a[5]) & set(b[5])) >= 4]
+    got = {r.item_id: (r.cluster_id, r.size) for r in graphs.story_clusters(df).collect()}
+    assert got == components_by_brute_force([r[0] for r in rows], edges)
+
+
+def test_links_of_a_story_grow_with_its_items(spark):
+    rows = [(i, "en", T0 + timedelta(minutes=i), ["a", "b", "c", "d", "e"]) for i in range(500)]
+    sets = spark.createDataFrame(rows, "row long, language string, pub_date timestamp, nouns array<string>")
+    assert graphs.story_links(sets).count() == 499
+
+
 def test_page_rank_against_power_iteration(spark):
     edges = [("en", "a", "b", 3), ("en", "b", "c", 1), ("en", "a", "c", 2), ("en", "c", "d", 5),
              ("de", "x", "y", 2)]

@@ -4,12 +4,9 @@
   functions, banded locality-sensitive hashing, then exact Jaccard on the
   candidate pairs. Items with identical sets are collapsed to one
   representative before hashing, so copies do not flood the buckets.
-* Story edges: prefix filtering. With terms ordered rarest first, two sets that
-  share at least ``t`` terms share a term among the first ``|set| - t + 1`` of
-  each, so only those prefix terms are joined, and only between items in the
-  same or neighbouring time buckets. Every candidate is verified exactly.
-* Connected components: links are rewired into stars until nothing changes, lineage
-  cut by a reliable checkpoint each round.
+* Stories: items that hold the same few nouns are chained in time instead of paired,
+  which connects the same items with far fewer links.
+* Connected components: the graph is contracted until no link is left.
 * Term rank: PageRank by power iteration on a weighted co-occurrence graph.
 """
 
@@ -17,7 +14,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.operators.analytics import term_rows
@@ -78,77 +75,112 @@ def near_duplicate_pairs(trends: DataFrame, threshold: float = 0.8, min_terms: i
                        "jaccard")
 
 
-def story_edges(trends: DataFrame, min_shared: int = 4, max_hours: int = 48) -> DataFrame:
-    """Edges (item_a < item_b): same language, within ``max_hours``, >= ``min_shared`` nouns."""
-    sets = _noun_sets(trends, min_shared)
-    df = (term_rows(sets.withColumn("noun_stems", F.col("nouns")), "noun")
-          .groupBy("language", "stem").agg(F.count(F.lit(1)).alias("df")))
-    ranked = (term_rows(sets.withColumn("noun_stems", F.col("nouns")), "noun",
-                        ["pub_date", "nouns"])
-              .join(df, ["language", "stem"]))
-    span = max_hours * 3600
-    ordered = (ranked.groupBy("item_id", "language", "pub_date", "nouns")
-               .agg(F.array_sort(F.collect_list(F.struct("df", "stem"))).alias("o")))
-    prefix = (ordered.select("item_id", "language", "pub_date",
-                             F.explode(F.slice("o", 1, F.size("o") - (min_shared - 1)))
-                             .alias("t"))
-              .select("item_id", "language", "pub_date", F.col("t.stem").alias("stem"),
-                      F.floor(F.unix_seconds("pub_date") / span).alias("bucket")))
-    left = prefix.select("language", "stem", "bucket", F.col("item_id").alias("item_a"),
-                         F.col("pub_date").alias("ta"))
-    right = prefix.select("language", "stem",
-                          F.explode(F.array(F.col("bucket") - 1, F.col("bucket"),
-                                            F.col("bucket") + 1)).alias("bucket"),
-                          F.col("item_id").alias("item_b"), F.col("pub_date").alias("tb"))
-    cand = (left.join(right, ["language", "stem", "bucket"])
-            .filter((F.col("item_a") < F.col("item_b"))
-                    & (F.abs(F.unix_micros("ta") - F.unix_micros("tb")) <= span * 1_000_000))
-            .select("item_a", "item_b").distinct())
-    na = sets.select(F.col("item_id").alias("item_a"), F.col("nouns").alias("na"))
-    nb = sets.select(F.col("item_id").alias("item_b"), F.col("nouns").alias("nb"))
-    return (cand.join(na, "item_a").join(nb, "item_b")
-            .filter(F.size(F.array_intersect("na", "nb")) >= min_shared)
-            .select("item_a", "item_b"))
+def _rarest_first(sets: DataFrame, min_shared: int) -> DataFrame:
+    """Per row of ``sets`` (with a number, ``row``) its nouns as numbers, those in fewest rows first.
+
+    Nouns of a single row link nothing and are left out, as are rows that keep fewer than
+    ``min_shared``. A noun of two languages has two numbers. ``at`` is the publication in microseconds.
+    """
+    nouns = sets.select("row", F.unix_micros("pub_date").alias("at"), "language", F.explode("nouns").alias("stem"))
+    df = small_lookup(nouns.groupBy("language", "stem").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+                      .withColumn("term", F.monotonically_increasing_id()))
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("df", "term"))), lambda x: x["term"])
+    return (nouns.join(df, ["language", "stem"]).groupBy("row", "at").agg(ordered.alias("terms"))
+            .filter(F.size("terms") >= min_shared))
+
+
+def _each_first(rows: DataFrame, name: str, left: int) -> DataFrame:
+    """Rows repeated for each of their ``terms`` that ``left`` others follow: it moves to ``name``."""
+    firsts = F.slice("terms", 1, F.size("terms") - left)
+    return (rows.select("*", F.posexplode(firsts).alias("_i", name))
+            .withColumn("terms", F.slice("terms", F.col("_i") + 2, F.size("terms"))).drop("_i"))
+
+
+def story_links(sets: DataFrame, min_shared: int = 4, max_hours: int = 48) -> DataFrame:
+    """Links (u, v) between rows of ``sets`` that connect the same rows as all story edges do.
+
+    An edge ties two rows of one language that share ``min_shared`` nouns and lie within
+    ``max_hours``. Rows that hold the same ``min_shared`` nouns are linked to the one before
+    them in time: where two of them are close enough, so are all neighbours between them. This
+    grows with the rows, not with their pairs, but fast with the nouns of a row. So rows are
+    grouped by the rarest noun they share, and a group with fewer pairs than noun
+    combinations is compared pair by pair.
+    """
+    span = max_hours * 3600 * 1_000_000
+    groups = _each_first(small_lookup(_rarest_first(sets, min_shared)), "c1", min_shared - 1)
+    groups = groups.withColumn("bucket", F.floor(F.col("at") / span))
+    combinations = F.lit(1.0)
+    for i in range(min_shared - 1):
+        combinations = combinations * (F.size("terms") - i) / (i + 1)
+    costs = (groups.groupBy("c1", "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(combinations).alias("n_sets"))
+             .groupBy("c1").agg(F.sum(1.5 * F.col("n") * F.col("n")).alias("n_pairs"), F.sum("n_sets").alias("n_sets")))
+    costs = small_lookup(costs.select("c1", "n_sets", (F.col("n_pairs") < F.col("n_sets")).alias("paired")))
+    groups = groups.join(costs.select("c1", "paired"), "c1")
+
+    a = groups.where("paired").select("c1", "bucket", F.col("row").alias("u"), F.col("at").alias("ta"), F.col("terms").alias("na"))
+    b = groups.where("paired").select("c1", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
+                                      F.col("row").alias("v"), F.col("at").alias("tb"), F.col("terms").alias("nb"))
+    pairs = (a.join(b, ["c1", "bucket"]).where((F.col("u") > F.col("v")) & (F.abs(F.col("ta") - F.col("tb")) <= span)
+                                               & (F.size(F.array_intersect("na", "nb")) >= min_shared - 1)))
+
+    # Combinations are made after the shuffle, in tasks of about a million.
+    total = costs.where("not paired").agg(F.sum("n_sets")).first()[0] or 0
+    tasks = max(int(total // 1_000_000) + 1, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    alike = groups.where("not paired").select("row", "at", "c1", "terms").repartition(tasks, "c1")
+    for i in range(2, min_shared + 1):
+        alike = _each_first(alike, f"c{i}", min_shared - i)
+    before = F.lag(F.struct("row", "at")).over(
+        Window.partitionBy(*[f"c{i}" for i in range(1, min_shared + 1)]).orderBy("at"))
+    chained = (alike.drop("terms").withColumn("before", before).where(F.col("at") - F.col("before.at") <= span)
+               .select(F.greatest("row", "before.row").alias("u"), F.least("row", "before.row").alias("v")))
+    return pairs.select("u", "v").unionByName(chained).distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item_b") -> DataFrame:
     """Per node of ``edges``: ``node`` and ``component`` (the smallest node id in it).
 
-    Links are rewired in alternating star steps: first every node hands its larger
-    neighbours to the smallest node it knows, then every node and its smaller
-    neighbours are tied to the smallest of them. Both keep what is connected connected
-    and never add links; the fixed point ties each node directly to the smallest id of
-    its component. The loop runs until a round changes nothing, about log(n) rounds.
-    A node holding most links is one row on the aggregated side of each join, so its
-    links can be split over tasks (AQE skew join).
+    The graph is contracted until no link is left. In each round every node moves to the
+    first of itself and its neighbours, in an order drawn anew for the round, and the links
+    follow. Linked nodes stay linked or become one, and a node never leaves its component.
+    Links within a merged node vanish, so the rounds get smaller fast, about log(n) of them.
     """
-    links = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
-             .where("u != v").distinct().checkpoint())
-    seen = None
-    while True:
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (both.join(nearest, "u").where("v > u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(lowest, "u").where("v != m")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        links = small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == seen:
+    links = small_lookup(edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+                         .where("u != v").distinct())
+    moved = None
+    for turn in count():
+        if links.isEmpty():
             break
-        seen = state
-    roots = links.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
-    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        first = F.min(F.struct(F.xxhash64("v", F.lit(turn)).alias("order"), F.col("v").alias("node"))).alias("first")
+        own = F.struct(F.xxhash64("u", F.lit(turn)).alias("order"), F.col("u").alias("node"))
+        step = small_lookup(both.groupBy("u").agg(first).select("u", F.least(own, "first")["node"].alias("to")))
+        to_u, to_v = step.withColumnRenamed("to", "a"), step.select(F.col("u").alias("v"), F.col("to").alias("b"))
+        links = small_lookup(links.join(to_u, "u").join(to_v, "v").where("a != b")
+                             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+        if moved is None:
+            moved = step.select(F.col("u").alias("node"), F.col("to").alias("at"))
+        else:
+            moved = (moved.join(step.withColumnRenamed("u", "at"), "at", "left")
+                     .select("node", F.coalesce("to", "at").alias("at")))
+    if moved is None:
+        return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    moved = small_lookup(moved)
+    return moved.join(small_lookup(moved.groupBy("at").agg(F.min("node").alias("component"))), "at").select("node", "component")
 
 
 def story_clusters(trends: DataFrame, min_shared: int = 4, max_hours: int = 48) -> DataFrame:
     """Items in stories of at least two items: item_id, cluster_id, size."""
-    comps = connected_components(story_edges(trends, min_shared, max_hours))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return (comps.join(sizes, "component")
-            .select(F.col("node").alias("item_id"), F.col("component").alias("cluster_id"),
-                    "size"))
+    sets = small_lookup(_noun_sets(trends, min_shared).where("language is not null and item_id is not null")
+                        .withColumn("row", F.monotonically_increasing_id()))
+    # Rows of one item belong together.
+    first = sets.groupBy("item_id").agg(F.min("row").alias("v"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    same = sets.select("item_id", F.col("row").alias("u")).join(first, "item_id").where("u > v").select("u", "v")
+    comps = connected_components(story_links(sets, min_shared, max_hours).unionByName(same), "u", "v")
+    items = small_lookup(comps.join(sets.select("item_id", F.col("row").alias("node")), "node")
+                         .select("item_id", "component").distinct())
+    stories = small_lookup(items.groupBy("component").agg(F.min("item_id").alias("cluster_id"), F.count(F.lit(1)).alias("size"))
+                           .where("size > 1"))
+    return items.join(stories, "component").select("item_id", "cluster_id", "size")
 
 
 def story_summary(trends: DataFrame, clusters: DataFrame, k: int = 5) -> DataFrame:
