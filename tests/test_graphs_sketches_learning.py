@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendmill.operators import graphs, sketches
+from trendmill.operators.overlap import closest_sets
 from trendmill.plans import learning
 from trendmill.schemas import TRENDS
 
@@ -122,6 +123,19 @@ def test_page_rank_against_power_iteration(spark):
     assert sum(v for (lang, _), v in got.items() if lang == "en") == pytest.approx(1.0)
 
 
+def test_closest_sets_are_found_across_blocks(spark):
+    """Made-up sets; all hold element 0, some are equal, one shares nothing and one is empty."""
+    rng = random.Random(11)
+    sets = {f"s{i:02d}": {0, *rng.sample(range(1, 30), rng.randrange(8))} for i in range(60)} | {"apart": {99}, "bare": set()}
+    rows = [(name, len(s), list(s)) for name, s in sets.items()]
+    got = closest_sets(spark.createDataFrame(rows, "name string, size long, elements array<long>"), k=4, block=9).collect()
+    want = set()
+    for name, s in sets.items():
+        others = sorted((-len(s & o) / len(s | o), other, len(s & o)) for other, o in sets.items() if other != name and s & o)
+        want |= {(name, rank, other, n, -score) for rank, (score, other, n) in enumerate(others[:4], 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
 def test_sketch_estimates_within_bounds(spark, sf001):
     trends = spark.read.schema(TRENDS).parquet(f"{sf001}/prior_trends.parquet")
     est = sketches.approx_sources_per_term(trends).collect()

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmill.operators.overlap import closest_sets
 from trendmill.operators.ranking import top_k_per_group
 from trendmill.operators.sizing import small_lookup
 
@@ -399,19 +400,11 @@ def term_burst_scores(trends: DataFrame, kind: str = "noun", start=date(2026, 3,
 
 def source_similarity(trends: DataFrame, kind: str = "noun", k: int = 5) -> DataFrame:
     """Per non-empty domain, the k domains whose term sets overlap most (Jaccard)."""
-    terms = (term_rows(trends.filter(F.col("root_domain") != ""), kind, ["root_domain"])
-             .select("root_domain", "language", "stem").distinct())
-    sizes = terms.groupBy("root_domain").agg(F.count(F.lit(1)).alias("size"))
-    other = terms.select(F.col("root_domain").alias("other_domain"), "language", "stem")
-    shared = (terms.join(other, ["language", "stem"])
-              .filter(F.col("root_domain") != F.col("other_domain"))
-              .groupBy("root_domain", "other_domain").agg(F.count(F.lit(1)).alias("n_shared")))
-    sa = small_lookup(sizes)
-    sb = sa.select(F.col("root_domain").alias("other_domain"), F.col("size").alias("other_size"))
-    scored = (shared.join(sa, "root_domain").join(sb, "other_domain")
-              .withColumn("jaccard", F.col("n_shared")
-                          / (F.col("size") + F.col("other_size") - F.col("n_shared"))))
-    ranked = top_k_per_group(scored, ["root_domain"],
-                             [F.col("jaccard").desc(), F.col("other_domain").asc()], k,
-                             shard_cols=["other_domain"])
-    return ranked.select("root_domain", "rank", "other_domain", "n_shared", "jaccard")
+    terms = small_lookup(term_rows(trends.filter(F.col("root_domain") != ""), kind, ["root_domain"])
+                         .select("root_domain", "language", "stem").distinct())
+    shared = small_lookup(terms.groupBy("language", "stem").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+                          .select("language", "stem", F.monotonically_increasing_id().alias("term")))
+    sets = (terms.join(shared, ["language", "stem"], "left").groupBy(F.col("root_domain").alias("name"))
+            .agg(F.count(F.lit(1)).alias("size"), F.collect_list("term").alias("elements")))
+    return closest_sets(sets, k).select(F.col("name").alias("root_domain"), "rank",
+                                        F.col("other").alias("other_domain"), "n_shared", "jaccard")
