@@ -56,6 +56,22 @@ def test_near_duplicates_against_all_pairs(spark):
         assert v == pytest.approx(truth[k])
 
 
+def test_near_duplicates_among_common_nouns_are_all_found(spark):
+    """Made-up items on either side of the length up to which sets are paired exactly."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(150):
+        nouns = [f"w{j}" for j in range(24)][: rng.choice([5, 6, 9, 11, 16, 18, 19, 21])]
+        nouns = set(nouns) - set(rng.sample(nouns, rng.randrange(3))) | set(rng.sample(["p", "q", "r"], rng.randrange(2)))
+        rows.append((f"i{i:04d}", "f", "en", T0, [], sorted(nouns), [], [], ""))
+    got = [tuple(r) for r in graphs.near_duplicate_pairs(spark.createDataFrame(rows, TRENDS)).collect()]
+    want = {(a[0], b[0], len(set(a[5]) & set(b[5])) / len(set(a[5]) | set(b[5]))) for a, b in itertools.combinations(rows, 2)
+            if min(len(a[5]), len(b[5])) >= 5 and len(set(a[5]) & set(b[5])) / len(set(a[5]) | set(b[5])) >= 0.8}
+    short = {r[0] for r in rows if len(r[5]) <= 18}
+    assert len(got) == len(set(got)) and set(got) <= want
+    assert {p for p in want if {p[0], p[1]} <= short} <= set(got) and len(got) >= 0.99 * len(want)
+
+
 def components_by_brute_force(nodes, edges):
     parent = {n: n for n in nodes}
 

@@ -1,9 +1,8 @@
 """Similarity and graph jobs over item noun sets, without comparing all pairs.
 
-* Near duplicates: MinHash signatures computed per row with higher-order array
-  functions, banded locality-sensitive hashing, then exact Jaccard on the
-  candidate pairs. Items with identical sets are collapsed to one
-  representative before hashing, so copies do not flood the buckets.
+* Near duplicates: short sets are looked up without the few nouns that a similar set may
+  lack; long ones by MinHash signatures and banded locality-sensitive hashing. Items with
+  identical sets are collapsed to one first.
 * Stories: items that hold the same few nouns are chained in time instead of paired,
   which connects the same items with far fewer links.
 * Connected components: the graph is contracted until no link is left.
@@ -12,7 +11,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
+from math import comb
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,43 +34,81 @@ def _jaccard(a: str, b: str):
     return inter / (F.size(F.col(a)) + F.size(F.col(b)) - inter)
 
 
-def near_duplicate_pairs(trends: DataFrame, threshold: float = 0.8, min_terms: int = 5,
-                         bands: int = 20, rows_per_band: int = 5) -> DataFrame:
-    """Pairs (item_a < item_b) of one language with noun-set Jaccard >= ``threshold``.
+def _most_cut(n: int, threshold: float) -> int:
+    """How many of ``n`` nouns a set may hold that a similar one lacks."""
+    return max(x for x in range(n + 1) if (n - x) / n >= threshold)
+
+
+def _cut_sets(sets: DataFrame, longest: int, threshold: float) -> DataFrame:
+    """Each set without any of its nouns that a similar set may lack: set, cut, n_kept, h1, h2."""
+    cuts = [sets.where(F.size("nouns") <= longest)
+            .select("set", "language", "nouns", F.array().cast("array<string>").alias("cut"), F.lit(0).alias("at"))]
+    for x in range(1, _most_cut(longest, threshold) + 1):
+        cuts.append(cuts[-1].where((F.size("nouns") - x) / F.size("nouns") >= threshold)
+                    .select("*", F.posexplode(F.slice("nouns", F.col("at") + 1, F.size("nouns"))).alias("i", "noun"))
+                    .select("set", "language", "nouns", F.concat("cut", F.array("noun")).alias("cut"),
+                            (F.col("at") + F.col("i") + 1).alias("at")))
+    kept = F.array_except("nouns", "cut")
+    return reduce(DataFrame.unionByName, cuts).select(
+        "set", "cut", F.size(kept).alias("n_kept"), F.xxhash64("language", kept).alias("h1"),
+        F.xxhash64(F.lit(1), "language", kept).alias("h2"))
+
+
+def _similar_short_sets(sets: DataFrame, longest: int, threshold: float) -> DataFrame:
+    """Pairs (a, b, jaccard) of sets with at most ``longest`` nouns, all of them and each once.
 
-    With 20 bands of 5 rows a pair at similarity 0.8 becomes a candidate with
-    probability 1 - (1 - 0.8^5)^20, above 0.999.
+    Two sets become equal if each loses the nouns that the other lacks. A set looks only for
+    sets that lose as many nouns as itself or fewer, and so few that the pair is similar, so
+    common nouns bring no candidates that fail.
     """
-    sets = _noun_sets(trends, min_terms)
-    reps = sets.groupBy("language", "nouns").agg(F.min("item_id").alias("rep"))
-    n_hash = bands * rows_per_band
-    sig = F.transform(F.sequence(F.lit(0), F.lit(n_hash - 1)),
+    b = _cut_sets(sets, longest, threshold).withColumn("n", F.size("cut"))
+    a = b.select(F.col("set").alias("a"), F.col("cut").alias("cut_a"), F.col("n").alias("n_a"), "n_kept", "h1", "h2",
+                 F.explode(F.sequence(F.lit(0), "n")).alias("n")).where(
+        (F.col("n_a") > 0) & (F.col("n_kept") / (F.col("n_kept") + F.col("n_a") + F.col("n")) >= threshold))
+    # Far more rows than their tables' sizes suggest: not to be broadcast.
+    return (a.join(b.withColumnRenamed("set", "b").hint("merge"), ["h1", "h2", "n_kept", "n"])
+            .where(((F.col("n_a") > F.col("n")) | (F.col("a") < F.col("b"))) & ~F.arrays_overlap("cut_a", "cut"))
+            .select("a", "b", (F.col("n_kept") / (F.col("n_kept") + F.col("n_a") + F.col("n"))).alias("jaccard")))
+
+
+def _similar_long_sets(sets: DataFrame, longest: int, threshold: float, bands: int, rows_per_band: int) -> DataFrame:
+    """Pairs (a, b, jaccard) of which one has more than ``longest`` nouns, by banded MinHash."""
+    near = sets.where(F.size("nouns") >= (longest + 1) * threshold)
+    sig = F.transform(F.sequence(F.lit(0), F.lit(bands * rows_per_band - 1)),
                       lambda i: F.array_min(F.transform("nouns", lambda s: F.xxhash64(s, i))))
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band)))
-    buckets = (reps.withColumn("sig", sig)
-               .select("language", "rep", F.posexplode(band_keys).alias("band", "h")))
-    a = buckets.select("language", "band", "h", F.col("rep").alias("rep_a"))
-    b = buckets.select("language", "band", "h", F.col("rep").alias("rep_b"))
-    candidates = (a.join(b, ["language", "band", "h"])
-                  .filter(F.col("rep_a") < F.col("rep_b"))
-                  .select("language", "rep_a", "rep_b").distinct())
-    ra = reps.select("language", F.col("rep").alias("rep_a"), F.col("nouns").alias("na"))
-    rb = reps.select("language", F.col("rep").alias("rep_b"), F.col("nouns").alias("nb"))
-    similar = (candidates.join(ra, ["language", "rep_a"]).join(rb, ["language", "rep_b"])
-               .withColumn("jaccard", _jaccard("na", "nb"))
-               .filter(F.col("jaccard") >= threshold)
-               .select("language", "na", "nb", "jaccard"))
-    ma = sets.select("language", F.col("nouns").alias("na"), F.col("item_id").alias("x"))
-    mb = sets.select("language", F.col("nouns").alias("nb"), F.col("item_id").alias("y"))
-    across = (similar.join(ma, ["language", "na"]).join(mb, ["language", "nb"])
-              .select("x", "y", "jaccard"))
-    same_a = sets.select("language", "nouns", F.col("item_id").alias("x"))
-    same_b = sets.select("language", "nouns", F.col("item_id").alias("y"))
-    identical = (same_a.join(same_b, ["language", "nouns"])
-                 .filter(F.col("x") < F.col("y"))
-                 .select("x", "y", F.lit(1.0).alias("jaccard")))
+    buckets = near.withColumn("sig", sig).select("language", "set", F.size("nouns").alias("n"), F.posexplode(band_keys).alias("band", "h"))
+    a = buckets.where(F.col("n") > longest).select("language", "band", "h", F.col("set").alias("a"))
+    b = buckets.select("language", "band", "h", F.col("set").alias("b"), "n")
+    candidates = (a.join(b.hint("merge"), ["language", "band", "h"]).where((F.col("n") <= longest) | (F.col("a") < F.col("b")))
+                  .select("a", "b").distinct())
+    return (candidates.join(near.select(F.col("set").alias("a"), F.col("nouns").alias("na")), "a")
+            .join(near.select(F.col("set").alias("b"), F.col("nouns").alias("nb")), "b")
+            .withColumn("jaccard", _jaccard("na", "nb")).where(F.col("jaccard") >= threshold).select("a", "b", "jaccard"))
+
+
+def near_duplicate_pairs(trends: DataFrame, threshold: float = 0.8, min_terms: int = 5,
+                         bands: int = 20, rows_per_band: int = 5) -> DataFrame:
+    """Pairs (item_a < item_b) of one language with noun-set Jaccard >= ``threshold``.
+
+    Sets short enough to try all nouns that a similar set may lack (18 nouns at 0.8) are
+    paired exactly. Pairs with a longer set are found by MinHash: with 20 bands of 5 rows a
+    pair at similarity 0.8 becomes a candidate with probability 1 - (1 - 0.8^5)^20, above 0.999.
+    """
+    longest = 0
+    while longest < 64 and sum(comb(longest + 1, x) for x in range(_most_cut(longest + 1, threshold) + 1)) <= 1000:
+        longest += 1
+    items = _noun_sets(trends, min_terms)
+    sets = small_lookup(items.select("language", "nouns").distinct().withColumn("set", F.monotonically_increasing_id()))
+    members = small_lookup(items.join(sets, ["language", "nouns"]).select("set", "item_id"))
+    similar = (_similar_short_sets(sets, longest, threshold)
+               .unionByName(_similar_long_sets(sets, longest, threshold, bands, rows_per_band)))
+    across = (similar.join(members.select(F.col("set").alias("a"), F.col("item_id").alias("x")), "a")
+              .join(members.select(F.col("set").alias("b"), F.col("item_id").alias("y")), "b").select("x", "y", "jaccard"))
+    identical = (members.withColumnRenamed("item_id", "x").join(members.withColumnRenamed("item_id", "y"), "set")
+                 .filter(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("jaccard")))
     both = across.unionByName(identical)
     return both.select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"),
                        "jaccard")
@@ -120,7 +159,7 @@ def story_links(sets: DataFrame, min_shared: int = 4, max_hours: int = 48) -> Da
     a = groups.where("paired").select("c1", "bucket", F.col("row").alias("u"), F.col("at").alias("ta"), F.col("terms").alias("na"))
     b = groups.where("paired").select("c1", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
                                       F.col("row").alias("v"), F.col("at").alias("tb"), F.col("terms").alias("nb"))
-    pairs = (a.join(b, ["c1", "bucket"]).where((F.col("u") > F.col("v")) & (F.abs(F.col("ta") - F.col("tb")) <= span)
+    pairs = (a.join(b.hint("merge"), ["c1", "bucket"]).where((F.col("u") > F.col("v")) & (F.abs(F.col("ta") - F.col("tb")) <= span)
                                                & (F.size(F.array_intersect("na", "nb")) >= min_shared - 1)))
 
     # Combinations are made after the shuffle, in tasks of about a million.
