@@ -190,3 +190,28 @@ def test_compaction_keeps_rows_and_bounds_files(spark, sf0001):
     assert files(packed).agg(F.max("n")).first()[0] == 1 < files(read_trends(spark, f"{path}/scattered")).agg(F.max("n")).first()[0]
     empty = compact_trends(spark, f"{path}/none", f"{path}/still-none")
     assert empty.count() == 0 and not os.path.exists(f"{path}/still-none")
+
+
+def test_mined_ids_keep_their_items_out_of_later_micro_batches(spark, tmp_path):
+    from trendmill.streaming.mining import first_deliveries
+
+    def add(table: str, name: str, ids: list[str]) -> None:
+        spark.createDataFrame([(i,) for i in ids], "id string").write.parquet(f"{tmp_path}/{table}/{name}")
+
+    def run() -> list[str]:
+        def read(table):
+            return spark.readStream.schema("id string").parquet(f"{tmp_path}/{table}/*")
+        rows, seen = first_deliveries(read("items"), read("mined")), []
+
+        def collect(batch, _batch_id):
+            seen.extend(r.id for r in batch.collect())
+
+        (rows.writeStream.foreachBatch(collect).option("checkpointLocation", f"{tmp_path}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+        return sorted(seen)
+
+    add("items", "one", ["a", "b", "b"])
+    add("mined", "one", ["m", "n"])
+    assert run() == ["a", "b"]
+    add("items", "two", ["a", "c", "m"])
+    assert run() == ["c"]
