@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 import regex
 
 from trendmill.functions.markup import extract_fields_text, strip_html_text
+from trendmill.operators.tasks import build_tasks
 from trendmill.plans import mining
 from trendmill.schemas import (FEED_ITEMS, FEED_SCHEDULES, FEEDS, LEXICON, STOPWORDS,
                                SUFFIX_RULES, TRENDS, TRENDS_COLUMNS)
@@ -97,3 +98,13 @@ def test_mining_with_a_hot_feed_and_a_label_on_every_item(spark):
     assert got == _expected(items[:240], feeds)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_content_of_items_is_not_shuffled_to_their_feeds(spark):
+    feeds = spark.createDataFrame([(f"f{i}", f"https://n{i}.example.com/rss", None, "en", None, True, True, None)
+                                   for i in range(300)], FEEDS)
+    items = spark.createDataFrame([("i1", "f7", None, None, T0, "<item/>")], FEED_ITEMS)
+    tasks = build_tasks(items, feeds, spark.createDataFrame([("com",)], SUFFIX_RULES))
+    plan = tasks._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [(r.item_id, r.root_domain) for r in tasks.collect()] == [("i1", "example.com")]

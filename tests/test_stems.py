@@ -140,3 +140,13 @@ def test_mine_tasks_plan_broadcasts_lookups_and_runs_no_python(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     # Label phrases (the only markup work) are computed and stored beforehand.
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_mine_tasks_sorts_narrow_rows(spark):
+    lex, sw = tables(spark)
+    tasks = spark.createDataFrame([("i1", "f1", "en", None, "example.com", ["Cats"], "The City walks")],
+                                  "item_id string, feed_id string, language string, pub_date timestamp, "
+                                  "root_domain string, categories array<string>, text string")
+    plan = mine_tasks(tasks, lex, sw)._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "ObjectHashAggregate(keys=[" in line]
+    assert grouped and not any("root_domain" in line.split("functions=")[0] for line in grouped)

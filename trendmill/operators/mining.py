@@ -35,9 +35,19 @@ def _labels_of(df: DataFrame, languages: Sequence[str]) -> DataFrame:
         "language", F.coalesce(F.col("categories"), empty_strings()).alias("categories"))
 
 
-def _stem_set(keep: Column, pos: Sequence[str]) -> Column:
-    return F.array_sort(F.collect_set(F.when(keep & F.col("pos").isin(list(pos)),
-                                             F.lower(F.col("lemma")))))
+# What an element of an item is, and what it gives.
+_ITEM, _WORD, _LABEL = 0, 1, 2
+_NOTHING, _NOUN, _VERB, _ADJECTIVE, _CATEGORY = 0, 1, 2, 3, 4
+
+
+def _listed_words(lexicon: DataFrame) -> DataFrame:
+    """What the words of the lexicon give: language, source, value, kind, stem."""
+    lemma, pos = F.coalesce("_lex_lemma", "_lex_form"), F.coalesce("_lex_pos", F.lit("NOUN"))
+    kind = (F.when(lemma == "", _NOTHING).when(pos.isin(list(NOUN_POS)), _NOUN).when(pos.isin(list(VERB_POS)), _VERB)
+            .when(pos.isin(list(ADJECTIVE_POS)), _ADJECTIVE).otherwise(_NOTHING))
+    return prepare_lexicon(lexicon).select(
+        F.col("_lex_language").alias("language"), F.lit(_WORD).alias("source"), F.col("_lex_form").alias("value"),
+        kind.alias("kind"), F.lower(lemma).alias("stem"))
 
 
 def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
@@ -50,12 +60,11 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     empty arrays; tasks with blank text and no labels still yield a row.
 
     The text tokens and the category labels of an item are exploded together
-    into one frame, annotated by joins (lexicon and stop words for tokens, the
-    stored per-label phrases for labels) and folded back into the four
-    arrays by one aggregation on the item's columns. The tasks are read once,
-    and the aggregation's partial phase runs where the tokens are made, so the
-    shuffle before its final phase moves one partial row per item, not one row
-    per token.
+    into one frame, annotated by joins (stop words and lexicon for tokens, the
+    stored per-label phrases for labels) and folded back into the four arrays
+    by one aggregation. That sorts a row for every stem, so these rows are kept
+    narrow: the item's other columns travel in a single row of their own, and
+    words that give no stem are left out.
 
     ``label_source`` (``language`` and ``categories`` columns) may name a
     cheaper frame holding at least the tasks' labels, such as the tasks before
@@ -75,43 +84,32 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     # Stems are sets of words made of letters, so each such word is needed once.
     tokens = F.filter(F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0)),
                       lambda x: x.rlike(r"^\p{L}+$"))
+
+    def element(source: int, position: Column, value: Column) -> Column:
+        return F.struct(F.lit(source).alias("source"), position.alias("position"), value.alias("value"))
+
     elements = F.concat(
-        F.transform(tokens, lambda x, i: F.struct(
-            F.lit(True).alias("is_text"), i.alias("position"), x.alias("value"))),
-        F.transform("categories", lambda x, i: F.struct(
-            F.lit(False).alias("is_text"), i.alias("position"), x.alias("value"))))
-    rows = (prepared.select(*_BASE, F.explode_outer(elements).alias("e"))
-            .select(*_BASE, F.col("e.is_text").alias("is_text"), F.col("e.position").alias("position"),
-                    F.col("e.value").alias("value"))
-            .withColumn("_word", F.when(F.col("is_text"), F.lower(F.col("value")))))
-
-    lex = prepare_lexicon(lexicon)
+        F.array(element(_ITEM, F.lit(0), F.col("item_id"))),
+        F.transform(F.array_distinct(F.transform(tokens, F.lower)), lambda x: element(_WORD, F.lit(0), x)),
+        F.transform("categories", lambda x, i: element(_LABEL, i, x)))
+    rows = (prepared.select(*_BASE, F.explode(elements).alias("e"))
+            .select("item_id", "language", "e.*", F.when(F.col("e.source") == _ITEM, F.struct(*_BASE[1:])).alias("item")))
+    key = ["language", "source", "value"]
     stop = prepare_stopwords(stopwords).select(
-        F.col("_sw_language").alias("_t_lang"), F.col("_sw_word").alias("_t_word"),
-        F.lit(True).alias("_is_stop"))
-    annotated = (rows
-                 .join(lex, (F.col("language") == lex["_lex_language"])
-                       & (F.col("_word") == lex["_lex_form"]), "left")
-                 .join(stop, (F.col("language") == F.col("_t_lang"))
-                       & (F.col("_word") == F.col("_t_word")), "left"))
-    fallback_pos = F.when(F.col("value").rlike(r"\p{N}"), "NUM").otherwise("NOUN")
-    annotated = (annotated
-                 .withColumn("lemma", F.coalesce(F.col("_lex_lemma"), F.col("_word")))
-                 .withColumn("pos", F.coalesce(F.col("_lex_pos"), fallback_pos)))
-    keep = (F.coalesce(F.col("is_text"), F.lit(False)) & F.col("value").rlike(r"^\p{L}+$")
-            & F.col("_is_stop").isNull() & F.col("lemma").isNotNull() & (F.col("lemma") != ""))
-    stem_aggs = [_stem_set(keep, NOUN_POS).alias("noun_stems"),
-                 _stem_set(keep, VERB_POS).alias("verb_stems"),
-                 _stem_set(keep, ADJECTIVE_POS).alias("adjective_stems")]
-
-    p = phrases.select(F.col("language").alias("_p_language"),
-                       F.col("label").alias("_p_label"), "phrase")
-    label = F.when(~F.col("is_text"), F.col("value"))
-    annotated = annotated.join(p, (F.col("language") == F.col("_p_language"))
-                               & (label == F.col("_p_label")), "left")
-    ordered = F.array_sort(F.collect_list(F.when(F.col("phrase").isNotNull(),
-                                                 F.struct("position", "phrase"))))
-    out = annotated.groupBy(*_BASE).agg(
-        *stem_aggs, F.transform(ordered, lambda x: x["phrase"]).alias("category_stems"))
-    return out.select(*[F.coalesce(c, empty_strings()).alias(c) if c.endswith("_stems")
-                        else F.col(c) for c in TRENDS_COLUMNS])
+        F.col("_sw_language").alias("language"), F.lit(_WORD).alias("source"), F.col("_sw_word").alias("value"))
+    labels = phrases.select("language", F.lit(_LABEL).alias("source"), F.col("label").alias("value"), "phrase")
+    # A word that the lexicon lacks is a noun.
+    kind = F.coalesce("kind", F.when(F.col("phrase").isNotNull(), _CATEGORY).when(F.col("source") == _WORD, _NOUN)
+                      .otherwise(_NOTHING))
+    found = (rows.join(stop, key, "left_anti").join(_listed_words(lexicon), key, "left").join(labels, key, "left")
+             .select("item_id", "item", kind.alias("kind"), "position", F.coalesce("stem", "phrase", "value").alias("stem"))
+             .where((F.col("kind") != _NOTHING) | F.col("item").isNotNull()))
+    stems = F.collect_list(F.when(F.col("kind") != _NOTHING, F.struct("kind", "position", "stem")))
+    out = found.groupBy("item_id").agg(F.first("item", ignorenulls=True).alias("item"), F.sort_array(stems).alias("stems"))
+
+    def of_kind(kind: int) -> Column:
+        return F.transform(F.filter("stems", lambda x: x["kind"] == kind), lambda x: x["stem"])
+
+    return out.select("item_id", "item.*", of_kind(_CATEGORY).alias("category_stems"), *(
+        F.array_distinct(of_kind(kind)).alias(name) for kind, name in (
+            (_NOUN, "noun_stems"), (_VERB, "verb_stems"), (_ADJECTIVE, "adjective_stems")))).select(*TRENDS_COLUMNS)
