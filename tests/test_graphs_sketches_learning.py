@@ -310,3 +310,17 @@ def test_story_summary_against_python(spark):
         assert g.n_publishers == len({r[8] for r in rs if r[8]})
         assert g.languages == sorted({r[2] for r in rs})
         assert g.top_nouns == ", ".join(top)
+
+
+def test_story_summary_reads_each_trend_row_once(spark):
+    trends, rows = built_trends(spark)
+    clusters = graphs.story_clusters(trends)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(item_id):
+        read.add(1)
+        return item_id
+
+    watched = trends.withColumn("item_id", F.udf(counted, "string").asNondeterministic()("item_id"))
+    assert graphs.story_summary(watched, clusters).count() == clusters.select("cluster_id").distinct().count()
+    assert read.value == len(rows)

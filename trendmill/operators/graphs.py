@@ -15,7 +15,7 @@ from functools import reduce
 from itertools import count
 from math import comb
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.operators.analytics import term_rows
@@ -147,7 +147,7 @@ def story_links(sets: DataFrame, min_shared: int = 4, max_hours: int = 48) -> Da
     """
     span = max_hours * 3600 * 1_000_000
     groups = _each_first(small_lookup(_rarest_first(sets, min_shared)), "c1", min_shared - 1)
-    groups = groups.withColumn("bucket", F.floor(F.col("at") / span))
+    groups = groups.where("at is not null").withColumn("bucket", F.floor(F.col("at") / span))
     combinations = F.lit(1.0)
     for i in range(min_shared - 1):
         combinations = combinations * (F.size("terms") - i) / (i + 1)
@@ -156,11 +156,12 @@ def story_links(sets: DataFrame, min_shared: int = 4, max_hours: int = 48) -> Da
     costs = small_lookup(costs.select("c1", "n_sets", (F.col("n_pairs") < F.col("n_sets")).alias("paired")))
     groups = groups.join(costs.select("c1", "paired"), "c1")
 
-    a = groups.where("paired").select("c1", "bucket", F.col("row").alias("u"), F.col("at").alias("ta"), F.col("terms").alias("na"))
-    b = groups.where("paired").select("c1", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
-                                      F.col("row").alias("v"), F.col("at").alias("tb"), F.col("terms").alias("nb"))
-    pairs = (a.join(b.hint("merge"), ["c1", "bucket"]).where((F.col("u") > F.col("v")) & (F.abs(F.col("ta") - F.col("tb")) <= span)
-                                               & (F.size(F.array_intersect("na", "nb")) >= min_shared - 1)))
+    # Rows meet in time order, so each goes to its group once.
+    recent = Window.partitionBy("c1").orderBy("at").rangeBetween(-span, 0)
+    pairs = (groups.where("paired").select("row", "terms", F.collect_list(F.struct("row", "terms")).over(recent).alias("recent"))
+             .select(F.col("row").alias("u"), F.explode(F.transform(
+                 F.filter("recent", lambda x: (x["row"] != F.col("row")) & (F.size(F.array_intersect(x["terms"], F.col("terms"))) >= min_shared - 1)),
+                 lambda x: x["row"])).alias("v")))
 
     # Combinations are made after the shuffle, in tasks of about a million.
     total = costs.where("not paired").agg(F.sum("n_sets")).first()[0] or 0
@@ -171,8 +172,8 @@ def story_links(sets: DataFrame, min_shared: int = 4, max_hours: int = 48) -> Da
     before = F.lag(F.struct("row", "at")).over(
         Window.partitionBy(*[f"c{i}" for i in range(1, min_shared + 1)]).orderBy("at"))
     chained = (alike.drop("terms").withColumn("before", before).where(F.col("at") - F.col("before.at") <= span)
-               .select(F.greatest("row", "before.row").alias("u"), F.least("row", "before.row").alias("v")))
-    return pairs.select("u", "v").unionByName(chained).distinct()
+               .select(F.col("row").alias("u"), F.col("before.row").alias("v")))
+    return pairs.unionByName(chained).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item_b") -> DataFrame:
@@ -183,8 +184,7 @@ def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item
     follow. Linked nodes stay linked or become one, and a node never leaves its component.
     Links within a merged node vanish, so the rounds get smaller fast, about log(n) of them.
     """
-    links = small_lookup(edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
-                         .where("u != v").distinct())
+    links = small_lookup(edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).where("u != v"))
     moved = None
     for turn in count():
         if links.isEmpty():
@@ -212,8 +212,8 @@ def story_clusters(trends: DataFrame, min_shared: int = 4, max_hours: int = 48)
     sets = small_lookup(_noun_sets(trends, min_shared).where("language is not null and item_id is not null")
                         .withColumn("row", F.monotonically_increasing_id()))
     # Rows of one item belong together.
-    first = sets.groupBy("item_id").agg(F.min("row").alias("v"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    same = sets.select("item_id", F.col("row").alias("u")).join(first, "item_id").where("u > v").select("u", "v")
+    same = (sets.select(F.col("row").alias("u"), F.lag("row").over(Window.partitionBy("item_id").orderBy("row")).alias("v"))
+            .where("v is not null"))
     comps = connected_components(story_links(sets, min_shared, max_hours).unionByName(same), "u", "v")
     items = small_lookup(comps.join(sets.select("item_id", F.col("row").alias("node")), "node")
                          .select("item_id", "component").distinct())
@@ -227,18 +227,28 @@ def story_summary(trends: DataFrame, clusters: DataFrame, k: int = 5) -> DataFra
 
     cluster_id, size, first and last publication, distinct feeds and non-empty
     publishers, its sorted languages, and its ``k`` heaviest nouns (most items,
-    ties by noun) joined by ', '. One aggregation per cluster plus a two-phase
-    top-k, so a very large story is never sorted in one task.
+    ties by noun) joined by ', '. The trend rows are joined to their stories once; what they
+    hold is counted per story and value, so a very large story is never in one task.
     """
-    rows = trends.join(clusters.select("item_id", "cluster_id", "size"), "item_id")
-    base = rows.groupBy("cluster_id", "size").agg(
-        F.min("pub_date").alias("first_pub_date"), F.max("pub_date").alias("last_pub_date"),
-        F.countDistinct("feed_id").alias("n_feeds"),
-        F.countDistinct(F.when(F.col("root_domain") != "", F.col("root_domain")))
-        .alias("n_publishers"),
-        F.array_sort(F.collect_set("language")).alias("languages"))
-    nouns = (rows.select("cluster_id", F.explode(F.array_distinct("noun_stems")).alias("noun"))
-             .groupBy("cluster_id", "noun").agg(F.count(F.lit(1)).alias("n_items")))
+    def held(kind: str, values: Column) -> Column:
+        return F.transform(values, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("value")))
+
+    values = F.concat(
+        held("feed", F.array("feed_id")), held("publisher", F.array("root_domain")), held("language", F.array("language")),
+        held("noun", F.coalesce(F.array_distinct("noun_stems"), F.array().cast("array<string>"))))
+    counted = small_lookup(
+        trends.select("item_id", "pub_date", "feed_id", "root_domain", "language", "noun_stems")
+        .join(clusters.select("item_id", "cluster_id", "size"), "item_id")
+        .select("cluster_id", "size", "pub_date", F.inline(values))
+        .groupBy("cluster_id", "size", "kind", "value")
+        .agg(F.count(F.lit(1)).alias("n_items"), F.min("pub_date").alias("first"), F.max("pub_date").alias("last")))
+
+    base = counted.groupBy("cluster_id", "size").agg(
+        F.min("first").alias("first_pub_date"), F.max("last").alias("last_pub_date"),
+        F.count(F.when(F.col("kind") == "feed", F.col("value"))).alias("n_feeds"),
+        F.count_if((F.col("kind") == "publisher") & (F.col("value") != "")).alias("n_publishers"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "language", F.col("value")))).alias("languages"))
+    nouns = counted.where("kind = 'noun'").select("cluster_id", F.col("value").alias("noun"), "n_items")
     top = (top_k_per_group(nouns, ["cluster_id"], [F.col("n_items").desc(), F.col("noun").asc()],
                            k, shard_cols=["noun"])
            .groupBy("cluster_id")
