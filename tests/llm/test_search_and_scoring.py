@@ -130,6 +130,13 @@ def test_log_ratios_equal_kneser_ney_probabilities(spark):
     assert found == pytest.approx([expected[word] for word in sorted(vocabulary)], abs=0.05)
 
 
+def test_letter_counts_are_dealt_out_once(spark):
+    texts = spark.createDataFrame([("river stone", True), ("river garden", False)], "text string, toxic boolean")
+    ratios = log_ratios(count_grams(texts), backoff_counts(texts))
+    plan = ratios._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(backoff_context") == 1 and "Join" not in plan
+
+
 def test_toxicity_of_odd_rows(spark):
     """Made-up texts: a nonsense word stands for abuse."""
     draw = random.Random(5)

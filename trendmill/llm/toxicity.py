@@ -94,10 +94,9 @@ def word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
-    """Per letter in context, the number of toxic and ordinary texts whose words hold it.
+    """Per letter in context, the number of toxic and ordinary texts whose words hold it, in parts to be summed.
 
     A word counts once for each text (text, toxic), so repeated lines do not weigh more.
-    Rows are partitioned by their short context, and so are those of ``backoff_counts``.
     """
     def count_words(batches):
         for batch in batches:
@@ -120,15 +119,13 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
     words = (labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count_words, "word string, ordinary long, toxic long")
              .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-    return (words.mapInArrow(spell_words, "gram long, context long, backoff long, backoff_context long, ordinary long, toxic long")
-            .repartition("backoff_context").groupBy("backoff_context", "backoff", "context", "gram")
-            .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    return words.mapInArrow(spell_words, "gram long, context long, backoff long, backoff_context long, ordinary long, toxic long")
 
 
 def backoff_counts(docs: DataFrame) -> DataFrame:
-    """In how many places of distinct words each letter follows a short context: backoff, backoff_context, kinds.
+    """In how many places of distinct words each letter follows a short context, in parts to be summed.
 
-    The words are those of all documents, labelled or not.
+    Rows have backoff, backoff_context and kinds. The words are those of all documents, labelled or not.
     """
     def distinct_words(batches):
         for batch in batches:
@@ -143,8 +140,7 @@ def backoff_counts(docs: DataFrame) -> DataFrame:
                                               "backoff_context": pa.array(grams.backoff_context[first].astype(np.int64))})
 
     words = docs.select(F.col("text").cast("string")).mapInArrow(distinct_words, "word string").distinct()
-    return (words.mapInArrow(count, "backoff long, kinds long, backoff_context long")
-            .repartition("backoff_context").groupBy("backoff_context", "backoff").agg(F.sum("kinds").alias("kinds")))
+    return words.mapInArrow(count, "backoff long, kinds long, backoff_context long")
 
 
 def log_ratios(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
@@ -155,8 +151,8 @@ def log_ratios(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
     and what is left is how much weight either model gives it. Its key is inverted, as the
     letters of a context are also those of a letter in a shorter context.
 
-    A context ends with its short context, so all sums and the join find their rows in one
-    partition, and the counts are shuffled only once.
+    A context ends with its short context, so all sums find their rows in one partition if
+    both counts are dealt out together by it. They are shuffled only once.
     """
     in_context = Window.partitionBy("backoff_context", "context")
 
@@ -167,14 +163,16 @@ def log_ratios(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
         seen = F.greatest(F.col(label) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{label}_all"), F.lit(1))
         return seen + backed_off(label) * F.col("shared")
 
-    shared = backoffs.select("backoff_context", "backoff", (
-        F.col("kinds") / F.sum("kinds").over(Window.partitionBy("backoff_context"))).alias("shared"))
-    known = grams.select("*", F.min("gram").over(in_context).alias("first"), *(
+    # Rows of the shared backoff have no gram.
+    counts = (grams.unionByName(backoffs, allowMissingColumns=True).repartition("backoff_context")
+              .groupBy("backoff_context", "backoff", "context", "gram").agg(*(F.sum(n).alias(n) for n in ("ordinary", "toxic", "kinds"))))
+    shared = F.sum("kinds").over(Window.partitionBy("backoff_context", "backoff")) / F.sum("kinds").over(Window.partitionBy("backoff_context"))
+    known = counts.withColumn("shared", shared).where("gram is not null").select("*", F.min("gram").over(in_context).alias("first"), *(
         total for label in ("toxic", "ordinary") for total in (
             F.sum(label).over(in_context).alias(f"{label}_all"), F.count_if(F.col(label) > 0).over(in_context).alias(f"{label}_kinds"))))
     by_gram = F.struct(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("value"))
     by_context = F.struct(F.bitwise_not("context").alias("key"), F.log(backed_off("toxic") / backed_off("ordinary")).alias("value"))
-    return known.join(shared, ["backoff_context", "backoff"]).select(F.inline(
+    return known.select(F.inline(
         F.when(F.col("gram") == F.col("first"), F.array(by_gram, by_context)).otherwise(F.array(by_gram))))
 
 
@@ -194,7 +192,10 @@ def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
 
     def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         wanted = wanted & high
-        found = table[np.minimum(np.searchsorted(table, wanted), len(table) - 1)]
+        # In order, neighbouring searches read the same part of the table.
+        order, at = np.argsort(wanted), np.empty(len(wanted), dtype=np.int64)
+        at[order] = np.searchsorted(table, wanted[order])
+        found = table[np.minimum(at, len(table) - 1)]
         return (found & high) == wanted, (found & ~high).astype(np.uint16).view(np.int16) / VALUE_STEPS
 
     known, score = look_up(grams.gram)
@@ -235,11 +236,11 @@ class TextScorer:
         return found
 
 
-def text_scores(model):
-    """A function of a text column: the score of each text, before calibration."""
+def text_scores(table):
+    """A function of a text column: the score of each text by a broadcast table, before calibration."""
     @F.pandas_udf(T.DoubleType())
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = TextScorer(model.value.table)
+        scorer = TextScorer(table.value)
         for texts in batches:
             # Texts that share a STRETCH of the running length are scored together.
             parts = texts.str.len().fillna(0).cumsum() // STRETCH
@@ -268,8 +269,8 @@ def calibrate(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(slope), float(cut - np.log(THRESHOLD / (1 - THRESHOLD)) / slope)
 
 
-def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS):
-    """Learn to score texts from ``labels`` (doc_id, toxic): a broadcast Model.
+def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Model:
+    """Learn to score texts from ``labels`` (doc_id, toxic): a Model, whose table is broadcast.
 
     At most ``training_documents`` labelled documents are used, drawn by a hash of their
     id; the shared backoff is counted over all documents. Rows with a null id or label are
@@ -282,16 +283,15 @@ def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_D
              .select(F.coalesce(docs["text"], F.lit("")).alias("text"), drawn["toxic"])
              .dropDuplicates(["text"]).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5))))
     texts = stored(texts, "toxicity-sample")
-    model = Model(packed(log_ratios(count_grams(texts.where("part > 0")), backoff_counts(docs))), 0.0, 0.0)
-    scored = texts.where("part = 0").select(text_scores(spark.sparkContext.broadcast(model))("text").alias("score"), "toxic").toPandas()
+    table = spark.sparkContext.broadcast(packed(log_ratios(count_grams(texts.where("part > 0")), backoff_counts(docs))))
+    scored = texts.where("part = 0").select(text_scores(table)("text").alias("score"), "toxic").toPandas()
     slope, middle = calibrate(scored["score"].to_numpy(float), scored["toxic"].to_numpy(bool))
-    return spark.sparkContext.broadcast(model._replace(slope=slope, middle=middle))
+    return Model(table, slope, middle)
 
 
-def toxicity(text: Column, model) -> Column:
+def toxicity(text: Column, model: Model) -> Column:
     """Score of a text between 0 and 1; null and empty texts score as texts without toxic words."""
-    slope, middle = model.value.slope, model.value.middle
-    return 1 / (1 + F.exp(-F.lit(slope) * (text_scores(model)(text) - F.lit(middle))))
+    return 1 / (1 + F.exp(-F.lit(model.slope) * (text_scores(model.table)(text) - F.lit(model.middle))))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -299,7 +299,7 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def fit_outside_held_out(docs: DataFrame, labels: DataFrame):
+def fit_outside_held_out(docs: DataFrame, labels: DataFrame) -> Model:
     """A model learnt from the labels of documents that are not held out."""
     return fit(docs, labels.where(~is_held_out(F.col("doc_id"))))
 
