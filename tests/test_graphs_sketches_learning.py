@@ -287,6 +287,15 @@ def test_connected_components_against_union_find(spark):
     assert got == _union_find_components(edges)
 
 
+def test_a_hub_and_its_neighbours_become_one_in_two_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graphs, "small_lookup", lambda df, store=graphs.small_lookup: written.append(1) or store(df))
+    edges = spark.range(1, 400).selectExpr("0L as item_a", "id as item_b")
+    got = graphs.connected_components(edges).collect()
+    assert len(got) == 400 and {r.component for r in got} == {0}
+    assert len(written) <= 3 + 2 * 2  # two tables a round, three besides
+
+
 def test_story_summary_against_python(spark):
     trends, rows = built_trends(spark)
     clusters = graphs.story_clusters(trends)

@@ -206,10 +206,10 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame, similarity: float =
     nodes = stored(nodes.select("node", "first.*"), "near-nodes")
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(shared, "band"), "near-bands")
-    scores = members.groupBy("node").agg(F.sum("size").alias("score"))
-    members = stored(members.join(scores, "node").select("band", "node", "score"), "near-members")
-    wanted = scores.join(nodes, "node").select("node", "doc_id", "text_hash")
+    linked = stored(members.join(shared, "band").groupBy("node").agg(
+        F.sum("size").alias("score"), F.collect_list("band").alias("bands")), "near-members")
+    members = linked.select(F.explode("bands").alias("band"), "node", "score")
+    wanted = nodes.join(linked, "node", "left_semi").select("node", "doc_id", "text_hash")
     texts = docs.select(F.col("doc_id").cast("long").alias("of"), F.xxhash64("text").alias("hash"), "text")
     # Repeated rows have equal texts, so one per node is enough.
     texts = stored(texts.join(wanted, F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))

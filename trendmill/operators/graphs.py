@@ -180,8 +180,9 @@ def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item
     """Per node of ``edges``: ``node`` and ``component`` (the smallest node id in it).
 
     The graph is contracted until no link is left. In each round every node moves to the
-    first of itself and its neighbours, in an order drawn anew for the round, and the links
-    follow. Linked nodes stay linked or become one, and a node never leaves its component.
+    first of itself and its neighbours, in an order drawn anew every other round, and the
+    links follow. A hub moves to the first of its neighbours, and the round after all others
+    follow it there. Linked nodes stay linked or become one, and a node never leaves its component.
     Links within a merged node vanish, so the rounds get smaller fast, about log(n) of them.
     """
     links = small_lookup(edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).where("u != v"))
@@ -190,8 +191,8 @@ def connected_components(edges: DataFrame, src: str = "item_a", dst: str = "item
         if links.isEmpty():
             break
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        first = F.min(F.struct(F.xxhash64("v", F.lit(turn)).alias("order"), F.col("v").alias("node"))).alias("first")
-        own = F.struct(F.xxhash64("u", F.lit(turn)).alias("order"), F.col("u").alias("node"))
+        first = F.min(F.struct(F.xxhash64("v", F.lit(turn // 2)).alias("order"), F.col("v").alias("node"))).alias("first")
+        own = F.struct(F.xxhash64("u", F.lit(turn // 2)).alias("order"), F.col("u").alias("node"))
         step = small_lookup(both.groupBy("u").agg(first).select("u", F.least(own, "first")["node"].alias("to")))
         to_u, to_v = step.withColumnRenamed("to", "a"), step.select(F.col("u").alias("v"), F.col("to").alias("b"))
         links = small_lookup(links.join(to_u, "u").join(to_v, "v").where("a != b")
