@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, with_clashing_columns
 from trendmill.llm.html_text import extract_text
 from trendmill.llm.language_id import document_languages, identify, learn_profiles
-from trendmill.llm.toxicity import backoff_counts, count_grams, drop_toxic, log_ratios, packed, score_documents, word_scores
+from trendmill.llm.toxicity import (backoff_counts, count_grams, drop_toxic, log_ratios, one_of_each_text, packed,
+                                    score_documents, word_scores)
 from trendmill.llm.vector_search import nearest, quantized
 
 
@@ -137,6 +138,21 @@ def test_letter_counts_are_dealt_out_once(spark):
     assert plan.count("Exchange hashpartitioning(backoff_context") == 1 and "Join" not in plan
 
 
+def test_sample_texts_are_not_shuffled(spark, tmp_path):
+    spark.createDataFrame([(0, "river"), (1, "stone"), (2, "river"), (3, "")], "row long, text string").coalesce(1).write.parquet(f"{tmp_path}/sample")
+    texts = one_of_each_text(spark.read.parquet(f"{tmp_path}/sample"))
+    assert sorted(tuple(r) for r in texts.select("row", "text").collect()) == [(0, "river"), (1, "stone"), (3, "")]
+    assert "Exchange hashpartitioning" not in texts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_letter_counts_are_shuffled_in_few_columns(spark):
+    """A letter and its context name the longer run of letters, which needs no hash of its own."""
+    texts = spark.createDataFrame([("river stone", True)], "text string, toxic boolean")
+    assert len(count_grams(texts).columns) == 5 and len(backoff_counts(texts).columns) == 3
+    contexts = [r.backoff_context for r in count_grams(texts.coalesce(1)).coalesce(1).collect()]
+    assert len(set(contexts)) == 1 + sum(a != b for a, b in zip(contexts, contexts[1:]))
+
+
 def test_toxicity_of_odd_rows(spark):
     """Made-up texts: a nonsense word stands for abuse."""
     draw = random.Random(5)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from trendmill.session import new_work_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` under the session's checkpoint folder and return the written table.
 
     What is computed once is read by every later step, and a lost executor costs no
     more than the tasks it was running: the files are on storage all executors share.
     """
     path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -45,12 +45,15 @@ REMEMBERED_WORDS = 200_000
 STRETCH = 1 << 20
 
 # Distinct words that a task spells at once; its grams are counted before they are shuffled.
-SPELLED_WORDS = 100_000
+SPELLED_WORDS = 60_000
+
+# Distinct words that a task looks up at once.
+SCORED_WORDS = 20_000
 
 # A table entry is one number: the upper bits of a key, and below them its value in steps.
 VALUE_BITS, VALUE_STEPS = 16, 256
 
-Grams = namedtuple("Grams", "word gram context backoff backoff_context")
+Grams = namedtuple("Grams", "word letter context backoff_context")
 Model = namedtuple("Model", "table slope middle")
 
 
@@ -66,7 +69,10 @@ def words_of(text: str | None):
 
 
 def spell(words: list[str]) -> Grams:
-    """Every letter of every word with its context, as hashes; words have start and end marks."""
+    """Every letter of every word with its context, as hashes; words have start and end marks.
+
+    A letter and a context are known together by the exclusive or of their hashes.
+    """
     marked = [f"\x02{word}\x03" for word in words]
     letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     lengths = np.array([len(word) for word in marked])
@@ -76,8 +82,8 @@ def spell(words: list[str]) -> Grams:
     at, first = np.flatnonzero(at), np.repeat(starts, lengths - 1)
     values = mix(letters.astype(np.uint64) + np.uint64(1))
     near, nearer = np.maximum(first, at - CONTEXT), np.maximum(first, at - BACKOFF_CONTEXT)
-    return Grams(np.repeat(np.arange(len(words)), lengths - 1), range_hashes(values, near, at + 1),
-                 range_hashes(values, near, at), range_hashes(values, nearer, at + 1), range_hashes(values, nearer, at))
+    return Grams(np.repeat(np.arange(len(words)), lengths - 1), values[at],
+                 range_hashes(values, near, at), range_hashes(values, nearer, at))
 
 
 def word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -111,36 +117,39 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     def spell_words(batches):
         for words, ordinary, toxic in (group.columns for group in word_groups(batches)):
             grams = spell(words.to_pylist())
-            _, first, gram = np.unique(grams.gram, return_index=True, return_inverse=True)
-            named = {name: pa.array(getattr(grams, name)[first].astype(np.int64)) for name in Grams._fields[1:]}
+            _, first, gram = np.unique(grams.context ^ grams.letter, return_index=True, return_inverse=True)
+            # Neighbours share their contexts, which makes the shuffled rows easy to compress.
+            order = np.lexsort((grams.context[first], grams.backoff_context[first]))
+            named = {name: pa.array(getattr(grams, name)[first[order]].astype(np.int64)) for name in Grams._fields[1:]}
             yield pa.RecordBatch.from_pydict(named | {
-                name: pa.array(np.bincount(gram, n.to_numpy()[grams.word]).astype(np.int64))
+                name: pa.array(np.bincount(gram, n.to_numpy()[grams.word])[order].astype(np.int64))
                 for name, n in (("ordinary", ordinary), ("toxic", toxic))})
 
     words = (labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count_words, "word string, ordinary long, toxic long")
              .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-    return words.mapInArrow(spell_words, "gram long, context long, backoff long, backoff_context long, ordinary long, toxic long")
+    return words.mapInArrow(spell_words, "letter long, context long, backoff_context long, ordinary long, toxic long")
 
 
 def backoff_counts(docs: DataFrame) -> DataFrame:
     """In how many places of distinct words each letter follows a short context, in parts to be summed.
 
-    Rows have backoff, backoff_context and kinds. The words are those of all documents, labelled or not.
+    Rows have letter, backoff_context and kinds. The words are those of all documents, labelled or not.
     """
     def distinct_words(batches):
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"word": pa.array(
-                list({word for text in batch.column(0).to_pylist() for words in words_of(text) for word in words}), pa.string())})
+                sorted({word for text in batch.column(0).to_pylist() for words in words_of(text) for word in words}), pa.string())})
 
     def count(batches):
         for group in word_groups(batches):
             grams = spell(group.column(0).to_pylist())
-            backoff, first, kinds = np.unique(grams.backoff, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"backoff": pa.array(backoff.astype(np.int64)), "kinds": pa.array(kinds),
-                                              "backoff_context": pa.array(grams.backoff_context[first].astype(np.int64))})
+            _, first, kinds = np.unique(grams.backoff_context ^ grams.letter, return_index=True, return_counts=True)
+            order = np.argsort(grams.backoff_context[first])
+            yield pa.RecordBatch.from_pydict({"letter": pa.array(grams.letter[first[order]].astype(np.int64)), "kinds": pa.array(kinds[order]),
+                                              "backoff_context": pa.array(grams.backoff_context[first[order]].astype(np.int64))})
 
     words = docs.select(F.col("text").cast("string")).mapInArrow(distinct_words, "word string").distinct()
-    return words.mapInArrow(count, "backoff long, kinds long, backoff_context long")
+    return words.mapInArrow(count, "letter long, kinds long, backoff_context long")
 
 
 def log_ratios(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
@@ -163,17 +172,17 @@ def log_ratios(grams: DataFrame, backoffs: DataFrame) -> DataFrame:
         seen = F.greatest(F.col(label) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{label}_all"), F.lit(1))
         return seen + backed_off(label) * F.col("shared")
 
-    # Rows of the shared backoff have no gram.
+    # Rows of the shared backoff have no long context.
     counts = (grams.unionByName(backoffs, allowMissingColumns=True).repartition("backoff_context")
-              .groupBy("backoff_context", "backoff", "context", "gram").agg(*(F.sum(n).alias(n) for n in ("ordinary", "toxic", "kinds"))))
-    shared = F.sum("kinds").over(Window.partitionBy("backoff_context", "backoff")) / F.sum("kinds").over(Window.partitionBy("backoff_context"))
-    known = counts.withColumn("shared", shared).where("gram is not null").select("*", F.min("gram").over(in_context).alias("first"), *(
+              .groupBy("backoff_context", "context", "letter").agg(*(F.sum(n).alias(n) for n in ("ordinary", "toxic", "kinds"))))
+    shared = F.sum("kinds").over(Window.partitionBy("backoff_context", "letter")) / F.sum("kinds").over(Window.partitionBy("backoff_context"))
+    known = counts.withColumn("shared", shared).where("context is not null").select("*", F.min("letter").over(in_context).alias("first"), *(
         total for label in ("toxic", "ordinary") for total in (
             F.sum(label).over(in_context).alias(f"{label}_all"), F.count_if(F.col(label) > 0).over(in_context).alias(f"{label}_kinds"))))
-    by_gram = F.struct(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("value"))
+    by_gram = F.struct(F.col("context").bitwiseXOR(F.col("letter")).alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("value"))
     by_context = F.struct(F.bitwise_not("context").alias("key"), F.log(backed_off("toxic") / backed_off("ordinary")).alias("value"))
     return known.select(F.inline(
-        F.when(F.col("gram") == F.col("first"), F.array(by_gram, by_context)).otherwise(F.array(by_gram))))
+        F.when(F.col("letter") == F.col("first"), F.array(by_gram, by_context)).otherwise(F.array(by_gram))))
 
 
 def packed(ratios: DataFrame) -> np.ndarray:
@@ -198,7 +207,7 @@ def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
         found = table[np.minimum(at, len(table) - 1)]
         return (found & high) == wanted, (found & ~high).astype(np.uint16).view(np.int16) / VALUE_STEPS
 
-    known, score = look_up(grams.gram)
+    known, score = look_up(grams.context ^ grams.letter)
     unseen = ~known
     of_context, fallback = look_up(~grams.context[unseen])
     score[unseen] = np.where(of_context, fallback, 0.0)
@@ -223,9 +232,10 @@ class TextScorer:
             for words in words_of(text):
                 distinct.update(words)
         new = [word for word in distinct if word not in self.known]
-        if new:
-            odds = np.exp(np.clip(word_scores(new, self.table), -50, 50))
-            self.known.update(zip(new, np.log1p(odds * TOXIC_WORDS / (1 - TOXIC_WORDS)).tolist()))
+        for start in range(0, len(new), SCORED_WORDS):
+            words = new[start:start + SCORED_WORDS]
+            odds = np.exp(np.clip(word_scores(words, self.table), -50, 50))
+            self.known.update(zip(words, np.log1p(odds * TOXIC_WORDS / (1 - TOXIC_WORDS)).tolist()))
         found = []
         for text in texts:
             total, n = 0.0, 0
@@ -269,6 +279,12 @@ def calibrate(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(slope), float(cut - np.log(THRESHOLD / (1 - THRESHOLD)) / slope)
 
 
+def one_of_each_text(sample: DataFrame) -> DataFrame:
+    """The first row (by ``row``) of each text of a stored sample; only digests of the texts are shuffled."""
+    first = sample.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("row").alias("row")).select("row")
+    return sample.join(F.broadcast(stored(first, "toxicity-sample-rows")), "row", "left_semi")
+
+
 def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Model:
     """Learn to score texts from ``labels`` (doc_id, toxic): a Model, whose table is broadcast.
 
@@ -280,9 +296,8 @@ def fit(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_D
     drawn = (labels.select(F.col("doc_id").cast("long").alias("labelled_id"), (F.col("toxic") > 0).alias("toxic")).dropna().distinct()
              .orderBy(F.xxhash64("labelled_id"), "toxic").limit(training_documents))
     texts = (docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["labelled_id"])
-             .select(F.coalesce(docs["text"], F.lit("")).alias("text"), drawn["toxic"])
-             .dropDuplicates(["text"]).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5))))
-    texts = stored(texts, "toxicity-sample")
+             .select(F.coalesce(docs["text"], F.lit("")).alias("text"), drawn["toxic"], F.monotonically_increasing_id().alias("row")))
+    texts = one_of_each_text(stored(texts, "toxicity-sample", "zstd")).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5)))
     table = spark.sparkContext.broadcast(packed(log_ratios(count_grams(texts.where("part > 0")), backoff_counts(docs))))
     scored = texts.where("part = 0").select(text_scores(table)("text").alias("score"), "toxic").toPandas()
     slope, middle = calibrate(scored["score"].to_numpy(float), scored["toxic"].to_numpy(bool))
