@@ -162,3 +162,15 @@ def test_url_host_agrees_with_urllib_on_generated_addresses(spark):
         assert r.bad == invalid, r.v
         if not invalid:
             assert r.h == host, r.v
+
+
+def test_plain_markup_reads_as_the_tokenizer_reads_it(monkeypatch):
+    """Made-up fragments; plain ones are read without the tokenizer, all others with it."""
+    from trendmill.functions import markup
+    plain = ['<item><title>a &amp; b</title><Orig:Title lang="en">&lt;p&gt;River&lt;/p&gt;</ORIG:title><guid isPermaLink="false">7</guid></item>',
+             "no markup &eacute; at all", "", "<p>one</p> two &amp", "<p><b>unclosed"]
+    other = ["<title><b>x</b></title>", "<title>open", "<script>a &amp; b</script>", "a < b", "<!-- x -->y", "<![CDATA[z]]>", "<br/>", "<a b='>'>c</a>"]
+    assert [markup._regular(text) for text in plain] == [markup._parsed(text) for text in plain]
+    assert [markup._regular(text) for text in other] == [None] * len(other)
+    monkeypatch.setattr(markup, "_parsed", None)
+    assert markup.strip_html_text("<p>one &amp; <b>two</b></p>") == "one & two"
