@@ -43,6 +43,18 @@ def test_upsert_rejects_conflicting_rows_but_collapses_identical_ones(spark):
         upsert_trends(existing, conflict).collect()
 
 
+def test_upsert_leaves_the_rows_of_a_batch_without_repeats_where_they_are(spark):
+    existing = spark.createDataFrame([trend("i1"), trend("i2"), trend(None)], TRENDS)
+    batch = spark.createDataFrame([trend("i1", "new.example"), trend(None, "new.example")], TRENDS)
+    merged = upsert_trends(existing, batch)
+    assert sorted((str(r.item_id), r.root_domain) for r in merged.collect()) == [
+        ("None", "example.com"), ("None", "new.example"), ("i1", "new.example"), ("i2", "example.com")]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" not in plan and "Window" not in plan
+    unnamed = spark.createDataFrame([trend(None), trend(None)], TRENDS)
+    assert upsert_trends(existing, unnamed).count() == 4
+
+
 def test_write_trends_round_trip_and_empty_batch(spark):
     path = tempfile.mkdtemp(prefix="trends-") + "/t"
     empty = spark.createDataFrame([], TRENDS)

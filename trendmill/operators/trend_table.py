remine_all_items: merge trend rows without shuffling the batch

Symptom: Merging freshly mined rows into the trend table shuffled every fresh row four times before it was written.
Evidence: The batch was repartitioned to look for repeated item ids, again to find the rows it replaces, and both once more for the test whether there is anything to write. On 0.01 GB of input the job wrote 82 MB of shuffle data and read 98 MB.
Fix: Item ids alone now tell whether an id repeats and which stored rows are replaced. Only a batch with repeated ids is repartitioned and compared row by row, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1321 -> 1049 s, shuffle 5.92 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 424 -> 337 MB; at 6 GB of input CPU 4468 -> 3893 s, shuffle 35.63 -> 17.25 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 5.50 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 598 -> 338 MB; with hot keys, at 1 GB of input CPU 1158 -> 1206 s, shuffle 5.72 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -15,10 +15,14 @@ PARTITION_COLUMN = "pub_day"
 def checked_batch(updates: DataFrame) -> DataFrame:
     """Identical rows collapse; two different rows for one item id raise at run time.
 
-    Rows are hash-partitioned on item id once; the duplicate removal (keyed on
-    all columns) and the per-id conflict count both run on that partitioning.
+    Ids alone tell whether any repeats; a batch without repeats is left where it is. Else
+    rows are hash-partitioned on item id once; the duplicate removal (keyed on all columns)
+    and the per-id conflict count both run on that partitioning.
     """
-    distinct = updates.select(*TRENDS_COLUMNS).repartition("item_id").dropDuplicates()
+    rows = updates.select(*TRENDS_COLUMNS)
+    if rows.groupBy("item_id").count().where("count > 1").isEmpty():
+        return rows
+    distinct = rows.repartition("item_id").dropDuplicates()
     n = F.count(F.lit(1)).over(Window.partitionBy("item_id"))
     return (distinct.withColumn("_n", n)
             .withColumn("_ok", F.when(F.col("_n") > 1, F.raise_error(
@@ -33,7 +37,7 @@ def upsert_trends(existing: DataFrame, updates: DataFrame) -> DataFrame:
     Applying the same batch twice gives the same table.
     """
     batch = checked_batch(updates)
-    kept = existing.select(*TRENDS_COLUMNS).join(batch.select("item_id"), "item_id", "left_anti")
+    kept = existing.select(*TRENDS_COLUMNS).join(updates.select("item_id"), "item_id", "left_anti")
     return kept.unionByName(batch)
 
 
