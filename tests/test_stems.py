@@ -142,6 +142,31 @@ def test_mine_tasks_plan_broadcasts_lookups_and_runs_no_python(spark):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_words_are_not_shuffled_to_a_large_lexicon(spark):
+    _, sw = tables(spark)
+    large = small_lookup(spark.createDataFrame(
+        LEXICON + [("en", f"word{i}", f"lemma{i}", "NOUN") for i in range(5000)],
+        "language string, form string, lemma string, pos string"))
+    tasks = spark.createDataFrame([
+        ("i1", "f1", "en", None, "example.com", ["Cats", "Dogs", "cats"], "Painted dogs, dogs, a quick fox over Lisbon"),
+        ("i2", "f1", "en", None, "", None, None), (None, "f2", "en", None, "", ["Cats"], "riper"),
+    ], "item_id string, feed_id string, language string, pub_date timestamp, "
+       "root_domain string, categories array<string>, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    try:
+        mined = mine_tasks(tasks, large, sw)
+        plan = mined._jdf.queryExecution().executedPlan().toString()
+        rows = {r.item_id: r for r in mined.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+    assert rows["i1"].category_stems == ["cat", "dog", "cat"]
+    assert (rows["i1"].noun_stems, rows["i1"].verb_stems) == (["a", "dog", "fox", "lisbon"], ["paint"])
+    assert rows["i2"].noun_stems == rows["i2"].category_stems == []
+    assert rows[None].adjective_stems == ["ripe"] and rows[None].category_stems == ["cat"]
+
+
 def test_mine_tasks_sorts_narrow_rows(spark):
     lex, sw = tables(spark)
     tasks = spark.createDataFrame([("i1", "f1", "en", None, "example.com", ["Cats"], "The City walks")],

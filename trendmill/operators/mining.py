remine_all_items and all mining: look words up without shuffling them

Symptom: Mining shuffled every word of every item twice: to the lexicon, and back to its item.
Evidence: Once the lexicon exceeds the broadcast threshold, its join sorts and shuffles all words, 5.0 million rows on 0.07 GB of input, and each stem then travels to its item with the item's id. With trend rows already merged by id, the job wrote 54 MB of shuffle data and read 57 MB on 0.01 GB of input.
Fix: The lexicon is broadcast, as it has a fixed size however many items there are. What an annotator returns grows with the items and is still joined by its size. Stems are collected as one set per kind where the words are made, so one row per item is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1321 -> 1049 s, shuffle 5.92 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 424 -> 337 MB; at 6 GB of input CPU 4468 -> 3893 s, shuffle 35.63 -> 17.25 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 5.50 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 598 -> 338 MB; with hot keys, at 1 GB of input CPU 1158 -> 1206 s, shuffle 5.72 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -64,7 +64,9 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     stored per-label phrases for labels) and folded back into the four arrays
     by one aggregation. That sorts a row for every stem, so these rows are kept
     narrow: the item's other columns travel in a single row of their own, and
-    words that give no stem are left out.
+    words that give no stem are left out. A lexicon does not grow with the items, so it is
+    sent to them: words are not shuffled to be looked up, and an item's stems are folded
+    where its words are made.
 
     ``label_source`` (``language`` and ``categories`` columns) may name a
     cheaper frame holding at least the tasks' labels, such as the tasks before
@@ -78,6 +80,9 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     if annotator is not None:
         labels = source.select("language", F.array_join("categories", " ").alias("text"))
         lexicon = small_lookup(annotator(small_lookup(vocabulary(prepared.select("language", "text").unionByName(labels)))))
+    listed = _listed_words(lexicon)
+    # What an annotator returns grows with the words of the items, so its size decides.
+    listed = F.broadcast(listed) if annotator is None else listed
     phrases = small_lookup(label_phrases(
         source.select("language", F.explode("categories").alias("label")), lexicon, stopwords))
 
@@ -101,15 +106,15 @@ def mine_tasks(tasks: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     # A word that the lexicon lacks is a noun.
     kind = F.coalesce("kind", F.when(F.col("phrase").isNotNull(), _CATEGORY).when(F.col("source") == _WORD, _NOUN)
                       .otherwise(_NOTHING))
-    found = (rows.join(stop, key, "left_anti").join(_listed_words(lexicon), key, "left").join(labels, key, "left")
+    found = (rows.join(stop, key, "left_anti").join(listed, key, "left").join(labels, key, "left")
              .select("item_id", "item", kind.alias("kind"), "position", F.coalesce("stem", "phrase", "value").alias("stem"))
              .where((F.col("kind") != _NOTHING) | F.col("item").isNotNull()))
-    stems = F.collect_list(F.when(F.col("kind") != _NOTHING, F.struct("kind", "position", "stem")))
-    out = found.groupBy("item_id").agg(F.first("item", ignorenulls=True).alias("item"), F.sort_array(stems).alias("stems"))
 
     def of_kind(kind: int) -> Column:
-        return F.transform(F.filter("stems", lambda x: x["kind"] == kind), lambda x: x["stem"])
+        return F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("stem"))))
 
-    return out.select("item_id", "item.*", of_kind(_CATEGORY).alias("category_stems"), *(
-        F.array_distinct(of_kind(kind)).alias(name) for kind, name in (
-            (_NOUN, "noun_stems"), (_VERB, "verb_stems"), (_ADJECTIVE, "adjective_stems")))).select(*TRENDS_COLUMNS)
+    labelled = F.sort_array(F.collect_list(F.when(F.col("kind") == _CATEGORY, F.struct("position", "stem"))))
+    out = found.groupBy("item_id").agg(
+        F.first("item", ignorenulls=True).alias("item"), F.transform(labelled, lambda x: x["stem"]).alias("category_stems"),
+        of_kind(_NOUN).alias("noun_stems"), of_kind(_VERB).alias("verb_stems"), of_kind(_ADJECTIVE).alias("adjective_stems"))
+    return out.select("*", "item.*").select(*TRENDS_COLUMNS)
