@@ -127,6 +127,27 @@ def test_collect_stems_reuses_item_partitioning(spark):
     assert "CartesianProduct" not in plan
 
 
+def test_stems_are_collected_without_sorting_or_moving_tokens(spark):
+    _, sw = tables(spark)
+    large = small_lookup(spark.createDataFrame(
+        LEXICON + [("en", f"word{i}", f"lemma{i}", "NOUN") for i in range(5000)],
+        "language string, form string, lemma string, pos string"))
+    texts = (spark.createDataFrame([("a", "en", "Dogs, dogs, DOGS! The fox jumps over 12 cats"), ("b", "en", "12 12"), ("c", "en", None),
+                                    (None, "en", "quick dogs")], "item_id string, language string, text string")
+             .dropDuplicates(["item_id"]))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    try:
+        tokens = tokenize(texts, ["item_id", "language"], "text", keep_empty=True, distinct=True)
+        stems = collect_stems(flag_stopwords(annotate_tokens(tokens, large, fixed_lexicon=True), sw))
+        plan = stems._jdf.queryExecution().executedPlan().toString()
+        rows = {r.item_id: (r.noun_stems, r.verb_stems, r.adjective_stems) for r in stems.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning(item_id") == 1
+    assert rows == {"a": (["cat", "dog", "fox"], ["jump"], []), "b": ([], [], []), "c": ([], [], []), None: (["dog"], [], ["quick"])}
+
+
 def test_mine_tasks_plan_broadcasts_lookups_and_runs_no_python(spark):
     lex, sw = tables(spark)
     tasks = spark.createDataFrame([

@@ -26,22 +26,21 @@ from trendmill.operators.annotate import annotate_tokens, flag_stopwords, tokeni
 from trendmill.operators.sizing import small_lookup
 
 
-def _stem_set(keep: Column, pos: Sequence[str]) -> Column:
-    value = F.when(keep & F.col("pos").isin(list(pos)), F.lower(F.col("lemma")))
-    return F.array_sort(F.collect_set(value))
+def _stem(keep: Column, pos: Sequence[str]) -> Column:
+    return F.when(keep & F.col("pos").isin(list(pos)), F.lower(F.col("lemma")))
 
 
 def collect_stems(flagged_tokens: DataFrame, key: str = "item_id") -> DataFrame:
     """Per key: ``noun_stems``, ``verb_stems`` and ``adjective_stems``.
 
-    Keys whose only row has a NULL token (no text) get three empty arrays.
+    Keys whose only row has a NULL token (no text) get three empty arrays. The aggregation
+    sorts its rows, so they hold stems alone, not what these are made from.
     """
     keep = (F.coalesce(F.col("is_alpha"), F.lit(False)) & ~F.coalesce(F.col("is_stop"), F.lit(False))
             & F.col("lemma").isNotNull() & (F.col("lemma") != ""))
-    return flagged_tokens.groupBy(key).agg(
-        _stem_set(keep, NOUN_POS).alias("noun_stems"),
-        _stem_set(keep, VERB_POS).alias("verb_stems"),
-        _stem_set(keep, ADJECTIVE_POS).alias("adjective_stems"))
+    stems = flagged_tokens.select(key, _stem(keep, NOUN_POS).alias("noun_stems"), _stem(keep, VERB_POS).alias("verb_stems"),
+                                  _stem(keep, ADJECTIVE_POS).alias("adjective_stems"))
+    return stems.groupBy(key).agg(*(F.array_sort(F.collect_set(name)).alias(name) for name in stems.columns[1:]))
 
 
 def text_stems(texts: DataFrame, lexicon: DataFrame, stopwords: DataFrame,

@@ -119,8 +119,8 @@ def flag_stopwords(spark: SparkSession, root: str) -> DataFrame:
 def collect_stems(spark: SparkSession, root: str) -> DataFrame:
     """Per supported item, sorted distinct noun, verb and adjective lemmas of its text."""
     t = Tables(spark, root)
-    tokens = tokenize(_supported_texts(t), ["item_id", "language"], "text", keep_empty=True)
-    flagged = flag_op(annotate_op(tokens, t.lexicon), t.stopwords)
+    tokens = tokenize(_supported_texts(t), ["item_id", "language"], "text", keep_empty=True, distinct=True)
+    flagged = flag_op(annotate_op(tokens, t.lexicon, fixed_lexicon=True), t.stopwords)
     return collect_op(flagged, "item_id")
 
 
