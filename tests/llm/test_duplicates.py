@@ -193,6 +193,19 @@ def test_near_copies_among_texts_of_one_template_are_found(spark):
     assert Counter((r.doc_id, r.keep_id, r.group_size) for r in found) == expected
 
 
+def test_rows_of_a_large_class_are_not_tied_to_one_task(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five six"), (3, "quite another text"),
+                                  (3, "quite another text"), (4, None), (5, " "), (None, "alone without an id"), (6, "alone with an id")],
+                                 "doc_id long, text string")
+    groups = near_duplicate_groups(docs)
+    found = [(r.doc_id, r.keep_id, r.group_size, r.kept) for r in groups.collect()]
+    assert Counter(found) == Counter([
+        (1, 1, 2, True), (2, 1, 2, False), (3, 3, 2, True), (3, 3, 2, False), (4, 4, 2, True), (5, 4, 2, False),
+        (None, None, 1, True), (6, 6, 1, True)])
+    # A join splits a very large key only if neither side was grouped by it in the same plan.
+    assert "Aggregate" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dropping_near_copies_keeps_columns(spark):
     docs = with_clashing_columns(documents(spark, near_copy_texts(9)))
     left = drop_near_copies(docs)

@@ -232,7 +232,8 @@ def near_duplicate_links(docs: DataFrame, signed: DataFrame, similarity: float =
         free = running if led is None else running.join(led, ["band", "node"], "left_anti")
         leaders = stored(free.groupBy("band").agg(F.max(F.struct("score", "node", "class")).alias("top"))
                          .select("band", "top.node", F.col("top.class").alias("lead_class")), "near-leaders")
-        pairs = (running.join(leaders.withColumnRenamed("node", "leader"), "band").where("class != lead_class")
+        # Only open bands have leaders. This join may split a very large band over many tasks.
+        pairs = (placed.join(leaders.withColumnRenamed("node", "leader"), "band").where("class != lead_class")
                  .select("node", "leader").distinct())
         led = leaders.select("band", "node") if led is None else led.unionByName(leaders.select("band", "node"))
         new = similar(pairs)
@@ -261,10 +262,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         "doc_id", "text_hash", F.coalesce("component", "node").alias("class"),
         F.monotonically_increasing_id().alias("row_id")), "near-placed")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_id")).alias("first")
-    groups = placed.groupBy("class").agg(F.count("*").alias("group_size"), first)
-    return placed.join(groups, "class").select(
-        "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
-        (F.col("row_id") == F.col("first.row_id")).alias("kept"), "text_hash")
+    # Stored, so that the join may split the rows of a very large class over many tasks.
+    groups = stored(placed.groupBy("class").agg(F.count("*").alias("group_size"), first).where("group_size > 1"), "near-sizes")
+    alone = F.col("group_size").isNull()
+    return placed.join(groups, "class", "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (alone | (F.col("row_id") == F.col("first.row_id"))).alias("kept"), "text_hash")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
